@@ -7,11 +7,11 @@ active_indicator = 1 and a non-NULL animals_id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelterflow.operators import reports
 from shelterflow.operators.reshape import explode_photos_from
 from shelterflow.plans.context import Listings
+from shelterflow.plans.staging import NORMALIZED_TAG_SQL, REGISTRY_PRELUDE_SQL
 
 SEARCH_FACETS = {"age": ["Young", "Adult"], "primary_colors": ["Black", "Brindle"],
                  "good_with_children": [True]}
@@ -103,5 +103,114 @@ def active_dogs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Listings(spark, data_dir).active
 
 
-def latest_pull_filter(ctx: Listings):
-    return F.col("snapshot_at") == F.lit(ctx.latest_pull)
+# ------------------------------------------------------------ reference SQL
+# Each query below runs after the registry prelude, which defines the
+# registry, active dogs and latest organization rows as views.
+
+WAITING_SQL = """waiting AS (
+  SELECT a.*, date_diff('day', CAST(p AS DATE), CAST(latest.s AS DATE)) AS days_waiting
+  FROM (SELECT *, CASE WHEN regexp_full_match(published,
+          '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}')
+          THEN try_strptime(published, '%Y-%m-%dT%H:%M:%S%z') END AS p FROM active) a, latest
+  WHERE p IS NOT NULL)"""
+
+LONGEST_WAITING_SQL = REGISTRY_PRELUDE_SQL + f""", {WAITING_SQL}
+SELECT CAST(rank AS INTEGER) AS rank, animals_id, animal_name, w.organization_id,
+  o.name AS organization_name, CAST(days_waiting AS INTEGER) AS days_waiting
+FROM (SELECT *, row_number() OVER (ORDER BY days_waiting DESC, animals_id) AS rank FROM waiting) w
+LEFT JOIN latest_orgs o ON o.org_id = w.organization_id
+WHERE rank <= 10"""
+
+LONGEST_WAITING_BY_ORG_SQL = REGISTRY_PRELUDE_SQL + f""", {WAITING_SQL}
+SELECT organization_id, CAST(rank AS INTEGER) AS rank, animals_id,
+  CAST(days_waiting AS INTEGER) AS days_waiting
+FROM (SELECT *, row_number() OVER (PARTITION BY organization_id
+        ORDER BY days_waiting DESC, animals_id) AS rank
+      FROM waiting WHERE organization_id IS NOT NULL)
+WHERE rank <= 3"""
+
+TOP_VALUES_SQL = REGISTRY_PRELUDE_SQL + """
+SELECT primary_breed, dogs, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT primary_breed, COUNT(*) AS dogs, rank() OVER (ORDER BY COUNT(*) DESC) AS rank
+  FROM active WHERE primary_breed IS NOT NULL GROUP BY primary_breed)
+WHERE rank <= 5"""
+
+LATEST_TAG_SETS_SQL = f"""latest_tags AS (
+  SELECT DISTINCT rec.id AS animals_id, {NORMALIZED_TAG_SQL} AS tags
+  FROM (SELECT rec, unnest(rec.tags) AS t FROM sightings, latest
+        WHERE sightings.snapshot_at = latest.s AND rec.id IS NOT NULL)),
+active_tags AS (
+  SELECT * FROM latest_tags
+  WHERE tags IS NOT NULL AND animals_id IN (SELECT animals_id FROM active))"""
+
+SEARCH_ANIMALS_SQL = REGISTRY_PRELUDE_SQL + f""", {LATEST_TAG_SETS_SQL}
+SELECT animals_id, animal_name, organization_id, age, primary_colors FROM active
+WHERE age IN ('Young', 'Adult') AND primary_colors IN ('Black', 'Brindle')
+  AND good_with_children AND animals_id IN (SELECT animals_id FROM active_tags WHERE tags = 'CALM')"""
+
+DRILL_DOWN_SQL = REGISTRY_PRELUDE_SQL + """
+SELECT primary_breed, age, CAST(0 AS INTEGER) AS level, COUNT(*) AS dogs
+FROM active GROUP BY primary_breed, age
+UNION ALL
+SELECT primary_breed, NULL, 1, COUNT(*) FROM active GROUP BY primary_breed
+UNION ALL
+SELECT NULL, NULL, 2, COUNT(*) FROM active"""
+
+PHOTO_CAROUSEL_SQL = REGISTRY_PRELUDE_SQL + """,
+photos AS (
+  SELECT DISTINCT rec.id AS animals_id, photo.full AS full_photo
+  FROM (SELECT rec, unnest(rec.photos) AS photo FROM sightings, latest
+        WHERE sightings.snapshot_at = latest.s)
+  WHERE photo.full IS NOT NULL AND rec.id IS NOT NULL)
+SELECT p.animals_id, p.full_photo, a.animal_name, a.organization_id, o.name AS organization_name
+FROM photos p JOIN active a ON a.animals_id = p.animals_id
+LEFT JOIN latest_orgs o ON o.org_id = a.organization_id"""
+
+TOP_TAGS_SQL = REGISTRY_PRELUDE_SQL + f""", {LATEST_TAG_SETS_SQL}
+SELECT tags, dogs, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT tags, COUNT(*) AS dogs, rank() OVER (ORDER BY COUNT(*) DESC) AS rank
+  FROM active_tags GROUP BY tags)
+WHERE rank <= 10"""
+
+TAG_COOCCURRENCE_SQL = REGISTRY_PRELUDE_SQL + f""", {LATEST_TAG_SETS_SQL}
+SELECT a.tags AS tag_a, b.tags AS tag_b, COUNT(*) AS dogs
+FROM active_tags a JOIN active_tags b
+  ON a.animals_id = b.animals_id AND a.tags COLLATE "C" < b.tags COLLATE "C"
+GROUP BY a.tags, b.tags"""
+
+BREED_MIX_SQL = REGISTRY_PRELUDE_SQL + """
+SELECT primary_breed, COUNT(*) AS dogs,
+  CASE WHEN COUNT(mixed) > 0 THEN SUM(CASE WHEN mixed THEN 1 ELSE 0 END) / COUNT(mixed) END
+    AS mixed_share,
+  COUNT(secondary_breed) / COUNT(*) AS secondary_share
+FROM active GROUP BY primary_breed"""
+
+DESCRIPTION_SEARCH_SQL = REGISTRY_PRELUDE_SQL + """
+SELECT animals_id, animal_name, CAST(mentions AS INTEGER) AS mentions FROM (
+  SELECT animals_id, animal_name,
+    len(list_filter(
+      regexp_split_to_array(lower(coalesce(description, '')), '[^[:alnum:]]+'),
+      lambda x: x = 'fenced')) AS mentions
+  FROM active)
+WHERE mentions > 0"""
+
+WAITING_TIME_BY_ORG_SQL = REGISTRY_PRELUDE_SQL + f""", {WAITING_SQL}
+SELECT w.organization_id, o.name AS organization_name, COUNT(*) AS dogs,
+  AVG(days_waiting) AS mean_days, CAST(MAX(days_waiting) AS INTEGER) AS max_days
+FROM waiting w LEFT JOIN latest_orgs o ON o.org_id = w.organization_id
+GROUP BY w.organization_id, o.name"""
+
+ORG_DIRECTORY_SQL = REGISTRY_PRELUDE_SQL + """
+SELECT o.org_id, o.name, o.city, o.state,
+  (SELECT COUNT(*) FROM active a WHERE a.organization_id = o.org_id) AS active_dogs
+FROM latest_orgs o"""
+
+PHOTO_COVERAGE_SQL = REGISTRY_PRELUDE_SQL + """,
+with_photo AS (
+  SELECT DISTINCT rec.id AS animals_id FROM sightings, latest
+  WHERE sightings.snapshot_at = latest.s AND rec.id IS NOT NULL
+    AND len(list_filter(rec.photos, lambda p: p.full IS NOT NULL)) > 0)
+SELECT organization_id, COUNT(*) AS dogs, COUNT(w.animals_id) AS with_photo,
+  COUNT(w.animals_id) / COUNT(*) AS share
+FROM active a LEFT JOIN with_photo w ON w.animals_id = a.animals_id
+GROUP BY organization_id"""

@@ -263,3 +263,39 @@ def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dog_tag_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each animal's normalized tags with first/last seen and sighting counts."""
     return collapse.dog_tag_links(Listings(spark, data_dir).animal_sightings)
+
+
+# The registry after the latest pull in closed form: each id's row from the
+# latest pull it was in, first pull as row_created, last as row_modified, and
+# NULL-id rows of every pull; expiry against the latest pull's cutoff.
+REGISTRY_SQL = f"""{STAGE_ANIMALS_SQL},
+{LATEST_PER_KEY_SQL},
+latest AS (SELECT MAX(snapshot_at) AS s FROM animal_pages),
+reg_keyed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, min_processed_date AS row_modified,
+      MIN(min_processed_date) OVER (PARTITION BY animals_id) AS row_created,
+      row_number() OVER (PARTITION BY animals_id ORDER BY min_processed_date DESC) AS rn
+    FROM keyed) WHERE rn = 1),
+reg_all AS (
+  SELECT {", ".join(schemas.STAGE_ANIMAL_COLUMNS)}, row_created, row_modified FROM reg_keyed
+  UNION ALL
+  SELECT {", ".join(schemas.STAGE_ANIMAL_COLUMNS)}, min_processed_date, min_processed_date
+  FROM stage_dogs WHERE animals_id IS NULL),
+registry AS (
+  SELECT reg_all.*, CAST(CASE WHEN row_modified < date_trunc('day', latest.s) - INTERVAL 1 DAY
+                        THEN 0 ELSE 1 END AS INTEGER) AS active_indicator
+  FROM reg_all, latest),
+active AS (SELECT * FROM registry WHERE active_indicator = 1 AND animals_id IS NOT NULL),
+latest_org_pull AS (SELECT MAX(snapshot_at) AS s FROM organization_pages),
+latest_orgs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT so.*, row_number() OVER (PARTITION BY org_id
+      ORDER BY max_current_page DESC NULLS LAST, name ASC NULLS LAST) AS rn
+    FROM stage_orgs so, latest_org_pull l
+    WHERE so.min_processed_date = l.s AND org_id IS NOT NULL) WHERE rn = 1)"""
+
+REGISTRY_PRELUDE_SQL = (f"WITH {SIGHTINGS_SQL}, {FLAT_ANIMALS_SQL}, {FLAT_ORGANIZATIONS_SQL}, "
+                        f"{STAGE_ORGANIZATIONS_SQL}, {REGISTRY_SQL}")
+
+PUBLISHED_REGISTRY_SQL = REGISTRY_PRELUDE_SQL + "\nSELECT * FROM registry"
