@@ -18,7 +18,9 @@ from shelterflow import schemas
 from shelterflow.operators import registry as reg
 from shelterflow.plans.context import Listings
 from shelterflow.plans.staging import REGISTRY_PRELUDE_SQL, SIGHTINGS_SQL, FLAT_ANIMALS_SQL
-from shelterflow.plans.staging import LATEST_PER_KEY_SQL, STAGE_ANIMALS_SQL
+from shelterflow.plans.staging import (FLAT_ORGANIZATIONS_SQL, LATEST_PER_KEY_SQL,
+                                       NORMALIZED_TAG_SQL, STAGE_ANIMALS_SQL,
+                                       STAGE_ORGANIZATIONS_SQL)
 from shelterflow.plans.weekly import StopRequested, WeeklyLoad
 from shelterflow.session import new_run_path
 from shelterflow.sources import tables
@@ -231,3 +233,66 @@ FROM keyed, first_pull WHERE min_processed_date = s
 UNION ALL
 SELECT {", ".join(schemas.STAGE_ANIMAL_COLUMNS)}, s, s, CAST(1 AS INTEGER)
 FROM stage_dogs, first_pull WHERE animals_id IS NULL AND min_processed_date = s"""
+
+RAW_TO_STAGE_SQL = f"""WITH {SIGHTINGS_SQL}, {FLAT_ANIMALS_SQL}, {STAGE_ANIMALS_SQL},
+{FLAT_ORGANIZATIONS_SQL}, {STAGE_ORGANIZATIONS_SQL},
+pulls AS (SELECT DISTINCT snapshot_at FROM (
+  SELECT snapshot_at FROM animal_pages UNION ALL SELECT snapshot_at FROM organization_pages)),
+datasets AS (SELECT * FROM (VALUES ('organizations'), ('dogs'), ('dog_photos'),
+  ('dog_cropped_photos'), ('dog_tags'), ('reference_tags')) AS t(dataset)),
+norm_tags AS (
+  SELECT DISTINCT file_name, position, snapshot_at, animals_id, tags FROM (
+    SELECT file_name, position, snapshot_at, rec.id AS animals_id,
+      {NORMALIZED_TAG_SQL} AS tags
+    FROM (SELECT file_name, position, snapshot_at, rec, unnest(rec.tags) AS t FROM sightings))
+  WHERE tags IS NOT NULL),
+counts AS (
+  SELECT min_processed_date AS snapshot_at, 'dogs' AS dataset, COUNT(*) AS n
+  FROM stage_dogs GROUP BY 1
+  UNION ALL SELECT min_processed_date, 'organizations', COUNT(*) FROM stage_orgs GROUP BY 1
+  UNION ALL SELECT snapshot_at, 'dog_photos', COUNT(*)
+    FROM (SELECT snapshot_at, unnest(rec.photos) AS p FROM sightings) GROUP BY 1
+  UNION ALL SELECT snapshot_at, 'dog_cropped_photos', COUNT(*) FROM sightings GROUP BY 1
+  UNION ALL SELECT snapshot_at, 'dog_tags', COUNT(DISTINCT (animals_id, tags))
+    FROM norm_tags WHERE animals_id IS NOT NULL GROUP BY 1
+  UNION ALL SELECT snapshot_at, 'reference_tags', COUNT(DISTINCT tags) FROM norm_tags GROUP BY 1)
+SELECT p.snapshot_at, d.dataset, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM pulls p CROSS JOIN datasets d
+LEFT JOIN counts c ON c.snapshot_at = p.snapshot_at AND c.dataset = d.dataset"""
+
+REFRESH_REFERENCE_TABLES_SQL = f"""WITH {SIGHTINGS_SQL}, {FLAT_ORGANIZATIONS_SQL},
+{STAGE_ORGANIZATIONS_SQL},
+latest AS (SELECT MAX(snapshot_at) AS s FROM organization_pages)
+SELECT stage_orgs.*, latest.s AS row_created, latest.s AS row_modified,
+  CAST(1 AS INTEGER) AS active_indicator
+FROM stage_orgs, latest WHERE min_processed_date = latest.s"""
+
+UPSERT_REGISTRY_SQL = KEYED_EVENTS_SQL + f""",
+latest AS (SELECT MAX(snapshot_at) AS s FROM animal_pages),
+prev AS (SELECT MAX(snapshot_at) AS p FROM pulls, latest WHERE snapshot_at < latest.s),
+target AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT h.*, row_number() OVER (PARTITION BY animals_id ORDER BY min_processed_date DESC) rn,
+      first_pull AS row_created, min_processed_date AS row_modified
+    FROM hist h, prev WHERE min_processed_date <= prev.p) WHERE rn = 1),
+target_all AS (
+  SELECT {", ".join(schemas.STAGE_ANIMAL_COLUMNS)}, row_created, row_modified FROM target
+  UNION ALL
+  SELECT {", ".join(schemas.STAGE_ANIMAL_COLUMNS)}, min_processed_date, min_processed_date
+  FROM stage_dogs, prev WHERE animals_id IS NULL AND min_processed_date <= prev.p),
+target_reg AS (
+  SELECT t.*, CAST(CASE WHEN row_modified < date_trunc('day', prev.p) - INTERVAL 1 DAY
+                   THEN 0 ELSE 1 END AS INTEGER) AS active_indicator
+  FROM target_all t, prev),
+source AS (
+  SELECT {", ".join(schemas.STAGE_ANIMAL_COLUMNS)} FROM keyed, latest WHERE min_processed_date = latest.s
+  UNION ALL
+  SELECT {", ".join(schemas.STAGE_ANIMAL_COLUMNS)} FROM stage_dogs, latest
+  WHERE animals_id IS NULL AND min_processed_date = latest.s)
+SELECT {", ".join(f"s.{c}" for c in schemas.STAGE_ANIMAL_COLUMNS)}, coalesce(t.row_created, latest.s) AS row_created,
+  latest.s AS row_modified, CAST(1 AS INTEGER) AS active_indicator
+FROM source s LEFT JOIN target_reg t ON t.animals_id = s.animals_id, latest
+UNION ALL
+SELECT t.* FROM target_reg t
+WHERE t.animals_id IS NULL OR t.animals_id NOT IN (
+  SELECT animals_id FROM source WHERE animals_id IS NOT NULL)"""

@@ -53,9 +53,9 @@ def _stage_ddl(columns: list[str]) -> str:
                      for c in columns)
 
 
-# Stage datasets whose partition values must keep their text type when read back.
-STAGE_DDL = {"dogs": _stage_ddl(schemas.STAGE_ANIMAL_COLUMNS),
-             "organizations": _stage_ddl(schemas.STAGE_ORGANIZATION_COLUMNS)}
+# Declared schemas of the stage datasets that are partitioned by a text column.
+STAGE_DDL = {"dogs": _stage_ddl(schemas.STAGE_ANIMAL_COLUMNS) + ", organization_id_key STRING",
+             "organizations": _stage_ddl(schemas.STAGE_ORGANIZATION_COLUMNS) + ", city_key STRING"}
 
 STEP_ORGANIZATIONS = "Raw to Stage Organizations"
 STEP_DOGS = "Raw to Stage Dogs"
@@ -112,9 +112,16 @@ class WeeklyLoad:
 
     def _write_stage(self, pull: dt.datetime, dataset: str, df: DataFrame,
                      partition_by: list[str]) -> None:
-        """Replace the pull's partition of a stage dataset."""
-        tables.replace_partitions(df.withColumn("run", F.lit(pull_key(pull))),
-                                  self.stage_path(dataset), ["run", *partition_by])
+        """Replace the pull's partition of a stage dataset.
+
+        Folders are laid out by run and by a copy of each partition column, so
+        the column itself stays in the files exactly as staged: an empty city
+        or a code such as '007' would not survive as a folder name.
+        """
+        keyed = df.withColumns({"run": F.lit(pull_key(pull)),
+                                **{f"{c}_key": F.col(c) for c in partition_by}})
+        tables.replace_partitions(keyed, self.stage_path(dataset),
+                                  ["run", *[f"{c}_key" for c in partition_by]])
         self.written_stage.append((dataset, pull_key(pull)))
 
     # ------------------------------------------------------------ bookkeeping
