@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
-from shelterflow.functions.columns import normalized_tag_or_null
+from shelterflow.functions.columns import normalized_tag_or_null, trim_space_and_tab
 from shelterflow.operators.ordering import global_position
 
 
@@ -123,3 +123,17 @@ def dog_tag_links(sightings: DataFrame) -> DataFrame:
             .agg(F.min("processed_date").alias("first_seen"),
                  F.max("processed_date").alias("last_seen"),
                  F.count(F.lit(1)).alias("sightings")))
+
+
+def tag_normalization_audit(tags: DataFrame) -> DataFrame:
+    """Which raw spellings collapse into each normalized tag, with occurrences.
+
+    both_trimmed strips leading and trailing spaces and tabs from the
+    normalized tag, showing tags that stay apart only by trailing white space.
+    """
+    raw = tags.where(F.col("tags").isNotNull()).select(F.col("tags").alias("raw"))
+    return (raw.groupBy("raw").agg(F.count(F.lit(1)).alias("sightings"))
+            .withColumn("normalized", normalized_tag_or_null("raw"))
+            .where(F.col("normalized").isNotNull())
+            .select("normalized", "raw", trim_space_and_tab("normalized").alias("both_trimmed"),
+                    "sightings"))

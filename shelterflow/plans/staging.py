@@ -156,6 +156,13 @@ SELECT * FROM keyed"""
 
 NORMALIZED_TAG_SQL = "CASE WHEN length(ltrim(upper(t), ' ')) > 0 THEN ltrim(upper(t), ' ') END"
 
+TAG_NORMALIZATION_AUDIT_SQL = f"""WITH {SIGHTINGS_SQL},
+raw AS (SELECT unnest(rec.tags) AS t FROM sightings)
+SELECT normalized, t AS raw, regexp_replace(normalized, '^[ \t]+|[ \t]+$', '', 'g') AS both_trimmed,
+  COUNT(*) AS sightings
+FROM (SELECT t, {NORMALIZED_TAG_SQL} AS normalized FROM raw WHERE t IS NOT NULL)
+WHERE normalized IS NOT NULL GROUP BY normalized, t"""
+
 TAG_VOCABULARY_SQL = f"""WITH {SIGHTINGS_SQL},
 raw AS (SELECT unnest(rec.tags) AS t FROM sightings),
 vocab AS (SELECT DISTINCT {NORMALIZED_TAG_SQL} AS tags FROM raw)
@@ -260,6 +267,12 @@ def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse.tag_vocabulary(tags)
 
 
+def tag_normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tag spellings per normalized tag, and tags apart only by trailing white space."""
+    tags = reshape.explode_tags_from(Listings(spark, data_dir).animal_sightings)
+    return collapse.tag_normalization_audit(tags)
+
+
 def dog_tag_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each animal's normalized tags with first/last seen and sighting counts."""
     return collapse.dog_tag_links(Listings(spark, data_dir).animal_sightings)

@@ -89,6 +89,86 @@ def wall_clock() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+@dataclass
+class RegistryStore:
+    """Versions of the registry, one folder per published pull, and the marker table.
+
+    A version is written in full under its own folder; it becomes the current
+    registry only when :meth:`commit` appends the pull's marker, so readers
+    never see a half-written registry.
+    """
+
+    spark: SparkSession
+    root: str
+    days: int = 1
+    _markers: list[tuple[dt.datetime, str]] | None = field(default=None, repr=False)
+
+    def path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts])
+
+    def published(self) -> list[tuple[dt.datetime, str]]:
+        """(pull, version folder) of every published pull, oldest first.
+
+        Read from the marker table once and kept up to date by :meth:`commit`;
+        one small row per published pull.
+        """
+        if self._markers is None:
+            markers = self.path("published")
+            self._markers = []
+            if tables.table_exists(self.spark, markers):
+                rows = (self.spark.read.parquet(markers).select("snapshot_at", "registry_path")
+                        .orderBy("snapshot_at").collect())
+                self._markers = [(r[0], r[1]) for r in rows]
+        return list(self._markers)
+
+    def is_published(self, pull: dt.datetime) -> bool:
+        return any(p == pull for p, _ in self.published())
+
+    def check_order(self, pull: dt.datetime) -> None:
+        published = self.published()
+        if published and pull < published[-1][0] and not self.is_published(pull):
+            raise PullRejected(f"pull {pull} is older than the last published {published[-1][0]}")
+
+    def version(self, path: str) -> DataFrame:
+        return self.spark.read.schema(registry_ddl()).parquet(path).select(
+            *schemas.REGISTRY_COLUMNS)
+
+    def current(self) -> DataFrame:
+        published = self.published()
+        if not published:
+            raise RuntimeError("no pull has been published")
+        return self.version(published[-1][1])
+
+    def write_version(self, pull: dt.datetime, staged_dogs: DataFrame) -> str:
+        """Merge one pull's staged dogs into the current registry and expire stale rows.
+
+        The first pull creates the registry (and fails if that version exists);
+        later pulls are a full outer join of the current version with the
+        pull's rows. Returns the folder of the new, not yet committed, version.
+        """
+        ts = F.lit(pull).cast("timestamp")
+        source = publish_source(staged_dogs)
+        published = self.published()
+        version = self.path("registry", f"run={pull_key(pull)}")
+        if published:
+            merged = expire(upsert(self.current(), source, ts), ts, self.days)
+            tables.replace_table(merged.select(*schemas.REGISTRY_COLUMNS), version,
+                                 ["active_indicator"])
+        else:
+            merged = expire(stamp_audit(source, ts), ts, self.days)
+            tables.create_table(merged.select(*schemas.REGISTRY_COLUMNS), version,
+                                ["active_indicator"])
+        return version
+
+    def commit(self, pull: dt.datetime, version: str) -> None:
+        """Make a written version current by appending the pull's marker."""
+        marker = self.spark.createDataFrame(
+            [(pull, version, wall_clock())],
+            "snapshot_at TIMESTAMP, registry_path STRING, published_at TIMESTAMP")
+        tables.append_table(marker, self.path("published"))
+        self._markers = self.published() + [(pull, version)]
+
+
 @dataclass
 class WeeklyLoad:
     spark: SparkSession
@@ -97,11 +177,11 @@ class WeeklyLoad:
     days: int = 1
     stop_hook: Callable[[str, dt.datetime], None] | None = None
     drop_stage_after_publish: bool = True
-    _markers: list[tuple[dt.datetime, str]] | None = field(default=None, repr=False)
     written_stage: list[tuple[str, str]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
+        self.store = RegistryStore(self.spark, self.root, self.days)
 
     # ------------------------------------------------------------ paths
     def path(self, *parts: str) -> str:
@@ -133,19 +213,7 @@ class WeeklyLoad:
         return [r[0] for r in rows]
 
     def published(self) -> list[tuple[dt.datetime, str]]:
-        """(pull, registry version path) of every published pull, oldest first.
-
-        Read from the marker table once per job object and kept up to date as
-        this job publishes; one small row per published pull.
-        """
-        if self._markers is None:
-            markers = self.path("published")
-            self._markers = []
-            if tables.table_exists(self.spark, markers):
-                rows = (self.spark.read.parquet(markers).select("snapshot_at", "registry_path")
-                        .orderBy("snapshot_at").collect())
-                self._markers = [(r[0], r[1]) for r in rows]
-        return list(self._markers)
+        return self.store.published()
 
     def _step_done(self, step: str, pull: dt.datetime) -> None:
         if self.stop_hook is not None:
@@ -217,37 +285,17 @@ class WeeklyLoad:
 
     def publish(self, pull: dt.datetime) -> None:
         """Publish one staged pull: reference tables, registry, QC rows, log, marker."""
-        published = self.published()
-        done = {p for p, _ in published}
-        if pull in done:
+        if self.store.is_published(pull):
             return
-        if published and pull < published[-1][0]:
-            raise PullRejected(f"pull {pull} is older than the last published {published[-1][0]}")
+        self.store.check_order(pull)
         begin = wall_clock()
-        ts = F.lit(pull).cast("timestamp")
         self.refresh_reference_tables(pull)
-        source = publish_source(self.read_stage(pull, "dogs"))
-        if published:
-            target = self.registry_at(published[-1][1])
-            merged = expire(upsert(target, source, ts), ts, self.days)
-        else:
-            merged = expire(stamp_audit(source, ts), ts, self.days)
-        version = self.path("registry", f"run={pull_key(pull)}")
-        if not published:
-            tables.create_table(merged.select(*schemas.REGISTRY_COLUMNS), version,
-                                ["active_indicator"])
-        else:
-            tables.replace_table(merged.select(*schemas.REGISTRY_COLUMNS), version,
-                                 ["active_indicator"])
-        registry = self.registry_at(version)
-        qc = qc_cohort_counts(registry, ts).withColumn("run", F.lit(pull_key(pull)))
+        version = self.store.write_version(pull, self.read_stage(pull, "dogs"))
+        qc = (qc_cohort_counts(self.store.version(version), F.lit(pull).cast("timestamp"))
+              .withColumn("run", F.lit(pull_key(pull))))
         tables.replace_partitions(qc, self.path("qc_cohort_counts"), ["run"])
         self._log_step(pull, STEP_PUBLISH, runlog.PRESENTATION_CATEGORY, begin, wall_clock())
-        marker = self.spark.createDataFrame(
-            [(pull, version, wall_clock())],
-            "snapshot_at TIMESTAMP, registry_path STRING, published_at TIMESTAMP")
-        tables.append_table(marker, self.path("published"))
-        self._markers = self.published() + [(pull, version)]
+        self.store.commit(pull, version)
         if self.drop_stage_after_publish:
             self.drop_stage(pull)
         self._step_done("publish", pull)
@@ -264,15 +312,8 @@ class WeeklyLoad:
         return self.spark.read.parquet(self.path("published_tables", table))
 
     # ------------------------------------------------------------ reading back
-    def registry_at(self, version: str) -> DataFrame:
-        return self.spark.read.schema(registry_ddl()).parquet(version).select(
-            *schemas.REGISTRY_COLUMNS)
-
     def registry(self) -> DataFrame:
-        published = self.published()
-        if not published:
-            raise RuntimeError("no pull has been published")
-        return self.registry_at(published[-1][1])
+        return self.store.current()
 
     def qc_rows(self) -> DataFrame:
         return (self.spark.read.parquet(self.path("qc_cohort_counts"))
