@@ -206,3 +206,57 @@ def photo_coverage(active: DataFrame, sightings: DataFrame) -> DataFrame:
             .groupBy("organization_id")
             .agg(F.count(F.lit(1)).alias("dogs"), F.count("_has").alias("with_photo"))
             .withColumn("share", F.col("with_photo") / F.col("dogs")))
+
+
+# Waiting-time bands shown by the dashboard: (upper bound in days, label).
+WAITING_BANDS = [(7, "under 1 week"), (28, "1-4 weeks"), (91, "1-3 months"),
+                 (182, "3-6 months")]
+WAITING_BAND_OVER = "6 months or more"
+
+
+def waiting_band(days: str | Column) -> Column:
+    d = F.col(days) if isinstance(days, str) else days
+    out = F.lit(WAITING_BAND_OVER)
+    for bound, label in reversed(WAITING_BANDS):
+        out = F.when(d < bound, F.lit(label)).otherwise(out)
+    return F.when(d.isNull(), F.lit("unknown")).otherwise(out)
+
+
+def dashboard_columns(active: DataFrame, sightings: DataFrame, latest_orgs: DataFrame,
+                      as_of: dt.datetime) -> DataFrame:
+    """Per active dog: display name, waiting time and band, behavior, photos, tags, place.
+
+    Photo and tag facts are aggregated per id from the latest pull's sightings
+    (one shuffle), then joined to the active dogs and organization names.
+    """
+    as_of_col = F.lit(as_of).cast("timestamp")
+    per_dog = (sightings.where(F.col("rec.id").isNotNull())
+               .select(F.col("rec.id").alias("animals_id"),
+                       F.col("rec.photos.full").alias("photos"),
+                       F.col("rec.primary_photo_cropped.full").alias("cropped"),
+                       F.filter(F.transform("rec.tags", normalized_tag_or_null),
+                                lambda t: t.isNotNull()).alias("tags"))
+               .groupBy("animals_id")
+               .agg(F.array_distinct(F.flatten(F.collect_list("photos"))).alias("photos"),
+                    F.max("cropped").alias("primary_photo_url"),
+                    F.array_sort(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tags")))
+    behavior = F.concat_ws(", ", F.when(F.col("good_with_children"), F.lit("children")),
+                           F.when(F.col("good_with_cats"), F.lit("cats")),
+                           F.when(F.col("good_with_dogs"), F.lit("dogs")))
+    days = days_between_utc_dates(parse_published("published"), as_of_col)
+    return (active.join(per_dog, "animals_id", "left")
+            .join(organization_names(latest_orgs), "organization_id", "left")
+            .select("animals_id",
+                    F.trim(F.col("animal_name")).alias("display_name"),
+                    "organization_id", "organization_name",
+                    F.concat_ws(", ", F.nullif(F.col("city"), F.lit("")), "state").alias("location"),
+                    days.alias("days_waiting"),
+                    waiting_band(days).alias("waiting_band"),
+                    F.when(F.length(behavior) > 0, F.concat(F.lit("good with "), behavior))
+                    .alias("good_with"),
+                    F.coalesce(F.size(F.filter("photos", lambda p: p.isNotNull())), F.lit(0))
+                    .alias("photo_count"),
+                    "primary_photo_url",
+                    F.coalesce(F.size("tags"), F.lit(0)).alias("tag_count"),
+                    F.array_join("tags", ", ").alias("tags_display"),
+                    "age", "size", "status"))
