@@ -72,8 +72,12 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_every: int = 5) -
 
     Each restart is a new job object over the same folder, as after a crash:
     published pulls are skipped, unfinished ones are redone from their first
-    step. The registry returned is the one after the last pull.
+    step. A pull takes four steps, so with ``stop_every`` above four every
+    restart publishes at least one pull. The registry returned is the one
+    after the last pull.
     """
+    if stop_every <= 4:
+        raise ValueError("stop_every must exceed the four steps of one pull")
     ctx = Listings(spark, data_dir)
     root = new_run_path(spark, "resume")
     steps = {"n": 0}
@@ -89,7 +93,6 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_every: int = 5) -
             job.run()
             break
         except StopRequested:
-            steps["n"] += 1
             continue
     return WeeklyLoad(spark, ctx.landed, root).registry()
 
