@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelterflow.plans.weekly import RegistryStore
 from shelterflow.session import new_run_path, use_utc
 from shelterflow.sources import tables
 from shelterflow.streaming import pages as ps
-from shelterflow.streaming.registry import merge_complete_pulls
+from shelterflow.streaming.registry import StreamRegistry
 
 
 def _run(spark: SparkSession, data_dir: str, label: str, consumers, after_batch=None,
@@ -72,12 +71,12 @@ def stream_upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry kept current from the page stream, merging each pull once complete."""
     use_utc(spark)
     root = new_run_path(spark, "registry-stream")
-    store = RegistryStore(spark, f"{root}/registry_store")
+    registry = StreamRegistry(spark, f"{root}/registry_store")
     sink = ps.PageLedgerSink(spark, root, {"landed_pages": ps.landed_pages},
-                             lambda s, epoch: merge_complete_pulls(s, store))
+                             lambda s, epoch: registry.sync(s))
     ps.run_available(ps.page_stream(spark, data_dir), sink, f"{root}/checkpoint")
-    merge_complete_pulls(sink, store, final=True)
-    return store.current()
+    registry.sync(sink, final=True)
+    return registry.current()
 
 
 # ------------------------------------------------------------ reference SQL

@@ -70,6 +70,22 @@ class PullRejected(RuntimeError):
     """A pull older than the last published pull cannot be published."""
 
 
+def write_registry_version(target: DataFrame | None, staged_dogs: DataFrame, pull: dt.datetime,
+                           path: str, days: int = 1) -> None:
+    """Write ``target`` merged with one pull's staged dogs and expired, partitioned by flag.
+
+    With no target the pull creates the registry, failing if ``path`` exists.
+    """
+    ts = F.lit(pull).cast("timestamp")
+    source = publish_source(staged_dogs)
+    if target is not None:
+        merged = expire(upsert(target, source, ts), ts, days)
+        tables.replace_table(merged.select(*schemas.REGISTRY_COLUMNS), path, ["active_indicator"])
+    else:
+        merged = expire(stamp_audit(source, ts), ts, days)
+        tables.create_table(merged.select(*schemas.REGISTRY_COLUMNS), path, ["active_indicator"])
+
+
 def run_concurrently(actions: list[Callable[[], None]]) -> None:
     """Run independent Spark actions as concurrent jobs and wait for all of them.
 
@@ -146,18 +162,9 @@ class RegistryStore:
         later pulls are a full outer join of the current version with the
         pull's rows. Returns the folder of the new, not yet committed, version.
         """
-        ts = F.lit(pull).cast("timestamp")
-        source = publish_source(staged_dogs)
-        published = self.published()
+        target = self.current() if self.published() else None
         version = self.path("registry", f"run={pull_key(pull)}")
-        if published:
-            merged = expire(upsert(self.current(), source, ts), ts, self.days)
-            tables.replace_table(merged.select(*schemas.REGISTRY_COLUMNS), version,
-                                 ["active_indicator"])
-        else:
-            merged = expire(stamp_audit(source, ts), ts, self.days)
-            tables.create_table(merged.select(*schemas.REGISTRY_COLUMNS), version,
-                                ["active_indicator"])
+        write_registry_version(target, staged_dogs, pull, version, self.days)
         return version
 
     def commit(self, pull: dt.datetime, version: str) -> None:

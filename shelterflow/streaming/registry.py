@@ -1,36 +1,90 @@
 """Keep the registry current from a stream of page files, one complete pull at a time.
 
 A pull is complete when a page of a later pull has arrived, or when the input
-ends. Complete pulls are merged in time order, each exactly once, through the
-same versioned registry store the weekly job uses, so expiry runs once per
-merged pull and never per micro-batch.
+ends. Complete pulls are merged in time order through versioned registry
+folders, so expiry runs once per merged pull and never per micro-batch, and a
+version becomes current only when its marker is written.
+
+Each version records the ledger epoch of the newest page file it saw for any
+pull up to its own. When a page of an already merged pull arrives later (a
+late fetch, or files landing out of order), that pull and the ones after it
+no longer match their inputs; they are merged again, in order, starting from
+the last version that still does. The registry after the last pull therefore
+equals publishing every pull in order, however the files arrived.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterflow.operators import collapse, reshape
-from shelterflow.plans.weekly import RegistryStore
+from shelterflow.operators.registry import registry_ddl
+from shelterflow import schemas
+from shelterflow.plans.weekly import pull_key, write_registry_version
+from shelterflow.sources import tables
 from shelterflow.streaming.pages import PageLedgerSink
 
 
-def merge_complete_pulls(sink: PageLedgerSink, store: RegistryStore, final: bool = False) -> None:
-    """Merge every complete, unmerged pull found in the ledger, oldest first."""
-    ledger = sink.read("ledger")
-    if ledger is None:
-        return
-    pulls = [r[0] for r in ledger.select("snapshot_at").distinct().orderBy("snapshot_at").collect()]
-    if not pulls:
-        return
-    complete = pulls if final else pulls[:-1]
-    for pull in complete:
-        if store.is_published(pull):
-            continue
-        published = store.published()
-        if published and pull < published[-1][0]:
-            continue
-        pages = sink.read("landed_pages").where(F.col("snapshot_at") == F.lit(pull))
-        staged = collapse.stage_animals(reshape.flatten_animals(pages))
-        version = store.write_version(pull, staged)
-        store.commit(pull, version)
+@dataclass
+class StreamRegistry:
+    spark: SparkSession
+    root: str
+    days: int = 1
+
+    def path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts])
+
+    def markers(self) -> dict[dt.datetime, tuple[str, int]]:
+        """pull -> (version folder, input epoch), one small row per merged pull."""
+        if not tables.table_exists(self.spark, self.path("markers")):
+            return {}
+        rows = self.spark.read.parquet(self.path("markers")).collect()
+        return {r.snapshot_at: (r.registry_path, r.input_epoch) for r in rows}
+
+    def version(self, path: str) -> DataFrame:
+        return self.spark.read.schema(registry_ddl()).parquet(path).select(
+            *schemas.REGISTRY_COLUMNS)
+
+    def current(self) -> DataFrame:
+        markers = self.markers()
+        if not markers:
+            raise RuntimeError("no pull has been merged")
+        return self.version(markers[max(markers)][0])
+
+    def merged_pulls(self) -> list[dt.datetime]:
+        return sorted(self.markers())
+
+    def sync(self, sink: PageLedgerSink, final: bool = False) -> None:
+        """Merge complete pulls whose version is missing or older than their inputs."""
+        ledger = sink.read("ledger")
+        if ledger is None:
+            return
+        per_pull = (ledger.groupBy("snapshot_at").agg(F.max("epoch").alias("epoch"))
+                    .orderBy("snapshot_at").collect())
+        pulls, input_epochs, running = [], [], -1
+        for row in per_pull:
+            running = max(running, row.epoch)
+            pulls.append(row.snapshot_at)
+            input_epochs.append(running)
+        complete = len(pulls) if final else len(pulls) - 1
+        markers = self.markers()
+        start = next((i for i in range(complete)
+                      if markers.get(pulls[i], (None, None))[1] != input_epochs[i]), None)
+        if start is None:
+            return
+        target = self.version(markers[pulls[start - 1]][0]) if start > 0 else None
+        for i in range(start, complete):
+            pull = pulls[i]
+            pages = sink.read("landed_pages").where(F.col("snapshot_at") == F.lit(pull))
+            staged = collapse.stage_animals(reshape.flatten_animals(pages))
+            path = self.path("registry", f"run={pull_key(pull)}", f"inputs={input_epochs[i]}")
+            write_registry_version(target, staged, pull, path, self.days)
+            marker = self.spark.createDataFrame(
+                [(pull, path, input_epochs[i], pull_key(pull))],
+                "snapshot_at TIMESTAMP, registry_path STRING, input_epoch INT, run STRING")
+            tables.replace_partitions(marker, self.path("markers"), ["run"])
+            target = self.version(path)
