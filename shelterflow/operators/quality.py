@@ -181,7 +181,7 @@ def conflicting_copies(stage: DataFrame) -> DataFrame:
 def listed_organizations(organization_pages: DataFrame) -> DataFrame:
     """Distinct (snapshot_at, org_id) listed on the organization pages of each pull."""
     from shelterflow.operators.reshape import explode_sightings
-    return (explode_sightings(organization_pages, "organizations")
+    return (explode_sightings(organization_pages, "organizations", ["id"])
             .select("snapshot_at", F.col("rec.id").alias("org_id"))
             .where(F.col("org_id").isNotNull()).distinct())
 

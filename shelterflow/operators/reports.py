@@ -198,7 +198,7 @@ def org_directory(latest_orgs: DataFrame, active: DataFrame) -> DataFrame:
 def photo_coverage(active: DataFrame, sightings: DataFrame) -> DataFrame:
     """Per organization, the share of active dogs with a photo in the given sightings."""
     with_photo = (sightings.where(F.col("rec.id").isNotNull()
-                                  & F.exists("rec.photos", lambda p: p["full"].isNotNull()))
+                                  & F.exists("rec.photos.full", lambda u: u.isNotNull()))
                   .select(F.col("rec.id").alias("animals_id")).distinct()
                   .withColumn("_has", F.lit(1)))
     return (active.select("animals_id", "organization_id")

@@ -7,7 +7,9 @@ counted; error bodies and pages without a records array hold no records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
@@ -27,12 +29,55 @@ def record_pages(pages: DataFrame, records: str = "animals") -> DataFrame:
     return distinct_files(pages).where(F.col("error").isNull() & F.col(records).isNotNull())
 
 
-def explode_sightings(pages: DataFrame, records: str = "animals") -> DataFrame:
+def _flat_name(path: str) -> str:
+    return path.replace(".", "__")
+
+
+def project_records(records: str, fields: Sequence[str]) -> Column:
+    """The records array cut down to the given leaf fields, as an array of flat structs.
+
+    Each field is read as ``records.path`` (an array of that field), which is
+    what lets Spark prune every other nested field from the Parquet scan; the
+    arrays are zipped back into one struct per element.
+    """
+    return F.arrays_zip(*[F.col(f"{records}.{p}").alias(_flat_name(p)) for p in fields])
+
+
+def rebuild_record(flat: Column, fields: Sequence[str]) -> Column:
+    """The nested record struct again, holding only ``fields``."""
+    tree: dict = {}
+    for path in fields:
+        node = tree
+        parts = path.split(".")
+        for part in parts[:-1]:
+            node = node.setdefault(part, {})
+        node[parts[-1]] = path
+
+    def build(node: dict) -> Column:
+        return F.struct(*[(build(v) if isinstance(v, dict) else flat[_flat_name(v)]).alias(k)
+                          for k, v in node.items()])
+    return build(tree)
+
+
+def explode_sightings(pages: DataFrame, records: str = "animals",
+                      fields: Sequence[str] | None = None) -> DataFrame:
     """One row per record element of every distinct, non-error page.
 
     Columns: file_name, snapshot_at, current_page, position (1-based), rec.
-    NULL or empty arrays give no rows.
+    NULL or empty arrays give no rows. With ``fields``, only those leaf fields
+    of each record are read, de-duplicated and exploded; ``rec`` then holds
+    just them, in their usual nesting.
     """
+    if fields is not None:
+        narrow = pages.select("file_name", "snapshot_at", "pagination", "error",
+                              project_records(records, fields).alias(records))
+        exploded = (record_pages(narrow, records)
+                    .select("file_name", "snapshot_at",
+                            F.col("pagination.current_page").alias("current_page"),
+                            F.posexplode(records).alias("pos", "_flat")))
+        return (exploded.withColumn("rec", rebuild_record(F.col("_flat"), fields))
+                .withColumn("position", (F.col("pos") + 1).cast("int"))
+                .drop("pos", "_flat"))
     return (record_pages(pages, records)
             .select("file_name", "snapshot_at",
                     F.col("pagination.current_page").alias("current_page"),
@@ -43,7 +88,7 @@ def explode_sightings(pages: DataFrame, records: str = "animals") -> DataFrame:
 
 def explode_records(pages: DataFrame) -> DataFrame:
     """Animal sightings keyed by (file_name, position) with id and organization."""
-    return explode_sightings(pages, "animals").select(
+    return explode_sightings(pages, "animals", ["id", "organization_id"]).select(
         "file_name", "snapshot_at", "current_page", "position",
         F.col("rec.id").alias("animals_id"),
         F.col("rec.organization_id").alias("organization_id"))
@@ -53,21 +98,30 @@ def _animal_attribute_columns(prefix: str = "rec"):
     return [F.col(f"{prefix}.{path}").alias(name) for name, path in schemas.ANIMAL_ATTRIBUTES]
 
 
-def flatten_animal_sightings(sightings: DataFrame) -> DataFrame:
-    """Sightings from :func:`explode_sightings` -> 32 attributes, page, time, nested extras."""
+def flatten_animal_sightings(sightings: DataFrame, extras: bool = True) -> DataFrame:
+    """Sightings from :func:`explode_sightings` -> 32 attributes, page, time, nested extras.
+
+    With ``extras=False`` the still-nested tags, cropped photo and videos are
+    left out (staging groups by the attributes only).
+    """
+    nested = [F.col("rec.tags").alias("tags"),
+              F.col("rec.primary_photo_cropped").alias("primary_photo_cropped"),
+              F.col("rec.videos").alias("videos")] if extras else []
     return sightings.select(
         *_animal_attribute_columns(),
         F.col("current_page"),
         F.col("snapshot_at").alias("processed_date"),
-        F.col("rec.tags").alias("tags"),
-        F.col("rec.primary_photo_cropped").alias("primary_photo_cropped"),
-        F.col("rec.videos").alias("videos"),
+        *nested,
     )
 
 
-def flatten_animals(pages: DataFrame) -> DataFrame:
+FLATTEN_FIELDS = schemas.ATTRIBUTE_FIELDS + ["tags", "primary_photo_cropped", "videos"]
+
+
+def flatten_animals(pages: DataFrame, extras: bool = True) -> DataFrame:
     """One flat row per animal sighting over all pulls."""
-    return flatten_animal_sightings(explode_sightings(pages, "animals"))
+    fields = FLATTEN_FIELDS if extras else schemas.ATTRIBUTE_FIELDS
+    return flatten_animal_sightings(explode_sightings(pages, "animals", fields), extras)
 
 
 def flatten_organizations(pages: DataFrame) -> DataFrame:
@@ -118,12 +172,15 @@ def primary_photo_from(sightings: DataFrame) -> DataFrame:
 
 
 def explode_tags(pages: DataFrame) -> DataFrame:
-    return explode_tags_from(explode_sightings(pages, "animals"))
+    return explode_tags_from(explode_sightings(pages, "animals",
+                                               schemas.PARENT_FIELDS + ["tags"]))
 
 
 def explode_photos(pages: DataFrame) -> DataFrame:
-    return explode_photos_from(explode_sightings(pages, "animals"))
+    return explode_photos_from(explode_sightings(pages, "animals",
+                                                 schemas.PARENT_FIELDS + ["photos"]))
 
 
 def primary_photo(pages: DataFrame) -> DataFrame:
-    return primary_photo_from(explode_sightings(pages, "animals"))
+    return primary_photo_from(explode_sightings(pages, "animals",
+                                                schemas.PARENT_FIELDS + ["primary_photo_cropped"]))

@@ -17,7 +17,7 @@ WAITING_QUANTILES = (0.5, 0.9, 0.99)
 
 def approx_distinct_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct animals each organization listed over all pulls."""
-    s = Listings(spark, data_dir).animal_sightings.select(
+    s = Listings(spark, data_dir).sightings("id", "organization_id").select(
         F.col("rec.organization_id").alias("organization_id"), F.col("rec.id").alias("animals_id"))
     return (approx.approx_distinct(s, "organization_id", "animals_id")
             .withColumnRenamed("estimate", "animals_estimate"))
@@ -32,7 +32,7 @@ def approx_waiting_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Estimated ten most frequent normalized tags over all sightings."""
-    tags = (Listings(spark, data_dir).animal_sightings
+    tags = (Listings(spark, data_dir).sightings("tags")
             .select(F.explode("rec.tags").alias("raw"))
             .select(normalized_tag_or_null("raw").alias("tags")))
     return (approx.approx_top_items(tags, "tags", k)
@@ -41,7 +41,7 @@ def approx_top_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def relisted_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids probably re-posting one dog: linked through any shared photo, transitively."""
-    return linkage.relisted_groups(Listings(spark, data_dir).animal_sightings)
+    return linkage.relisted_groups(Listings(spark, data_dir).sightings("id", "photos"))
 
 
 # ------------------------------------------------------------ reference SQL
@@ -99,5 +99,6 @@ def report_custom_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's derived columns for each active dog of the latest pull."""
     from shelterflow.operators import reports
     ctx = Listings(spark, data_dir)
-    return reports.dashboard_columns(ctx.active, ctx.latest_sightings, ctx.latest_organizations,
+    sightings = ctx.latest_sightings("id", "photos", "primary_photo_cropped.full", "tags")
+    return reports.dashboard_columns(ctx.active, sightings, ctx.latest_organizations,
                                      ctx.latest_pull)

@@ -33,11 +33,16 @@ class Listings:
 
     @cached_property
     def animal_sightings(self) -> DataFrame:
+        """Sightings with every record field (prefer :meth:`sightings` with a field list)."""
         return reshape.explode_sightings(self.animal_pages, "animals")
 
+    def sightings(self, *fields: str) -> DataFrame:
+        """Sightings whose ``rec`` holds only the named record fields."""
+        return reshape.explode_sightings(self.animal_pages, "animals", list(fields))
+
     @cached_property
     def flat_animals(self) -> DataFrame:
-        return reshape.flatten_animal_sightings(self.animal_sightings)
+        return reshape.flatten_animals(self.animal_pages)
 
     @cached_property
     def flat_organizations(self) -> DataFrame:
@@ -45,7 +50,7 @@ class Listings:
 
     @cached_property
     def stage_animals(self) -> DataFrame:
-        return collapse.stage_animals(self.flat_animals)
+        return collapse.stage_animals(reshape.flatten_animals(self.animal_pages, extras=False))
 
     @cached_property
     def stage_organizations(self) -> DataFrame:
@@ -78,14 +83,13 @@ class Listings:
             F.col("min_processed_date") == F.lit(self.latest_organization_pull))
         return collapse.latest_organizations(latest)
 
-    @cached_property
-    def latest_sightings(self) -> DataFrame:
-        """Animal sightings of the latest pull only (pushed down to the page scan)."""
+    def latest_sightings(self, *fields: str) -> DataFrame:
+        """Sightings of the latest pull only (the pull filter reaches the page scan)."""
         pages = self.animal_pages.where(F.col("snapshot_at") == F.lit(self.latest_pull))
-        return reshape.explode_sightings(pages, "animals")
+        return reshape.explode_sightings(pages, "animals", list(fields))
 
     @cached_property
     def presence(self) -> DataFrame:
         """Distinct (animals_id, snapshot_at) for every pull an id was seen in."""
-        return (self.animal_sightings.where(F.col("rec.id").isNotNull())
+        return (self.sightings("id").where(F.col("rec.id").isNotNull())
                 .select(F.col("rec.id").alias("animals_id"), "snapshot_at").distinct())

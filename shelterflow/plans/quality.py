@@ -42,7 +42,7 @@ def quarantine_bad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pull: unrecovered errors, missing pages, NULL ids, duplicates, and a verdict."""
     ctx = Listings(spark, data_dir)
-    return quality.validate_snapshot(ctx.animal_pages, ctx.animal_sightings,
+    return quality.validate_snapshot(ctx.animal_pages, ctx.sightings("id"),
                                      quality.page_gaps(ctx.animal_pages))
 
 
@@ -54,7 +54,7 @@ def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Animals whose organization is missing or not listed in the same pull."""
     ctx = Listings(spark, data_dir)
-    return quality.orphan_animals(ctx.animal_sightings,
+    return quality.orphan_animals(ctx.sightings("id", "organization_id"),
                                   quality.listed_organizations(ctx.organization_pages))
 
 
@@ -62,12 +62,12 @@ def organizations_without_listings(spark: SparkSession, data_dir: str) -> DataFr
     """Organizations present in a pull with no animal sighting in it."""
     ctx = Listings(spark, data_dir)
     return quality.organizations_without_listings(
-        quality.listed_organizations(ctx.organization_pages), ctx.animal_sightings)
+        quality.listed_organizations(ctx.organization_pages), ctx.sightings("organization_id"))
 
 
 def published_at_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings per pull by the form of their publication date."""
-    return quality.published_at_parse_audit(Listings(spark, data_dir).animal_sightings)
+    return quality.published_at_parse_audit(Listings(spark, data_dir).sightings("published_at"))
 
 
 def partial_pull_detection(spark: SparkSession, data_dir: str) -> DataFrame:

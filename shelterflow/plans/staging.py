@@ -223,17 +223,17 @@ def flatten_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw tag of each animal sighting, with parent columns."""
-    return reshape.explode_tags_from(Listings(spark, data_dir).animal_sightings)
+    return reshape.explode_tags(Listings(spark, data_dir).animal_pages)
 
 
 def explode_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per photo of each animal sighting, with parent columns."""
-    return reshape.explode_photos_from(Listings(spark, data_dir).animal_sightings)
+    return reshape.explode_photos(Listings(spark, data_dir).animal_pages)
 
 
 def primary_photo(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per animal sighting with its cropped primary-photo URLs."""
-    return reshape.primary_photo_from(Listings(spark, data_dir).animal_sightings)
+    return reshape.primary_photo(Listings(spark, data_dir).animal_pages)
 
 
 def collapse_animals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,19 +263,19 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted vocabulary of normalized tags with positions."""
-    tags = reshape.explode_tags_from(Listings(spark, data_dir).animal_sightings)
+    tags = Listings(spark, data_dir).sightings("tags").select(F.explode("rec.tags").alias("tags"))
     return collapse.tag_vocabulary(tags)
 
 
 def tag_normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tag spellings per normalized tag, and tags apart only by trailing white space."""
-    tags = reshape.explode_tags_from(Listings(spark, data_dir).animal_sightings)
+    tags = Listings(spark, data_dir).sightings("tags").select(F.explode("rec.tags").alias("tags"))
     return collapse.tag_normalization_audit(tags)
 
 
 def dog_tag_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each animal's normalized tags with first/last seen and sighting counts."""
-    return collapse.dog_tag_links(Listings(spark, data_dir).animal_sightings)
+    return collapse.dog_tag_links(Listings(spark, data_dir).sightings("id", "tags"))
 
 
 # The registry after the latest pull in closed form: each id's row from the

@@ -256,10 +256,12 @@ class WeeklyLoad:
     def stage_animals(self, pull: dt.datetime) -> None:
         begin = wall_clock()
         pages = self.landed.animal_pages().where(F.col("snapshot_at") == F.lit(pull))
-        sightings = reshape.explode_sightings(pages, "animals").persist()
+        fields = schemas.ATTRIBUTE_FIELDS + ["tags", "photos", "primary_photo_cropped"]
+        sightings = reshape.explode_sightings(pages, "animals", fields).persist()
         try:
             outputs = {
-                "dogs": (collapse.stage_animals(reshape.flatten_animal_sightings(sightings)),
+                "dogs": (collapse.stage_animals(
+                    reshape.flatten_animal_sightings(sightings, extras=False)),
                          ["organization_id"]),
                 "reference_tags": (collapse.tag_vocabulary(reshape.explode_tags_from(sightings)), []),
                 "dog_tags": (collapse.dog_tag_links(sightings), []),

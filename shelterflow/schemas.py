@@ -139,3 +139,7 @@ AUDIT_COLUMNS = ["row_created", "row_modified", "active_indicator"]
 STAGE_ANIMAL_COLUMNS = ANIMAL_COLUMNS + LINEAGE_COLUMNS
 REGISTRY_COLUMNS = STAGE_ANIMAL_COLUMNS + AUDIT_COLUMNS
 STAGE_ORGANIZATION_COLUMNS = ORGANIZATION_COLUMNS + LINEAGE_COLUMNS
+
+# Record fields read by the plans; naming them lets the scan skip the rest.
+ATTRIBUTE_FIELDS = [path for _, path in ANIMAL_ATTRIBUTES]
+PARENT_FIELDS = ["id", "name", "age", "description", "breeds.primary"]
