@@ -22,6 +22,7 @@ one is rejected.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -189,6 +190,8 @@ class WeeklyLoad:
     def __post_init__(self) -> None:
         use_utc(self.spark)
         self.store = RegistryStore(self.spark, self.root, self.days)
+        self._pending_log: list[DataFrame] = []
+        self._log_lock = threading.Lock()
 
     # ------------------------------------------------------------ paths
     def path(self, *parts: str) -> str:
@@ -227,11 +230,25 @@ class WeeklyLoad:
             self.stop_hook(step, pull)
 
     def _log_rows(self, pull: dt.datetime, kind: str, rows: DataFrame) -> None:
-        """Write a pull's log rows for one kind of entry, replacing earlier ones."""
-        tables.replace_partitions(
-            rows.select(*runlog.LOG_COLUMNS).withColumns(
-                {"run": F.lit(pull_key(pull)), "kind": F.lit(kind)}),
-            self.path("run_log"), ["run", "kind"])
+        """Queue a finished step's log rows; :meth:`flush_log` writes them with the pull."""
+        with self._log_lock:
+            self._pending_log.append(rows.select(*runlog.LOG_COLUMNS).withColumns(
+                {"run": F.lit(pull_key(pull)), "kind": F.lit(kind)}))
+
+    def flush_log(self) -> None:
+        """Write queued log rows in one job, replacing each (pull, entry) partition.
+
+        Rows of a step that did not finish are never queued, and a step that is
+        run again replaces its earlier rows, so a pull never logs a step twice.
+        """
+        with self._log_lock:
+            pending, self._pending_log = self._pending_log, []
+        if not pending:
+            return
+        rows = pending[0]
+        for more in pending[1:]:
+            rows = rows.unionByName(more)
+        tables.replace_partitions(rows, self.path("run_log"), ["run", "kind"])
 
     def _log_step(self, pull: dt.datetime, entry: str, category: str,
                   begin: dt.datetime, end: dt.datetime) -> None:
@@ -304,6 +321,7 @@ class WeeklyLoad:
               .withColumn("run", F.lit(pull_key(pull))))
         tables.replace_partitions(qc, self.path("qc_cohort_counts"), ["run"])
         self._log_step(pull, STEP_PUBLISH, runlog.PRESENTATION_CATEGORY, begin, wall_clock())
+        self.flush_log()
         self.store.commit(pull, version)
         if self.drop_stage_after_publish:
             self.drop_stage(pull)
@@ -359,9 +377,15 @@ class WeeklyLoad:
 
     # ------------------------------------------------------------ driving
     def raw_to_stage(self, pull: dt.datetime) -> None:
-        self.log_arrivals(pull)
-        self.stage_organizations(pull)
-        self.stage_animals(pull)
+        """Log arrivals and stage organizations and animals of one pull.
+
+        The three steps read different inputs and write different outputs, so
+        they are submitted together as concurrent Spark jobs.
+        """
+        run_concurrently([lambda: self.log_arrivals(pull),
+                          lambda: self.stage_organizations(pull),
+                          lambda: self.stage_animals(pull)])
+        self.flush_log()
 
     def run(self, pulls: list[dt.datetime] | None = None, publish: bool = True) -> None:
         """Stage and publish every pull in order, skipping pulls already published."""

@@ -83,7 +83,9 @@ def test_restart_after_any_step_gives_the_same_registry(spark, finished_job, fir
             break
         except StopRequested:
             stops += 1
-    assert stops == len(stop_at)
+    # Staging steps of one pull run concurrently, so two chosen stop points can
+    # fall in the same run; every run but the last still ended in a stop.
+    assert 1 <= stops <= len(stop_at)
     resumed = WeeklyLoad(spark, ctx.landed, root)
     assert rows_of_spark(resumed.registry()) == rows_of_spark(finished_job.registry())
     assert rows_of_spark(resumed.qc_rows()) == rows_of_spark(finished_job.qc_rows())
