@@ -25,22 +25,31 @@ def indexed_presence(presence: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def weekly_listing_changes(presence: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per pull: listed, new, returned, continuing and delisted animals."""
+    """Per pull: listed, new, returned, continuing and delisted animals.
+
+    Each (animal, pull) row emits its own arrival kind at pull k and, when the
+    animal is missing from pull k+1, a departure at k+1; one aggregate over
+    those events gives every count.
+    """
     p = indexed_presence(presence, calendar)
     k = F.col("pull_index")
-    arrivals = p.groupBy("pull_index").agg(
-        F.count(F.lit(1)).alias("listed"),
-        F.count(F.when(F.col("prev_index").isNull(), 1)).alias("new"),
-        F.count(F.when(F.col("prev_index") < k - 1, 1)).alias("returned"),
-        F.count(F.when(F.col("prev_index") == k - 1, 1)).alias("continuing"))
-    departures = (p.where(F.col("next_index").isNull() | (F.col("next_index") > k + 1))
-                  .groupBy((k + 1).alias("pull_index")).agg(F.count(F.lit(1)).alias("delisted")))
+    arrival = (F.when(F.col("prev_index").isNull(), "new")
+               .when(F.col("prev_index") == k - 1, "continuing").otherwise("returned"))
+    departs = F.col("next_index").isNull() | (F.col("next_index") > k + 1)
+    events = F.array(F.struct(k.alias("at"), arrival.alias("kind")),
+                     F.when(departs, F.struct((k + 1).alias("at"), F.lit("delisted").alias("kind"))))
+    counts = (p.select(F.explode(events).alias("e")).where(F.col("e").isNotNull())
+              .groupBy(F.col("e.at").alias("pull_index"))
+              .agg(*[F.count(F.when(F.col("e.kind") == c, 1)).alias(c)
+                     for c in ["new", "returned", "continuing", "delisted"]]))
     zero = F.lit(0).cast("bigint")
     return (calendar.select("snapshot_at", "pull_index")
-            .join(arrivals, "pull_index", "left").join(departures, "pull_index", "left")
+            .join(counts, "pull_index", "left")
             .select("snapshot_at",
+                    (F.coalesce("new", zero) + F.coalesce("returned", zero)
+                     + F.coalesce("continuing", zero)).alias("listed"),
                     *[F.coalesce(c, zero).alias(c)
-                      for c in ["listed", "new", "returned", "continuing", "delisted"]]))
+                      for c in ["new", "returned", "continuing", "delisted"]]))
 
 
 def reactivated_animals(presence: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ point at organizations the pull does not list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
@@ -181,7 +181,7 @@ def conflicting_copies(stage: DataFrame) -> DataFrame:
 def listed_organizations(organization_pages: DataFrame) -> DataFrame:
     """Distinct (snapshot_at, org_id) listed on the organization pages of each pull."""
     from shelterflow.operators.reshape import explode_sightings
-    return (explode_sightings(organization_pages, "organizations", ["id"])
+    return (explode_sightings(organization_pages, "organizations", ["id"], dedupe=False)
             .select("snapshot_at", F.col("rec.id").alias("org_id"))
             .where(F.col("org_id").isNotNull()).distinct())
 
@@ -212,23 +212,25 @@ def published_at_parse_audit(sightings: DataFrame) -> DataFrame:
 def partial_pulls(pages: DataFrame, calendar: DataFrame) -> DataFrame:
     """Organizations with records in pulls k-1 and k+1 but none in pull k.
 
-    Record counts per (organization, pull) are aggregated first; the checks are
-    equi-joins of that small table with itself on (organization, pull index).
+    Record counts per (organization, pull) are aggregated first. Within one
+    organization (a window over at most one row per pull), a pull with
+    records whose next pull with records is two pulls later brackets exactly
+    one empty pull.
     """
-    files = distinct_files(pages.select("file_name", "snapshot_at", "request", "error", "animals"))
-    n = F.when(F.col("error").isNull(), F.coalesce(F.size("animals"), F.lit(0))).otherwise(0)
+    files = distinct_files(pages.select("file_name", "snapshot_at", "request", "error",
+                                        F.size("animals").alias("n")))
+    n = F.when(F.col("error").isNull(), F.greatest(F.col("n"), F.lit(0))).otherwise(0)
     idx = F.broadcast(calendar.select("snapshot_at", "pull_index"))
     seen = (files.groupBy(F.col("request.organization").alias("organization"), "snapshot_at")
-            .agg(F.sum(F.greatest(n, F.lit(0))).alias("records"))
+            .agg(F.sum(n).alias("records"))
             .where(F.col("records") > 0)
             .join(idx, "snapshot_at"))
-    before = seen.select("organization", (F.col("pull_index") + 1).alias("k"),
-                         F.col("records").alias("records_before"))
-    after = seen.select("organization", (F.col("pull_index") - 1).alias("k"),
-                        F.col("records").alias("records_after"))
-    middle = seen.select("organization", F.col("pull_index").alias("k"))
-    gaps = (before.join(after, ["organization", "k"])
-            .join(middle, ["organization", "k"], "left_anti"))
+    w = Window.partitionBy("organization").orderBy("pull_index")
+    gaps = (seen.withColumn("next_index", F.lead("pull_index").over(w))
+            .withColumn("records_after", F.lead("records").over(w))
+            .where(F.col("next_index") == F.col("pull_index") + 2)
+            .select("organization", (F.col("pull_index") + 1).alias("k"),
+                    F.col("records").alias("records_before"), "records_after"))
     return (gaps.join(F.broadcast(calendar.select(F.col("pull_index").alias("k"), "snapshot_at")),
                       "k")
             .select("snapshot_at", "organization",

@@ -154,17 +154,29 @@ def pull_calendar(pulls: DataFrame, days: int = 1) -> DataFrame:
             .withColumn("cutoff", expiry_cutoff("snapshot_at", days)))
 
 
-def expiry_pulls(calendar: DataFrame) -> DataFrame:
+def expiry_pulls(calendar: DataFrame, days: int = 1) -> DataFrame:
     """For each pull L: the first later pull whose cutoff passes a row last modified at L.
 
-    Both sides are the calendar (one row per pull), so the join is between two
-    tables of a few dozen rows per year of runs.
+    A pull S switches such a row off when midnight UTC of (date of S - days) is
+    after L, that is when S falls on or after UTC day (day of L) + days + 1.
+    That is an as-of lookup on the calendar (one row per weekly run): the
+    query days and the pull days are sorted together and each query takes the
+    next pull at or after it.
     """
-    a = calendar.select(F.col("snapshot_at").alias("modified_at"))
-    b = calendar.select(F.col("snapshot_at").alias("expires_at"), "cutoff")
-    return (a.join(F.broadcast(b), (F.col("expires_at") > F.col("modified_at"))
-                   & (F.col("modified_at") < F.col("cutoff")), "left")
-            .groupBy("modified_at").agg(F.min("expires_at").alias("expires_at")))
+    from shelterflow.functions.columns import utc_day
+    queries = calendar.select(F.col("snapshot_at").alias("modified_at"),
+                              (utc_day("snapshot_at") + days + 1).alias("day"),
+                              F.lit(0).alias("kind"),
+                              F.lit(None).cast("timestamp").alias("expires_at"))
+    pulls = calendar.select(F.lit(None).cast("timestamp").alias("modified_at"),
+                            utc_day("snapshot_at").alias("day"), F.lit(1).alias("kind"),
+                            F.col("snapshot_at").alias("expires_at"))
+    w = (Window.orderBy("day", "kind", "expires_at")
+         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return (queries.unionByName(pulls)
+            .withColumn("next_pull", F.first("expires_at", ignorenulls=True).over(w))
+            .where(F.col("kind") == 0)
+            .select("modified_at", F.col("next_pull").alias("expires_at")))
 
 
 def keyed_history(stage: DataFrame) -> DataFrame:
@@ -211,7 +223,7 @@ def upsert_inserted_events(stage: DataFrame) -> DataFrame:
     return firsts.unionByName(nulls)
 
 
-def expire_events(stage: DataFrame, calendar: DataFrame) -> DataFrame:
+def expire_events(stage: DataFrame, calendar: DataFrame, days: int = 1) -> DataFrame:
     """Per pull, the registry rows the expiry rule switches from active to inactive.
 
     A row last modified at pull L is switched off at the first later pull whose
@@ -221,7 +233,7 @@ def expire_events(stage: DataFrame, calendar: DataFrame) -> DataFrame:
     nulls = (stage.where(F.col(KEY).isNull())
              .select(KEY, F.col(PULL).alias("modified_at"),
                      F.lit(None).cast("timestamp").alias("next_pull")))
-    exp = expiry_pulls(calendar)
+    exp = expiry_pulls(calendar, days)
     return (keyed.unionByName(nulls).join(F.broadcast(exp), "modified_at")
             .where(F.col("expires_at").isNotNull()
                    & (F.col("next_pull").isNull() | (F.col("expires_at") < F.col("next_pull"))))
@@ -233,8 +245,10 @@ def cohort_counts_per_pull(stage: DataFrame, calendar: DataFrame) -> DataFrame:
     """Registry rows per (created, modified, active) after every pull.
 
     Ids are first reduced to (first pull, pull seen, next pull seen) triples and
-    counted, so what is expanded across the calendar is a table of at most
-    pulls^3 counts, not the registry itself.
+    counted, so what is spread over the calendar is a table of at most pulls^3
+    counts, not the registry. Each triple covers the pulls from the one it was
+    seen in up to the next one it was seen in; those pull indexes are generated
+    and equi-joined to the calendar.
     """
     keyed = keyed_history(stage).select(F.col("first_pull").alias("row_created"),
                                         F.col(PULL).alias("row_modified"), "next_pull")
@@ -244,12 +258,20 @@ def cohort_counts_per_pull(stage: DataFrame, calendar: DataFrame) -> DataFrame:
     spans = (keyed.unionByName(nulls)
              .groupBy("row_created", "row_modified", "next_pull")
              .agg(F.count(F.lit(1)).alias("rows")))
-    cal = calendar.select(F.col("snapshot_at").alias("presentation_layer_done"), "cutoff")
-    covered = spans.join(
-        F.broadcast(cal),
-        (F.col("presentation_layer_done") >= F.col("row_modified"))
-        & (F.col("next_pull").isNull() | (F.col("presentation_layer_done") < F.col("next_pull"))))
-    return (covered
+    index = calendar.select("snapshot_at", "pull_index")
+    first_idx = index.select(F.col("snapshot_at").alias("row_modified"),
+                             F.col("pull_index").alias("from_index"),
+                             F.max("pull_index").over(Window.partitionBy()).alias("last_index"))
+    next_idx = index.select(F.col("snapshot_at").alias("next_pull"),
+                            F.col("pull_index").alias("next_index"))
+    covered = (spans.join(F.broadcast(first_idx), "row_modified")
+               .join(F.broadcast(next_idx), "next_pull", "left")
+               .select("row_created", "row_modified", "rows",
+                       F.explode(F.sequence("from_index", F.coalesce(
+                           F.col("next_index") - 1, F.col("last_index")))).alias("pull_index")))
+    cal = F.broadcast(calendar.select(F.col("snapshot_at").alias("presentation_layer_done"),
+                                      "pull_index", "cutoff"))
+    return (covered.join(cal, "pull_index")
             .withColumn("active_indicator",
                         F.when(F.col("row_modified") < F.col("cutoff"), 0).otherwise(1).cast("int"))
             .groupBy("row_created", "row_modified", "active_indicator", "presentation_layer_done")

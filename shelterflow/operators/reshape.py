@@ -24,9 +24,14 @@ def distinct_files(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["file_name"])
 
 
-def record_pages(pages: DataFrame, records: str = "animals") -> DataFrame:
-    """Distinct files that can hold records: no error body, array present."""
-    return distinct_files(pages).where(F.col("error").isNull() & F.col(records).isNotNull())
+def record_pages(pages: DataFrame, records: str = "animals", dedupe: bool = True) -> DataFrame:
+    """Files that can hold records (no error body, array present), copies dropped.
+
+    ``dedupe=False`` keeps copies; callers that only build distinct sets use it
+    to skip the shuffle, since a copy cannot change a set.
+    """
+    files = distinct_files(pages) if dedupe else pages
+    return files.where(F.col("error").isNull() & F.col(records).isNotNull())
 
 
 def _flat_name(path: str) -> str:
@@ -60,25 +65,26 @@ def rebuild_record(flat: Column, fields: Sequence[str]) -> Column:
 
 
 def explode_sightings(pages: DataFrame, records: str = "animals",
-                      fields: Sequence[str] | None = None) -> DataFrame:
+                      fields: Sequence[str] | None = None, dedupe: bool = True) -> DataFrame:
     """One row per record element of every distinct, non-error page.
 
     Columns: file_name, snapshot_at, current_page, position (1-based), rec.
     NULL or empty arrays give no rows. With ``fields``, only those leaf fields
     of each record are read, de-duplicated and exploded; ``rec`` then holds
-    just them, in their usual nesting.
+    just them, in their usual nesting. ``dedupe=False`` keeps the sightings of
+    re-delivered copies (for callers that only build distinct sets).
     """
     if fields is not None:
         narrow = pages.select("file_name", "snapshot_at", "pagination", "error",
                               project_records(records, fields).alias(records))
-        exploded = (record_pages(narrow, records)
+        exploded = (record_pages(narrow, records, dedupe)
                     .select("file_name", "snapshot_at",
                             F.col("pagination.current_page").alias("current_page"),
                             F.posexplode(records).alias("pos", "_flat")))
         return (exploded.withColumn("rec", rebuild_record(F.col("_flat"), fields))
                 .withColumn("position", (F.col("pos") + 1).cast("int"))
                 .drop("pos", "_flat"))
-    return (record_pages(pages, records)
+    return (record_pages(pages, records, dedupe)
             .select("file_name", "snapshot_at",
                     F.col("pagination.current_page").alias("current_page"),
                     F.posexplode(records).alias("pos", "rec"))

@@ -17,7 +17,7 @@ WAITING_QUANTILES = (0.5, 0.9, 0.99)
 
 def approx_distinct_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct animals each organization listed over all pulls."""
-    s = Listings(spark, data_dir).sightings("id", "organization_id").select(
+    s = Listings(spark, data_dir).sighting_set("id", "organization_id").select(
         F.col("rec.organization_id").alias("organization_id"), F.col("rec.id").alias("animals_id"))
     return (approx.approx_distinct(s, "organization_id", "animals_id")
             .withColumnRenamed("estimate", "animals_estimate"))
@@ -41,7 +41,7 @@ def approx_top_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def relisted_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids probably re-posting one dog: linked through any shared photo, transitively."""
-    return linkage.relisted_groups(Listings(spark, data_dir).sightings("id", "photos"))
+    return linkage.relisted_groups(Listings(spark, data_dir).sighting_set("id", "photos"))
 
 
 # ------------------------------------------------------------ reference SQL
@@ -99,6 +99,7 @@ def report_custom_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's derived columns for each active dog of the latest pull."""
     from shelterflow.operators import reports
     ctx = Listings(spark, data_dir)
-    sightings = ctx.latest_sightings("id", "photos", "primary_photo_cropped.full", "tags")
+    sightings = ctx.latest_sightings("id", "photos", "primary_photo_cropped.full", "tags",
+                                     dedupe=False)
     return reports.dashboard_columns(ctx.active, sightings, ctx.latest_organizations,
                                      ctx.latest_pull)

@@ -40,6 +40,10 @@ class Listings:
         """Sightings whose ``rec`` holds only the named record fields."""
         return reshape.explode_sightings(self.animal_pages, "animals", list(fields))
 
+    def sighting_set(self, *fields: str) -> DataFrame:
+        """Like :meth:`sightings` but copies of a file are kept: only for distinct sets."""
+        return reshape.explode_sightings(self.animal_pages, "animals", list(fields), dedupe=False)
+
     @cached_property
     def flat_animals(self) -> DataFrame:
         return reshape.flatten_animals(self.animal_pages)
@@ -83,13 +87,13 @@ class Listings:
             F.col("min_processed_date") == F.lit(self.latest_organization_pull))
         return collapse.latest_organizations(latest)
 
-    def latest_sightings(self, *fields: str) -> DataFrame:
+    def latest_sightings(self, *fields: str, dedupe: bool = True) -> DataFrame:
         """Sightings of the latest pull only (the pull filter reaches the page scan)."""
         pages = self.animal_pages.where(F.col("snapshot_at") == F.lit(self.latest_pull))
-        return reshape.explode_sightings(pages, "animals", list(fields))
+        return reshape.explode_sightings(pages, "animals", list(fields), dedupe)
 
     @cached_property
     def presence(self) -> DataFrame:
         """Distinct (animals_id, snapshot_at) for every pull an id was seen in."""
-        return (self.sightings("id").where(F.col("rec.id").isNotNull())
+        return (self.sighting_set("id").where(F.col("rec.id").isNotNull())
                 .select(F.col("rec.id").alias("animals_id"), "snapshot_at").distinct())

@@ -27,7 +27,7 @@ def reactivated_animals(spark: SparkSession, data_dir: str) -> DataFrame:
 def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pull and organization: listed, first-time and final listings."""
     ctx = Listings(spark, data_dir)
-    return history.organization_activity(ctx.sightings("id", "organization_id"), ctx.presence,
+    return history.organization_activity(ctx.sighting_set("id", "organization_id"), ctx.presence,
                                          ctx.latest_pull)
 
 

@@ -54,7 +54,7 @@ def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Animals whose organization is missing or not listed in the same pull."""
     ctx = Listings(spark, data_dir)
-    return quality.orphan_animals(ctx.sightings("id", "organization_id"),
+    return quality.orphan_animals(ctx.sighting_set("id", "organization_id"),
                                   quality.listed_organizations(ctx.organization_pages))
 
 
@@ -62,7 +62,8 @@ def organizations_without_listings(spark: SparkSession, data_dir: str) -> DataFr
     """Organizations present in a pull with no animal sighting in it."""
     ctx = Listings(spark, data_dir)
     return quality.organizations_without_listings(
-        quality.listed_organizations(ctx.organization_pages), ctx.sightings("organization_id"))
+        quality.listed_organizations(ctx.organization_pages),
+        ctx.sighting_set("organization_id"))
 
 
 def published_at_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def top_values(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def search_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active young or adult, black or brindle dogs good with children and tagged CALM."""
     ctx = Listings(spark, data_dir)
-    dog_tags = reports.tag_sets(ctx.latest_sightings("id", "tags"))
+    dog_tags = reports.tag_sets(ctx.latest_sightings("id", "tags", dedupe=False))
     return (reports.search_animals(ctx.active, dog_tags, SEARCH_FACETS, SEARCH_TAGS)
             .select("animals_id", "animal_name", "organization_id", "age", "primary_colors"))
 
@@ -54,14 +54,14 @@ def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_carousel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct photo of an active dog in the latest pull, with name and organization."""
     ctx = Listings(spark, data_dir)
-    photos = explode_photos_from(ctx.latest_sightings(*PARENT_FIELDS, "photos"))
+    photos = explode_photos_from(ctx.latest_sightings(*PARENT_FIELDS, "photos", dedupe=False))
     return reports.photo_carousel(ctx.active, photos, ctx.latest_organizations)
 
 
 def top_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most frequent normalized tags among active dogs' latest-pull tag sets."""
     ctx = Listings(spark, data_dir)
-    sets = reports.active_tag_sets(ctx.active, ctx.latest_sightings("id", "tags"))
+    sets = reports.active_tag_sets(ctx.active, ctx.latest_sightings("id", "tags", dedupe=False))
     return reports.top_values(sets, "tags", k).select("tags", "dogs", "rank")
 
 
@@ -69,7 +69,7 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of normalized tags found together on an active dog in the latest pull."""
     ctx = Listings(spark, data_dir)
     return reports.tag_cooccurrence(
-        reports.active_tag_sets(ctx.active, ctx.latest_sightings("id", "tags")))
+        reports.active_tag_sets(ctx.active, ctx.latest_sightings("id", "tags", dedupe=False)))
 
 
 def breed_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,8 @@ def org_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organization, the share of active dogs with a photo in the latest pull."""
     ctx = Listings(spark, data_dir)
-    return reports.photo_coverage(ctx.active, ctx.latest_sightings("id", "photos"))
+    return reports.photo_coverage(ctx.active,
+                                  ctx.latest_sightings("id", "photos", dedupe=False))
 
 
 def active_dogs(spark: SparkSession, data_dir: str) -> DataFrame:
