@@ -44,6 +44,14 @@ ANIMAL_PAGE_DDL = (
     f" animals ARRAY<{ANIMAL_RECORD_DDL}>, pagination {PAGINATION_DDL}, error {ERROR_DDL}"
 )
 
+# A page document as landed by the listing API (one JSON object per file); the
+# file name and pull times come from the landing zone, not the document.
+ANIMAL_PAGE_BODY_DDL = (
+    "snapshot_at TIMESTAMP, fetched_at TIMESTAMP,"
+    " request STRUCT<type: STRING, organization: STRING, page: BIGINT, limit: INT>,"
+    f" animals ARRAY<{ANIMAL_RECORD_DDL}>, pagination {PAGINATION_DDL}, error {ERROR_DDL}"
+)
+
 ORGANIZATION_PAGE_DDL = (
     "file_name STRING, snapshot_at TIMESTAMP, fetched_at TIMESTAMP,"
     " request STRUCT<state: STRING, page: BIGINT, limit: INT>,"

@@ -29,11 +29,14 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RUN_LOG_DDL).parquet(path)
 
 
-def scan_json_pages(spark: SparkSession, glob: str, ddl: str) -> DataFrame:
+def scan_json_pages(spark: SparkSession, glob: str, ddl: str = schemas.ANIMAL_PAGE_BODY_DDL
+                    ) -> DataFrame:
     """Read page files landed as JSON documents, one document per file.
 
-    A page file holds one JSON object, so it is read with ``multiLine``; a
-    truncated file yields a NULL records array instead of failing the batch.
+    A page file holds one JSON object, so it is read with ``multiLine``. A
+    truncated file yields a row whose fields are all NULL instead of failing
+    the batch, so it shows up as a page without records. The page's
+    file_name is the file's own name.
     """
     return (spark.read.schema(ddl).option("multiLine", True).option("mode", "PERMISSIVE")
             .json(glob).withColumn("file_name", F.col("_metadata.file_name")))

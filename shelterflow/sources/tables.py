@@ -67,3 +67,25 @@ def remove_written_path(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hadoop_path, True)
+
+
+def create_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create a catalog database stored at ``location`` if it does not exist."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Register (or re-point) a catalog table over a Parquet folder.
+
+    The catalog entry only names the folder, so replacing a table's data is a
+    folder write and re-pointing a name is one metadata statement.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
+def drop_tables(spark: SparkSession, names: list[str]) -> None:
+    """Drop catalog tables that exist; registered folders are left in place."""
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -35,12 +35,23 @@ Consumer = Callable[[DataFrame, "PageLedgerSink"], DataFrame]
 
 
 def page_stream(spark: SparkSession, folder: str, pattern: str = "animal_pages*.parquet",
-                files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of animal page rows landing in ``folder``."""
-    reader = (spark.readStream.schema(schemas.ANIMAL_PAGE_DDL)
-              .option("pathGlobFilter", pattern))
+                files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """A streaming DataFrame of animal page rows landing in ``folder``.
+
+    ``fmt="json"`` reads one JSON page document per file (the landing format of
+    the listing API); the page's file_name is then the file's own name.
+    """
+    if fmt == "json":
+        from shelterflow.schemas import ANIMAL_PAGE_BODY_DDL
+        reader = (spark.readStream.schema(ANIMAL_PAGE_BODY_DDL).option("multiLine", True)
+                  .option("pathGlobFilter", pattern))
+    else:
+        reader = (spark.readStream.schema(schemas.ANIMAL_PAGE_DDL)
+                  .option("pathGlobFilter", pattern))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if fmt == "json":
+        return reader.json(folder).withColumn("file_name", F.col("_metadata.file_name"))
     return reader.parquet(folder)
 
 
