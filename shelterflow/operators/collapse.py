@@ -100,18 +100,23 @@ def normalized_tags(tags: DataFrame) -> DataFrame:
             .where(F.col("tags").isNotNull()))
 
 
-def tag_vocabulary(tags: DataFrame) -> DataFrame:
-    """Distinct normalized tags, sorted by code point, with a 1-based position."""
-    distinct = normalized_tags(tags.select("tags")).distinct()
-    return global_position(distinct, ["tags"]).select("position", "tags")
+def tag_vocabulary(tags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct normalized tags, sorted by code point, with a 1-based position.
+
+    With ``by`` (such as the pull), each group gets its own vocabulary and
+    positions, all computed in one pass.
+    """
+    distinct = normalized_tags(tags.select(*by, "tags")).distinct()
+    return global_position(distinct, ["tags"], by=by).select(*by, "position", "tags")
 
 
-def dog_tag_links(sightings: DataFrame) -> DataFrame:
+def dog_tag_links(sightings: DataFrame, per_pull: bool = False) -> DataFrame:
     """One row per (animals_id, normalized tag) with first/last seen and sightings.
 
     Each sighting's list is normalized and de-duplicated in the row before it
     is exploded, so a tag repeated in one list counts once for that sighting
     and the only shuffle is the final aggregate on (animals_id, tags).
+    ``per_pull`` keeps the pulls apart: one row per (pull, animals_id, tag).
     """
     per_sighting = (sightings.where(F.col("rec.id").isNotNull())
                     .select(F.col("rec.id").alias("animals_id"),
@@ -119,7 +124,8 @@ def dog_tag_links(sightings: DataFrame) -> DataFrame:
                             F.explode(F.array_distinct(F.filter(
                                 F.transform("rec.tags", normalized_tag_or_null),
                                 lambda t: t.isNotNull()))).alias("tags")))
-    return (per_sighting.groupBy("animals_id", "tags")
+    keys = ["processed_date", "animals_id", "tags"] if per_pull else ["animals_id", "tags"]
+    return (per_sighting.groupBy(*keys)
             .agg(F.min("processed_date").alias("first_seen"),
                  F.max("processed_date").alias("last_seen"),
                  F.count(F.lit(1)).alias("sightings")))

@@ -61,32 +61,66 @@ def classify_raw_files(listing: DataFrame) -> DataFrame:
                  .alias("empty_files")))
 
 
-def log_raw_arrivals(listing: DataFrame, now: dt.datetime | Column) -> DataFrame:
-    """A header row for the run plus one categorized row per landed file."""
-    spark = listing.sparkSession
-    now_text = log_text(_ts(now))
-    header = spark.range(1).select(F.lit(INGESTION_ENTRY).alias("entry_name"),
-                                   now_text.alias("created_timestamp"),
-                                   now_text.alias("modified_timestamp"),
-                                   F.lit(INGESTION_CATEGORY).alias("timestamp_category"))
-    files = listing.select(F.col("file_name").alias("entry_name"),
+def _header_row(now_text: Column, *keep: str) -> list[Column]:
+    return [*keep, F.lit(INGESTION_ENTRY).alias("entry_name"),
+            now_text.alias("created_timestamp"), now_text.alias("modified_timestamp"),
+            F.lit(INGESTION_CATEGORY).alias("timestamp_category")]
+
+
+def _file_rows(listing: DataFrame, now: Column, *keep: str) -> DataFrame:
+    """One categorized row per landed file; ``now`` is the run time of the row's pull."""
+    files = listing.select(*keep, F.col("file_name").alias("entry_name"),
                            log_text("modified_at").alias("created_timestamp"),
                            log_text("modified_at").alias("modified_timestamp"),
-                           F.col("file_name").alias("timestamp_category"))
+                           F.col("file_name").alias("timestamp_category"),
+                           log_text(now).alias("_now_text"))
     files = files.withColumn(
         "modified_timestamp",
-        F.when(F.col("timestamp_category").contains("Ingestion"), now_text)
+        F.when(F.col("timestamp_category").contains("Ingestion"), F.col("_now_text"))
         .otherwise(F.col("modified_timestamp")))
-    files = files.withColumn("timestamp_category",
-                             classify_by_rules("entry_name", ARRIVAL_RULES, F.col("timestamp_category")))
-    return header.unionByName(files)
+    return (files.withColumn("timestamp_category",
+                             classify_by_rules("entry_name", ARRIVAL_RULES,
+                                               F.col("timestamp_category")))
+            .drop("_now_text"))
+
+
+def log_raw_arrivals(listing: DataFrame, now: dt.datetime | Column) -> DataFrame:
+    """A header row for the run plus one categorized row per landed file."""
+    spark = listing.sparkSession
+    header = spark.range(1).select(*_header_row(log_text(_ts(now))))
+    return header.unionByName(_file_rows(listing, _ts(now)))
+
+
+def log_raw_arrivals_by_pull(listing: DataFrame, pulls: DataFrame) -> DataFrame:
+    """:func:`log_raw_arrivals` for several pulls at once, with their snapshot_at.
+
+    ``pulls`` holds one row per pull (snapshot_at); each landed file goes to
+    the pull of its folder date. That table is one row per weekly run, so it
+    is broadcast to the listing.
+    """
+    days = F.broadcast(pulls.select("snapshot_at", F.to_date("snapshot_at").alias("_day")))
+    files = listing.join(days, folder_date("path") == F.col("_day")).drop("_day")
+    header = pulls.select(*_header_row(log_text("snapshot_at"), "snapshot_at"))
+    return header.unionByName(_file_rows(files, F.col("snapshot_at"), "snapshot_at"))
+
+
+STEP_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
 def step_row(spark, entry: str, category: str, begin: dt.datetime, end: dt.datetime) -> DataFrame:
     """One run-log row for a finished step."""
-    fmt = "%Y-%m-%d %H:%M:%S"
-    return spark.createDataFrame([(entry, begin.strftime(fmt), end.strftime(fmt), category)],
-                                 ", ".join(f"{c} STRING" for c in LOG_COLUMNS))
+    return spark.createDataFrame(
+        [(entry, begin.strftime(STEP_TIME_FORMAT), end.strftime(STEP_TIME_FORMAT), category)],
+        ", ".join(f"{c} STRING" for c in LOG_COLUMNS))
+
+
+def step_rows(spark, entry: str, category: str, begin: dt.datetime, end: dt.datetime,
+              pulls: list[dt.datetime]) -> DataFrame:
+    """One run-log row per pull (with its snapshot_at) for a step that ran for all of them."""
+    times = (begin.strftime(STEP_TIME_FORMAT), end.strftime(STEP_TIME_FORMAT))
+    return spark.createDataFrame(
+        [(p, entry, *times, category) for p in pulls],
+        "snapshot_at TIMESTAMP, " + ", ".join(f"{c} STRING" for c in LOG_COLUMNS))
 
 
 def log_timeline(log: DataFrame) -> DataFrame:

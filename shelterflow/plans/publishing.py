@@ -71,13 +71,13 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_every: int = 5) -
     """Run the weekly chain, stopping it after every ``stop_every``-th step and restarting.
 
     Each restart is a new job object over the same folder, as after a crash:
-    published pulls are skipped, unfinished ones are redone from their first
-    step. A pull takes four steps, so with ``stop_every`` above four every
-    restart publishes at least one pull. The registry returned is the one
-    after the last pull.
+    published pulls are skipped, unfinished ones are staged again. A run
+    takes three staging steps (for all its pulls together) and one step per
+    published pull, so with ``stop_every`` above four every restart publishes
+    at least one pull. The registry returned is the one after the last pull.
     """
     if stop_every <= 4:
-        raise ValueError("stop_every must exceed the four steps of one pull")
+        raise ValueError("stop_every must exceed the three staging steps and one publish")
     ctx = Listings(spark, data_dir)
     root = new_run_path(spark, "resume")
     steps = {"n": 0}
@@ -110,8 +110,8 @@ def refresh_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Listings(spark, data_dir)
     job = WeeklyLoad(spark, ctx.landed, new_run_path(spark, "refresh"))
     latest = ctx.latest_organization_pull
-    job.stage_organizations(latest)
-    job.stage_animals(latest)
+    job.stage_organizations([latest])
+    job.stage_animals([latest])
     job.refresh_reference_tables(latest)
     return job.reference_table("organizations").select(
         *schemas.STAGE_ORGANIZATION_COLUMNS, *schemas.AUDIT_COLUMNS)

@@ -1,11 +1,16 @@
 """The weekly job: landed pages -> stage datasets -> published tables and logs.
 
-For every pull, in time order, the job
+For the pulls not yet published, the job
 
-1. logs the files that arrived for the pull,
+1. logs the files that arrived for each pull,
 2. stages organizations (partitioned by city),
 3. stages dogs (partitioned by organization), tag vocabulary, dog-tag links,
    photos and cropped photos,
+
+all pulls of a batch together (one job per dataset, one run partition per
+pull; a weekly run has one pull, a backfill many), and then, pull by pull in
+time order,
+
 4. publishes: replaces the organization, photo, cropped-photo and tag tables,
    merges the pull into the registry, expires stale rows, writes the new
    registry version partitioned by active_indicator, appends QC counts and a
@@ -27,7 +32,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
@@ -58,6 +63,9 @@ def _stage_ddl(columns: list[str]) -> str:
 STAGE_DDL = {"dogs": _stage_ddl(schemas.STAGE_ANIMAL_COLUMNS) + ", organization_id_key STRING",
              "organizations": _stage_ddl(schemas.STAGE_ORGANIZATION_COLUMNS) + ", city_key STRING"}
 
+# A column that only carries each row's pull to the stage writer.
+PULL_CARRIER = "_pull"
+
 STEP_ORGANIZATIONS = "Raw to Stage Organizations"
 STEP_DOGS = "Raw to Stage Dogs"
 STEP_PUBLISH = "Stage to Presentation - All Tables"
@@ -102,6 +110,15 @@ def pull_key(pull: dt.datetime) -> str:
     return pull.strftime("%Y%m%dT%H%M%S")
 
 
+def run_key(pull: Column, pulls: list[dt.datetime]) -> Column:
+    """The run folder key of each row's pull, looked up in a map of the batch's pulls.
+
+    The keys are made once on the driver from the pulls themselves, so the
+    folder of a pull is the same whichever process computes it.
+    """
+    return F.create_map(*[v for p in pulls for v in (F.lit(p), F.lit(pull_key(p)))])[pull]
+
+
 def wall_clock() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -164,10 +181,13 @@ class RegistryStore:
         pull's rows. Returns the folder of the new, not yet committed, version.
         """
         target = self.current() if self.published() else None
-        version = self.path("registry", f"run={pull_key(pull)}")
+        version = self.version_path(pull)
         write_registry_version(target, staged_dogs, pull, version, self.days)
         return version
 
+    def version_path(self, pull: dt.datetime) -> str:
+        return self.path("registry", f"run={pull_key(pull)}")
+
     def commit(self, pull: dt.datetime, version: str) -> None:
         """Make a written version current by appending the pull's marker."""
         marker = self.spark.createDataFrame(
@@ -185,6 +205,7 @@ class WeeklyLoad:
     days: int = 1
     stop_hook: Callable[[str, dt.datetime], None] | None = None
     drop_stage_after_publish: bool = True
+    stage_batch: int | None = None
     written_stage: list[tuple[str, str]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -200,19 +221,26 @@ class WeeklyLoad:
     def stage_path(self, dataset: str) -> str:
         return self.path("stage", dataset)
 
-    def _write_stage(self, pull: dt.datetime, dataset: str, df: DataFrame,
-                     partition_by: list[str]) -> None:
-        """Replace the pull's partition of a stage dataset.
+    def _write_stage(self, pulls: list[dt.datetime], dataset: str, df: DataFrame,
+                     pull_col: str, partition_by: list[str]) -> None:
+        """Replace the partitions of the given pulls in a stage dataset.
 
-        Folders are laid out by run and by a copy of each partition column, so
-        the column itself stays in the files exactly as staged: an empty city
-        or a code such as '007' would not survive as a folder name.
+        ``pull_col`` names the column holding each row's pull; a column that
+        is there only to carry the pull is dropped once it has keyed the run
+        folder. Folders are laid
+        out by run and by a copy of each partition column, so the column itself
+        stays in the files exactly as staged: an empty city or a code such as
+        '007' would not survive as a folder name.
         """
-        keyed = df.withColumns({"run": F.lit(pull_key(pull)),
+        keyed = df.withColumns({"run": run_key(F.col(pull_col), pulls),
                                 **{f"{c}_key": F.col(c) for c in partition_by}})
+        if pull_col == PULL_CARRIER:
+            keyed = keyed.drop(pull_col)
         tables.replace_partitions(keyed, self.stage_path(dataset),
-                                  ["run", *[f"{c}_key" for c in partition_by]])
-        self.written_stage.append((dataset, pull_key(pull)))
+                                  ["run", *[f"{c}_key" for c in partition_by]],
+                                  rebalance=bool(partition_by))
+        with self._log_lock:
+            self.written_stage.extend((dataset, pull_key(p)) for p in pulls)
 
     # ------------------------------------------------------------ bookkeeping
     def pulls(self) -> list[dt.datetime]:
@@ -229,11 +257,12 @@ class WeeklyLoad:
         if self.stop_hook is not None:
             self.stop_hook(step, pull)
 
-    def _log_rows(self, pull: dt.datetime, kind: str, rows: DataFrame) -> None:
-        """Queue a finished step's log rows; :meth:`flush_log` writes them with the pull."""
+    def _log_rows(self, pulls: list[dt.datetime], kind: str, rows: DataFrame) -> None:
+        """Queue a finished step's log rows (with snapshot_at) for :meth:`flush_log`."""
         with self._log_lock:
-            self._pending_log.append(rows.select(*runlog.LOG_COLUMNS).withColumns(
-                {"run": F.lit(pull_key(pull)), "kind": F.lit(kind)}))
+            self._pending_log.append(rows.select(
+                *runlog.LOG_COLUMNS, run_key(F.col("snapshot_at"), pulls).alias("run"),
+                F.lit(kind).alias("kind")))
 
     def flush_log(self) -> None:
         """Write queued log rows in one job, replacing each (pull, entry) partition.
@@ -248,53 +277,85 @@ class WeeklyLoad:
         rows = pending[0]
         for more in pending[1:]:
             rows = rows.unionByName(more)
-        tables.replace_partitions(rows, self.path("run_log"), ["run", "kind"])
+        tables.replace_partitions(rows, self.path("run_log"), ["run", "kind"], rebalance=True)
 
-    def _log_step(self, pull: dt.datetime, entry: str, category: str,
+    def _log_step(self, pulls: list[dt.datetime], entry: str, category: str,
                   begin: dt.datetime, end: dt.datetime) -> None:
-        self._log_rows(pull, entry, runlog.step_row(self.spark, entry, category, begin, end))
+        """One row per pull for a step that ran for all of them from begin to end."""
+        self._log_rows(pulls, entry,
+                       runlog.step_rows(self.spark, entry, category, begin, end, pulls))
+
+    def _pages(self, pages: DataFrame, pulls: list[dt.datetime]) -> DataFrame:
+        """The batch's pages; the filter on snapshot_at reaches the Parquet scan."""
+        return pages.where(F.col("snapshot_at").isin([F.lit(p) for p in pulls]))
 
     # ------------------------------------------------------------ steps
-    def log_arrivals(self, pull: dt.datetime) -> None:
-        """Header row plus the pull folder's landed files, stamped with the pull time."""
-        listing = self.landed.landing_files().where(
-            runlog.folder_date("path") == F.lit(pull.date()))
-        self._log_rows(pull, "arrivals", runlog.log_raw_arrivals(listing, pull))
-        self._step_done("arrivals", pull)
-
-    def stage_organizations(self, pull: dt.datetime) -> None:
+    def log_arrivals(self, pulls: list[dt.datetime]) -> None:
+        """Per pull, a header row plus the pull folder's landed files."""
+        calendar = self.spark.createDataFrame([(p,) for p in pulls], "snapshot_at TIMESTAMP")
+        self._log_rows(pulls, "arrivals",
+                       runlog.log_raw_arrivals_by_pull(self.landed.landing_files(), calendar))
+        self._step_done("arrivals", pulls[-1])
+
+    def stage_organizations(self, pulls: list[dt.datetime]) -> None:
+        """Collapse each pull's organization sightings into the stage dataset."""
         begin = wall_clock()
-        pages = self.landed.organization_pages().where(F.col("snapshot_at") == F.lit(pull))
+        pages = self._pages(self.landed.organization_pages(), pulls)
         staged = collapse.stage_organizations(reshape.flatten_organizations(pages))
-        self._write_stage(pull, "organizations", staged, ["city"])
-        self._log_step(pull, STEP_ORGANIZATIONS, runlog.RAW_TO_STAGE_CATEGORY, begin, wall_clock())
-        self._step_done("stage_organizations", pull)
+        self._write_stage(pulls, "organizations", staged, "min_processed_date", ["city"])
+        self._log_step(pulls, STEP_ORGANIZATIONS, runlog.RAW_TO_STAGE_CATEGORY, begin,
+                       wall_clock())
+        self._step_done("stage_organizations", pulls[-1])
+
+    def stage_animals(self, pulls: list[dt.datetime]) -> None:
+        """Stage each pull's dogs, tag vocabulary, dog-tag links, photos and cropped photos.
 
-    def stage_animals(self, pull: dt.datetime) -> None:
+        The batch's sightings are read once and cached; the five datasets are
+        written as concurrent jobs over that cache, every pull kept apart by
+        its own column.
+        """
         begin = wall_clock()
-        pages = self.landed.animal_pages().where(F.col("snapshot_at") == F.lit(pull))
+        pages = self._pages(self.landed.animal_pages(), pulls)
         fields = schemas.ATTRIBUTE_FIELDS + ["tags", "photos", "primary_photo_cropped"]
         sightings = reshape.explode_sightings(pages, "animals", fields).persist()
         try:
             outputs = {
                 "dogs": (collapse.stage_animals(
                     reshape.flatten_animal_sightings(sightings, extras=False)),
-                         ["organization_id"]),
-                "reference_tags": (collapse.tag_vocabulary(reshape.explode_tags_from(sightings)), []),
-                "dog_tags": (collapse.dog_tag_links(sightings), []),
-                "dog_photos": (reshape.explode_photos_from(sightings), []),
-                "dog_cropped_photos": (reshape.primary_photo_from(sightings), []),
+                         "min_processed_date", ["organization_id"]),
+                "reference_tags": (collapse.tag_vocabulary(
+                    reshape.explode_tags_from(sightings).withColumnRenamed(
+                        "processed_date", PULL_CARRIER), by=[PULL_CARRIER]), PULL_CARRIER, []),
+                "dog_tags": (collapse.dog_tag_links(sightings, per_pull=True)
+                             .withColumnRenamed("processed_date", PULL_CARRIER), PULL_CARRIER,
+                             []),
+                "dog_photos": (reshape.explode_photos_from(sightings), "processed_date", []),
+                "dog_cropped_photos": (reshape.primary_photo_from(sightings), "processed_date",
+                                       []),
             }
-            run_concurrently([lambda n=name, d=df, ps=parts: self._write_stage(pull, n, d, ps)
-                              for name, (df, parts) in outputs.items()])
+            run_concurrently([
+                lambda n=name, d=df, c=col, ps=parts: self._write_stage(pulls, n, d, c, ps)
+                for name, (df, col, parts) in outputs.items()])
         finally:
             sightings.unpersist()
-        self._log_step(pull, STEP_DOGS, runlog.RAW_TO_STAGE_CATEGORY, begin, wall_clock())
-        self._step_done("stage_animals", pull)
+        self._log_step(pulls, STEP_DOGS, runlog.RAW_TO_STAGE_CATEGORY, begin, wall_clock())
+        self._step_done("stage_animals", pulls[-1])
 
     def read_stage(self, pull: dt.datetime, dataset: str) -> DataFrame:
-        """One pull's rows of a stage dataset (the run partition is pruned at the scan)."""
-        df = self.read_stage_all(dataset).where(F.col("run") == pull_key(pull))
+        """One pull's rows of a stage dataset.
+
+        Only the pull's run folder is listed and read, so the cost does not
+        grow with the pulls staged before it. A pull that wrote no rows has no
+        folder and reads as an empty table.
+        """
+        root = self.stage_path(dataset)
+        folder = f"{root}/run={pull_key(pull)}"
+        if tables.path_exists(self.spark, folder):
+            ddl = STAGE_DDL.get(dataset)
+            reader = self.spark.read.schema(ddl + ", run STRING") if ddl else self.spark.read
+            df = reader.option("basePath", root).parquet(folder)
+        else:
+            df = self.read_stage_all(dataset).where(F.col("run") == pull_key(pull))
         if dataset == "dogs":
             return df.select(*schemas.STAGE_ANIMAL_COLUMNS)
         if dataset == "organizations":
@@ -310,30 +371,38 @@ class WeeklyLoad:
                 self.written_stage.remove((dataset, run))
 
     def publish(self, pull: dt.datetime) -> None:
-        """Publish one staged pull: reference tables, registry, QC rows, log, marker."""
+        """Publish one staged pull: reference tables, registry, QC rows, log, marker.
+
+        The reference tables and the new registry version are independent
+        writes and run as concurrent jobs; the QC rows are counted from the
+        written version.
+        """
         if self.store.is_published(pull):
             return
         self.store.check_order(pull)
         begin = wall_clock()
-        self.refresh_reference_tables(pull)
-        version = self.store.write_version(pull, self.read_stage(pull, "dogs"))
+        version = self.store.version_path(pull)
+        run_concurrently([*self._refresh_actions(pull),
+                          lambda: self.store.write_version(pull, self.read_stage(pull, "dogs"))])
         qc = (qc_cohort_counts(self.store.version(version), F.lit(pull).cast("timestamp"))
               .withColumn("run", F.lit(pull_key(pull))))
-        tables.replace_partitions(qc, self.path("qc_cohort_counts"), ["run"])
-        self._log_step(pull, STEP_PUBLISH, runlog.PRESENTATION_CATEGORY, begin, wall_clock())
+        tables.replace_partitions(qc, self.path("qc_cohort_counts"), ["run"], rebalance=True)
+        self._log_step([pull], STEP_PUBLISH, runlog.PRESENTATION_CATEGORY, begin, wall_clock())
         self.flush_log()
         self.store.commit(pull, version)
         if self.drop_stage_after_publish:
             self.drop_stage(pull)
         self._step_done("publish", pull)
 
+    def _refresh_actions(self, pull: dt.datetime) -> list[Callable[[], None]]:
+        ts = F.lit(pull).cast("timestamp")
+        return [lambda d=dataset, t=table: tables.replace_table(
+                    stamp_audit(self.read_stage(pull, d), ts), self.path("published_tables", t))
+                for dataset, table in REFERENCE_TABLES.items()]
+
     def refresh_reference_tables(self, pull: dt.datetime) -> None:
         """Replace the organization, photo, cropped-photo and tag tables with the pull's rows."""
-        ts = F.lit(pull).cast("timestamp")
-        run_concurrently([
-            lambda d=dataset, t=table: tables.replace_table(
-                stamp_audit(self.read_stage(pull, d), ts), self.path("published_tables", t))
-            for dataset, table in REFERENCE_TABLES.items()])
+        run_concurrently(self._refresh_actions(pull))
 
     def reference_table(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path("published_tables", table))
@@ -376,27 +445,52 @@ class WeeklyLoad:
                         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
     # ------------------------------------------------------------ driving
-    def raw_to_stage(self, pull: dt.datetime) -> None:
-        """Log arrivals and stage organizations and animals of one pull.
+    def raw_to_stage(self, pulls: list[dt.datetime] | dt.datetime) -> None:
+        """Log arrivals and stage organizations and animals of the given pulls.
 
-        The three steps read different inputs and write different outputs, so
-        they are submitted together as concurrent Spark jobs.
+        Pulls are staged together: every stage dataset is written by one job
+        for the whole batch, each pull into its own run partition. The three
+        steps read different inputs and write different outputs, so they are
+        submitted together as concurrent Spark jobs.
         """
-        run_concurrently([lambda: self.log_arrivals(pull),
-                          lambda: self.stage_organizations(pull),
-                          lambda: self.stage_animals(pull)])
+        batch = [pulls] if isinstance(pulls, dt.datetime) else list(pulls)
+        if not batch:
+            return
+        run_concurrently([lambda: self.log_arrivals(batch),
+                          lambda: self.stage_organizations(batch),
+                          lambda: self.stage_animals(batch)])
         self.flush_log()
 
-    def run(self, pulls: list[dt.datetime] | None = None, publish: bool = True) -> None:
-        """Stage and publish every pull in order, skipping pulls already published."""
+    def pending(self, pulls: list[dt.datetime] | None = None) -> list[dt.datetime]:
+        """The pulls still to publish, in the given order (all pulls by default).
+
+        Published pulls are skipped; a pull older than the last published one
+        is rejected.
+        """
         published = self.published()
         done = {p for p, _ in published}
         last = published[-1][0] if published else None
+        todo = []
         for pull in pulls or self.pulls():
             if pull in done:
                 continue
             if last is not None and pull < last:
                 raise PullRejected(f"pull {pull} is older than the last published {last}")
-            self.raw_to_stage(pull)
+            todo.append(pull)
+        return todo
+
+    def run(self, pulls: list[dt.datetime] | None = None, publish: bool = True) -> None:
+        """Stage and publish every pending pull in order.
+
+        Pending pulls are staged in batches of ``stage_batch`` pulls (all of
+        them when unset), then published one by one, since each merge starts
+        from the registry the previous pull left.
+        """
+        todo = self.pending(pulls)
+        size = self.stage_batch or max(1, len(todo))
+        for start in range(0, len(todo), size):
+            batch = todo[start:start + size]
+            self.raw_to_stage(batch)
             if publish:
-                self.publish(pull)
+                for pull in batch:
+                    self.publish(pull)

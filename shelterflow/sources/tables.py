@@ -35,8 +35,17 @@ def create_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay."""
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                       rebalance: bool = False) -> None:
+    """Replace only the partitions present in ``df``; other partitions stay.
+
+    ``rebalance`` first hashes rows on the partition columns with an adaptive
+    rebalance: each task then writes few folders, so a folder gets a few
+    files instead of one per task, while a hot folder (a large organization)
+    is split over several tasks and small ones are merged.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -50,6 +59,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def read_table(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
     reader = spark.read
     if ddl:

@@ -101,10 +101,11 @@ class PageLedgerSink:
                 out = consumer(new, self).withColumns({"epoch": F.lit(epoch_id)})
                 if "run" not in out.columns:
                     raise ValueError(f"consumer {name} must keep the run column")
-                tables.replace_partitions(out, self.path(name), ["run", "epoch"])
+                tables.replace_partitions(out, self.path(name), ["run", "epoch"],
+                                          rebalance=True)
             tables.replace_partitions(
                 new.select("file_name", "snapshot_at", "run").withColumn("epoch", F.lit(epoch_id)),
-                self.path("ledger"), ["run", "epoch"])
+                self.path("ledger"), ["run", "epoch"], rebalance=True)
         finally:
             new.unpersist()
         self.batches.append(epoch_id)
