@@ -67,14 +67,22 @@ def top_values(df: DataFrame, column: str, k: int, count_name: str = "dogs",
                count_expr: Column | None = None) -> DataFrame:
     """Most frequent non-NULL values of ``column``; rank = 1 + values with a higher count.
 
-    The counts are aggregated first; the ranking window then runs over one row
-    per distinct value.
+    Ranks come from the histogram of counts (how many values have each
+    count), not from a window over every value: a rank is one plus the values
+    of all higher counts. The histogram has one row per distinct count, at
+    most about sqrt(2 * rows) of them, and at most ``k`` of its rows have a
+    rank within ``k``, so that is all that is broadcast back to the values.
     """
     counts = (df.where(F.col(column).isNotNull()).groupBy(column)
               .agg((count_expr if count_expr is not None else F.count(F.lit(1))).alias(count_name)))
-    return (counts.withColumn("rank", F.rank().over(Window.orderBy(F.col(count_name).desc()))
-                              .cast("int"))
-            .where(F.col("rank") <= k))
+    higher = (Window.orderBy(F.col(count_name).desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (counts.groupBy(count_name).agg(F.count(F.lit(1)).alias("_values"))
+             .select(count_name,
+                     (F.coalesce(F.sum("_values").over(higher), F.lit(0)) + 1).cast("int")
+                     .alias("rank"))
+             .where(F.col("rank") <= k))
+    return counts.join(F.broadcast(ranks), count_name).select(column, count_name, "rank")
 
 
 def search_animals(active: DataFrame, dog_tags: DataFrame,

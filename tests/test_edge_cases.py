@@ -124,3 +124,19 @@ def test_page_gaps_only_inside_blocks(spark):
                                  for n in (1, 2, 5, 1_000_001, 1_000_003)])
     gaps = sorted(r.missing_page for r in quality.page_gaps(pages, chunk=2).collect())
     assert gaps == [3, 4, 1_000_002]
+
+
+def test_top_values_ranks_ties_like_sql_rank(spark):
+    # Made up for the test: counts 3, 3, 2, 1, 1, 1 and a NULL value.
+    values = ["a"] * 3 + ["b"] * 3 + ["c"] * 2 + ["d", "e", "f", None, None, None, None]
+    df = spark.createDataFrame([(v,) for v in values], "v STRING")
+    from collections import Counter
+
+    from shelterflow.operators import reports
+    counts = Counter(v for v in values if v is not None)
+    for k in range(1, 7):
+        want = {(v, n, 1 + sum(1 for m in counts.values() if m > n))
+                for v, n in counts.items()}
+        want = {row for row in want if row[2] <= k}
+        got = {(r.v, r.dogs, r.rank) for r in reports.top_values(df, "v", k).collect()}
+        assert got == want, k
