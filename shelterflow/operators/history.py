@@ -7,6 +7,8 @@ grows with the data; per-pull totals are then plain aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,25 +81,49 @@ def organization_activity(sightings: DataFrame, presence: DataFrame, latest_pull
                                 & (F.col("snapshot_at") != latest), 1)).alias("leaving")))
 
 
-def attribute_versions(keyed: DataFrame) -> DataFrame:
-    """Every version of each animal's attributes with its validity interval.
+def versions(per_pull: DataFrame, key: str, attributes: Sequence[str], keep: Sequence[str],
+             changed: bool = False) -> DataFrame:
+    """Every version of each key's attributes with its validity interval.
 
-    A version starts at an animal's first pull and whenever any attribute
-    differs from the previous pull it was seen in; missing pulls do not end a
-    version.
+    ``per_pull`` holds at most one row per (key, pull). A version starts at a
+    key's first pull and whenever any attribute differs from the previous
+    pull it was seen in (NULLs equal); missing pulls do not end a version.
+    Both windows are partitioned by the key and hold one row per pull it was
+    seen in, so none grows with the data. ``changed`` adds the sorted names
+    of the attributes that differ from the previous version (empty for the
+    first).
     """
-    w = Window.partitionBy("animals_id").orderBy(PULL)
-    attrs = F.struct(*[F.col(c) for c in schemas.ANIMAL_COLUMNS])
-    marked = (keyed.withColumn("_prev", F.lag(attrs).over(w))
+    w = Window.partitionBy(key).orderBy(PULL)
+    attrs = F.struct(*[F.col(c) for c in attributes])
+    marked = (per_pull.withColumn("_prev", F.lag(attrs).over(w))
               .withColumn("_this", attrs)
               .withColumn("_starts", F.col("_prev").isNull()
-                          | any_differs(schemas.ANIMAL_COLUMNS, "_prev", "_this")))
+                          | any_differs(attributes, "_prev", "_this")))
     starts = marked.where("_starts")
-    wv = Window.partitionBy("animals_id").orderBy(PULL)
-    return (starts.select("animals_id", F.row_number().over(wv).cast("int").alias("version"),
+    extra = []
+    if changed:
+        extra = [F.when(F.col("_prev").isNull(), F.array().cast("array<string>"))
+                 .otherwise(differing_columns(attributes, "_prev", "_this"))
+                 .alias("changed_columns")]
+    return (starts.select(key, F.row_number().over(w).cast("int").alias("version"),
                           F.col(PULL).alias("valid_from"),
-                          F.lead(PULL).over(wv).alias("valid_to"),
-                          "age", "status", "animal_name", "organization_id"))
+                          F.lead(PULL).over(w).alias("valid_to"),
+                          *keep, *extra))
+
+
+def attribute_versions(keyed: DataFrame) -> DataFrame:
+    """Every version of each animal's attributes with its validity interval."""
+    return versions(keyed, "animals_id", schemas.ANIMAL_COLUMNS,
+                    ["age", "status", "animal_name", "organization_id"])
+
+
+ORGANIZATION_HISTORY_COLUMNS = ["name", "email", "city", "state", "postcode", "adoption_url"]
+
+
+def organization_versions(latest_orgs_per_pull: DataFrame) -> DataFrame:
+    """Every version of each organization's published details, with the fields that changed."""
+    return versions(latest_orgs_per_pull, "org_id", schemas.ORGANIZATION_COLUMNS,
+                    ORGANIZATION_HISTORY_COLUMNS, changed=True)
 
 
 def status_transitions(keyed: DataFrame) -> DataFrame:

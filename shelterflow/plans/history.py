@@ -68,6 +68,17 @@ def org_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.organization_changes(collapse.latest_organizations(ctx.stage_organizations))
 
 
+def organization_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each organization's details with validity intervals.
+
+    Each organization's row per pull (the one from its latest page) is walked
+    in time order; a new version starts whenever any of the 23 details
+    differs from the pull before, and names the details that changed.
+    """
+    ctx = Listings(spark, data_dir)
+    return history.organization_versions(collapse.latest_organizations(ctx.stage_organizations))
+
+
 # ------------------------------------------------------------ reference SQL
 
 PRESENCE_SQL = f"""{SIGHTINGS_SQL},
@@ -153,13 +164,16 @@ seen AS (SELECT rec.id AS animals_id, COUNT(DISTINCT snapshot_at) AS n, MIN(snap
 SELECT a.animals_id, a.organization_id, CAST(n AS INTEGER) AS pulls_seen, f AS first_seen
 FROM active a JOIN seen USING (animals_id) WHERE n >= 8"""
 
-ORG_CHANGES_SQL = f"""WITH {SIGHTINGS_SQL}, {FLAT_ORGANIZATIONS_SQL}, {STAGE_ORGANIZATIONS_SQL},
+# One row per organization and pull: the row from its latest page.
+ORG_PER_PULL_SQL = f"""WITH {SIGHTINGS_SQL}, {FLAT_ORGANIZATIONS_SQL}, {STAGE_ORGANIZATIONS_SQL},
 per_pull AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY org_id, min_processed_date
       ORDER BY max_current_page DESC NULLS LAST, name ASC NULLS LAST,
       {", ".join(f"{c} ASC NULLS FIRST" for c in schemas.ORGANIZATION_COLUMNS)}) AS rn
-    FROM stage_orgs WHERE org_id IS NOT NULL) WHERE rn = 1),
+    FROM stage_orgs WHERE org_id IS NOT NULL) WHERE rn = 1)"""
+
+ORG_CHANGES_SQL = ORG_PER_PULL_SQL + f""",
 pairs AS (
   SELECT *, lag(struct_pack({", ".join(schemas.ORGANIZATION_COLUMNS)}))
       OVER (PARTITION BY org_id ORDER BY min_processed_date) AS prev,
@@ -171,3 +185,23 @@ SELECT org_id, min_processed_date AS snapshot_at, previous_at, changed_columns F
       for c in schemas.ORGANIZATION_COLUMNS)}]) AS raw_cols FROM pairs WHERE prev IS NOT NULL)
   , LATERAL (SELECT list_filter(raw_cols, lambda x: x IS NOT NULL) AS changed_columns)
 WHERE len(changed_columns) > 0"""
+
+ORG_DETAILS = ", ".join(schemas.ORGANIZATION_COLUMNS)
+
+ORGANIZATION_HISTORY_SQL = ORG_PER_PULL_SQL + f""",
+marked AS (
+  SELECT *, lag(struct_pack({ORG_DETAILS}))
+    OVER (PARTITION BY org_id ORDER BY min_processed_date) AS prev
+  FROM per_pull),
+starts AS (
+  SELECT * FROM marked WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack({ORG_DETAILS}))
+SELECT org_id,
+  CAST(row_number() OVER (PARTITION BY org_id ORDER BY min_processed_date) AS INTEGER) AS version,
+  min_processed_date AS valid_from,
+  lead(min_processed_date) OVER (PARTITION BY org_id ORDER BY min_processed_date) AS valid_to,
+  {", ".join(history.ORGANIZATION_HISTORY_COLUMNS)},
+  CASE WHEN prev IS NULL THEN []::VARCHAR[]
+       ELSE list_sort(list_filter([{", ".join(
+           f"CASE WHEN prev.{c} IS DISTINCT FROM {c} THEN '{c}' END"
+           for c in schemas.ORGANIZATION_COLUMNS)}], lambda x: x IS NOT NULL)) END AS changed_columns
+FROM starts"""

@@ -64,6 +64,7 @@ CASES = [
     (history, "stale_listings", history.STALE_LISTINGS_SQL),
     (history, "adoption_rate_by_org", history.ADOPTION_RATE_BY_ORG_SQL),
     (history, "org_changes", history.ORG_CHANGES_SQL),
+    (history, "organization_history", history.ORGANIZATION_HISTORY_SQL),
     (publishing, "upsert_registry", publishing.UPSERT_REGISTRY_SQL),
     (publishing, "upsert_matched", publishing.UPSERT_MATCHED_SQL),
     (publishing, "upsert_inserted", publishing.UPSERT_INSERTED_SQL),
