@@ -53,15 +53,22 @@ def publish_source(stage_pull: DataFrame) -> DataFrame:
 
 
 def upsert(target: DataFrame, source: DataFrame, now: dt.datetime | Column) -> DataFrame:
-    """Merge ``source`` (unique non-NULL keys) into the registry ``target``.
+    """Merge ``source`` (unique non-NULL keys, plus NULL-key rows) into the registry ``target``.
 
     A full outer equi-join: both sides shuffle once on animals_id. Each output
     column is chosen by which side is present, never by coalescing values, so
-    a NULL in the source overwrites the target's value.
+    a NULL in the source overwrites the target's value. NULL keys never
+    match, so NULL-key rows bypass the join: the target's stay as they are and
+    the source's are inserted. They would otherwise all meet in one task.
     """
     ts = _lit_ts(now)
-    t = target.select(*schemas.REGISTRY_COLUMNS).withColumn("_in_t", F.lit(True)).alias("t")
-    s = source.select(*schemas.STAGE_ANIMAL_COLUMNS).withColumn("_in_s", F.lit(True)).alias("s")
+    kept = target.where(F.col(KEY).isNull()).select(*schemas.REGISTRY_COLUMNS)
+    inserted = stamp_audit(source.where(F.col(KEY).isNull())
+                           .select(*schemas.STAGE_ANIMAL_COLUMNS), ts)
+    t = (target.where(F.col(KEY).isNotNull()).select(*schemas.REGISTRY_COLUMNS)
+         .withColumn("_in_t", F.lit(True)).alias("t"))
+    s = (source.where(F.col(KEY).isNotNull()).select(*schemas.STAGE_ANIMAL_COLUMNS)
+         .withColumn("_in_s", F.lit(True)).alias("s"))
     joined = t.join(s, F.col(f"t.{KEY}") == F.col(f"s.{KEY}"), "full_outer")
     in_s = F.col("s._in_s").isNotNull()
     in_t = F.col("t._in_t").isNotNull()
@@ -73,7 +80,7 @@ def upsert(target: DataFrame, source: DataFrame, now: dt.datetime | Column) -> D
         F.when(in_s, F.lit(1)).otherwise(F.col("t.active_indicator")).cast("int")
         .alias("active_indicator"),
     ]
-    return joined.select(*cols)
+    return joined.select(*cols).unionByName(kept).unionByName(inserted)
 
 
 def expire(registry: DataFrame, now: dt.datetime | Column, days: int = 1) -> DataFrame:
