@@ -144,16 +144,27 @@ def active_tag_sets(active: DataFrame, sightings: DataFrame) -> DataFrame:
     return tag_sets(sightings).join(active.select("animals_id"), "animals_id", "left_semi")
 
 
-def tag_cooccurrence(dog_tags: DataFrame) -> DataFrame:
+# First elements of a tag pair handled per slice of one dog's tag set.
+PAIR_ANCHORS = 64
+
+
+def tag_cooccurrence(dog_tags: DataFrame, anchors: int = PAIR_ANCHORS) -> DataFrame:
     """Unordered tag pairs found together on a dog, with the number of dogs.
 
-    Pairs are formed inside each dog's own tag set (bounded by one listing's
-    tags), then counted with a partial aggregate; no join of the tag table
-    with itself.
+    The pairs are the result itself, so they are formed inside each dog's own
+    tag set (one listing's tags) and counted with a partial aggregate; there
+    is no join of the tag table with itself. A set's pairs are cut into
+    slices of ``anchors`` first elements and the slices are rebalanced over
+    tasks, so a single very long tag list neither builds all its pairs in one
+    row nor in one task.
     """
-    sets = dog_tags.groupBy("animals_id").agg(F.array_sort(F.collect_set("tags")).alias("s"))
-    pairs = sets.select(F.explode(F.expr(
-        "flatten(transform(sequence(0, size(s) - 1), i -> "
+    sets = (dog_tags.groupBy("animals_id").agg(F.array_sort(F.collect_set("tags")).alias("s"))
+            .where(F.size("s") >= 2))
+    slices = (sets.select("s", F.explode(F.sequence(F.lit(0), F.size("s") - 1,
+                                                    F.lit(anchors))).alias("lo"))
+              .hint("rebalance"))
+    pairs = slices.select(F.explode(F.expr(
+        f"flatten(transform(sequence(lo, least(lo + {anchors}, size(s)) - 1), i -> "
         "transform(slice(s, i + 2, size(s)), b -> named_struct('tag_a', s[i], 'tag_b', b))))"
     )).alias("p")).where(F.col("p").isNotNull())
     return (pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))

@@ -140,3 +140,23 @@ def test_top_values_ranks_ties_like_sql_rank(spark):
         want = {row for row in want if row[2] <= k}
         got = {(r.v, r.dogs, r.rank) for r in reports.top_values(df, "v", k).collect()}
         assert got == want, k
+
+
+def test_tag_pairs_match_brute_force_across_slices(spark):
+    # Made up for the test: one dog with a long tag list, dogs with one or two tags.
+    from itertools import combinations
+
+    from shelterflow.operators import reports
+    rows = [(1, f"T{i:02d}") for i in range(11)] + [(2, "T03"), (2, "T05"), (3, "T07")]
+    df = spark.createDataFrame(rows, "animals_id BIGINT, tags STRING")
+    sets = {}
+    for dog, tag in rows:
+        sets.setdefault(dog, set()).add(tag)
+    want = {}
+    for tags in sets.values():
+        for a, b in combinations(sorted(tags), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    for anchors in (1, 3, 64):
+        got = {(r.tag_a, r.tag_b): r.dogs
+               for r in reports.tag_cooccurrence(df, anchors=anchors).collect()}
+        assert got == want, anchors
