@@ -246,7 +246,8 @@ def dashboard_columns(active: DataFrame, sightings: DataFrame, latest_orgs: Data
     """Per active dog: display name, waiting time and band, behavior, photos, tags, place.
 
     Photo and tag facts are aggregated per id from the latest pull's sightings
-    (one shuffle), then joined to the active dogs and organization names.
+    (one shuffle; a dog's repeated identical lists merge map-side), then
+    joined to the active dogs and organization names.
     """
     as_of_col = F.lit(as_of).cast("timestamp")
     per_dog = (sightings.where(F.col("rec.id").isNotNull())
@@ -256,9 +257,9 @@ def dashboard_columns(active: DataFrame, sightings: DataFrame, latest_orgs: Data
                        F.filter(F.transform("rec.tags", normalized_tag_or_null),
                                 lambda t: t.isNotNull()).alias("tags"))
                .groupBy("animals_id")
-               .agg(F.array_distinct(F.flatten(F.collect_list("photos"))).alias("photos"),
+               .agg(F.array_distinct(F.flatten(F.collect_set("photos"))).alias("photos"),
                     F.max("cropped").alias("primary_photo_url"),
-                    F.array_sort(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tags")))
+                    F.array_sort(F.array_distinct(F.flatten(F.collect_set("tags")))).alias("tags")))
     behavior = F.concat_ws(", ", F.when(F.col("good_with_children"), F.lit("children")),
                            F.when(F.col("good_with_cats"), F.lit("cats")),
                            F.when(F.col("good_with_dogs"), F.lit("dogs")))
