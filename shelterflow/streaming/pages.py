@@ -74,12 +74,23 @@ class PageLedgerSink:
 
     def read(self, name: str, runs: list[str] | None = None, before_epoch: int | None = None
              ) -> DataFrame | None:
-        """A consumer table (or the ledger), optionally only some pulls and earlier epochs."""
-        if not tables.table_exists(self.spark, self.path(name)):
-            return None
-        df = self.spark.read.parquet(self.path(name))
+        """A consumer table (or the ledger), optionally only some pulls and earlier epochs.
+
+        With ``runs``, only those pulls' folders are listed and read, so a
+        micro-batch's look-up does not grow with the pulls already streamed.
+        None when there is nothing to read.
+        """
+        root = self.path(name)
         if runs is not None:
-            df = df.where(F.col("run").isin(runs))
+            folders = [f"{root}/run={r}" for r in runs
+                       if tables.path_exists(self.spark, f"{root}/run={r}")]
+            if not folders:
+                return None
+            df = self.spark.read.option("basePath", root).parquet(*folders)
+        elif tables.table_exists(self.spark, root):
+            df = self.spark.read.parquet(root)
+        else:
+            return None
         if before_epoch is not None:
             df = df.where(F.col("epoch") < before_epoch)
         return df
