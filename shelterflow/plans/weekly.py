@@ -227,10 +227,9 @@ class WeeklyLoad:
 
         ``pull_col`` names the column holding each row's pull; a column that
         is there only to carry the pull is dropped once it has keyed the run
-        folder. Folders are laid
-        out by run and by a copy of each partition column, so the column itself
-        stays in the files exactly as staged: an empty city or a code such as
-        '007' would not survive as a folder name.
+        folder. Folders are laid out by run and by a copy of each partition
+        column, so the column itself stays in the files exactly as staged: an
+        empty city or a code such as '007' would not survive as a folder name.
         """
         keyed = df.withColumns({"run": run_key(F.col(pull_col), pulls),
                                 **{f"{c}_key": F.col(c) for c in partition_by}})
