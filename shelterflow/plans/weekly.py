@@ -2,7 +2,8 @@
 
 For the pulls not yet published, the job
 
-1. logs the files that arrived for each pull,
+1. logs the files that arrived for each pull and writes its validation row
+   (unrecovered error pages, page gaps, NULL ids, duplicated files),
 2. stages organizations (partitioned by city),
 3. stages dogs (partitioned by organization), tag vocabulary, dog-tag links,
    photos and cropped photos,
@@ -11,7 +12,8 @@ all pulls of a batch together (one job per dataset, one run partition per
 pull; a weekly run has one pull, a backfill many), and then, pull by pull in
 time order,
 
-4. publishes: replaces the organization, photo, cropped-photo and tag tables,
+4. publishes (a gated job first stops on a pull whose validation failed):
+   replaces the organization, photo, cropped-photo and tag tables,
    merges the pull into the registry, expires stale rows, writes the new
    registry version partitioned by active_indicator, appends QC counts and a
    step log row, and finally records the pull as published.
@@ -36,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
-from shelterflow.operators import collapse, reshape, runlog
+from shelterflow.operators import collapse, quality, reshape, runlog
 from shelterflow.operators.registry import (expire, publish_source, qc_cohort_counts, registry_ddl,
                                             stamp_audit, upsert)
 from shelterflow.session import use_utc
@@ -79,6 +81,10 @@ class PullRejected(RuntimeError):
     """A pull older than the last published pull cannot be published."""
 
 
+class PullFailedValidation(RuntimeError):
+    """A gated job stops before publishing a pull whose validation failed."""
+
+
 def write_registry_version(target: DataFrame | None, staged_dogs: DataFrame, pull: dt.datetime,
                            path: str, days: int = 1) -> None:
     """Write ``target`` merged with one pull's staged dogs and expired, partitioned by flag.
@@ -206,6 +212,7 @@ class WeeklyLoad:
     stop_hook: Callable[[str, dt.datetime], None] | None = None
     drop_stage_after_publish: bool = True
     stage_batch: int | None = None
+    gate: bool = False
     written_stage: list[tuple[str, str]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -296,6 +303,31 @@ class WeeklyLoad:
                        runlog.log_raw_arrivals_by_pull(self.landed.landing_files(), calendar))
         self._step_done("arrivals", pulls[-1])
 
+    def validate(self, pulls: list[dt.datetime]) -> None:
+        """Write each pull's validation row (errors, gaps, NULL ids, copies) beside the run log.
+
+        The report is kept per pull in ``validation``; a gated job reads it
+        before publishing and stops on a pull that did not pass.
+        """
+        pages = self._pages(self.landed.animal_pages(), pulls)
+        report = quality.validate_snapshot(
+            pages, reshape.explode_sightings(pages, "animals", ["id"]), quality.page_gaps(pages))
+        tables.replace_partitions(
+            report.withColumn("run", run_key(F.col("snapshot_at"), pulls)),
+            self.path("validation"), ["run"], rebalance=True)
+
+    def validation(self) -> DataFrame:
+        """The validation rows of every staged pull."""
+        return self.spark.read.parquet(self.path("validation")).drop("run")
+
+    def check_validation(self, pull: dt.datetime) -> None:
+        """Raise :class:`PullFailedValidation` unless the pull's validation row passed."""
+        folder = self.path("validation", f"run={pull_key(pull)}")
+        rows = (self.spark.read.option("basePath", self.path("validation")).parquet(folder)
+                .select("passed").collect()) if tables.path_exists(self.spark, folder) else []
+        if not rows or not all(r.passed for r in rows):
+            raise PullFailedValidation(f"pull {pull} did not pass validation")
+
     def stage_organizations(self, pulls: list[dt.datetime]) -> None:
         """Collapse each pull's organization sightings into the stage dataset."""
         begin = wall_clock()
@@ -379,6 +411,8 @@ class WeeklyLoad:
         if self.store.is_published(pull):
             return
         self.store.check_order(pull)
+        if self.gate:
+            self.check_validation(pull)
         begin = wall_clock()
         version = self.store.version_path(pull)
         run_concurrently([*self._refresh_actions(pull),
@@ -448,14 +482,16 @@ class WeeklyLoad:
         """Log arrivals and stage organizations and animals of the given pulls.
 
         Pulls are staged together: every stage dataset is written by one job
-        for the whole batch, each pull into its own run partition. The three
-        steps read different inputs and write different outputs, so they are
-        submitted together as concurrent Spark jobs.
+        for the whole batch, each pull into its own run partition. Each pull's
+        validation row is written alongside. The steps read different inputs
+        and write different outputs, so they are submitted together as
+        concurrent Spark jobs.
         """
         batch = [pulls] if isinstance(pulls, dt.datetime) else list(pulls)
         if not batch:
             return
         run_concurrently([lambda: self.log_arrivals(batch),
+                          lambda: self.validate(batch),
                           lambda: self.stage_organizations(batch),
                           lambda: self.stage_animals(batch)])
         self.flush_log()

@@ -71,5 +71,40 @@ def test_reading_one_pull_sees_only_that_pull(spark, three_pulls):
     job.run(pulls=pulls, publish=False)
     for pull, dataset in itertools.product(pulls, ["dogs", "organizations", "dog_photos"]):
         one = job.read_stage(pull, dataset)
-        everything = job.read_stage_all(dataset).where(F.col("run") == pull.strftime("%Y%m%dT%H%M%S"))
+        run = pull.strftime("%Y%m%dT%H%M%S")
+        everything = job.read_stage_all(dataset).where(F.col("run") == run)
         assert rows_of_spark(one) == rows_of_spark(everything.select(*one.columns)), dataset
+
+
+def test_job_writes_the_validation_report_of_every_pull(spark, sf_small, three_pulls):
+    from shelterflow.plans import quality as quality_plans
+    ctx, pulls = three_pulls
+    job = WeeklyLoad(spark, ctx.landed, tempfile.mkdtemp(prefix="valid-", dir="/tmp"))
+    job.run(pulls=pulls, publish=False)
+    want = quality_plans.validate_snapshot(spark, sf_small).where(
+        F.col("snapshot_at").isin([F.lit(p) for p in pulls]))
+    assert rows_of_spark(job.validation()) == rows_of_spark(want)
+
+
+def test_gated_job_stops_before_a_failing_pull(spark, sf_medium):
+    from shelterflow.plans import quality as quality_plans
+    from shelterflow.plans.weekly import PullFailedValidation
+    ctx = Listings(spark, sf_medium)
+    report = {r.snapshot_at: r.passed
+              for r in quality_plans.validate_snapshot(spark, sf_medium).collect()}
+    pulls = sorted(report)
+    failing = [i for i, p in enumerate(pulls) if not report[p] and i > 0
+               and report[pulls[i - 1]]]
+    if not failing:
+        pytest.skip("no failing pull after a passing one in these tables")
+    stop = failing[0]
+    start = max(i for i in range(stop) if i == 0 or not report[pulls[i - 1]])
+    chosen = pulls[start:stop + 1]
+    gated = WeeklyLoad(spark, ctx.landed, tempfile.mkdtemp(prefix="gated-", dir="/tmp"),
+                       gate=True)
+    with pytest.raises(PullFailedValidation):
+        gated.run(pulls=chosen)
+    assert [p for p, _ in gated.published()] == chosen[:-1]
+    plain = WeeklyLoad(spark, ctx.landed, tempfile.mkdtemp(prefix="plain-", dir="/tmp"))
+    plain.run(pulls=chosen[:-1])
+    assert rows_of_spark(gated.registry()) == rows_of_spark(plain.registry())
