@@ -11,7 +11,12 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", app_name: str = "shelterflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session configured for the jobs: UTC clock, AQE on, no web UI."""
+    """A session configured for the jobs: UTC clock, AQE on, no web UI.
+
+    Checkpoint files are removed once nothing references them, so the
+    checkpoints taken by parallel positions and connected components do not
+    pile up in the shared checkpoint folder.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -22,6 +27,7 @@ def build_session(master: str = "local[*]", app_name: str = "shelterflow",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
