@@ -80,12 +80,25 @@ class Listings:
     def active(self) -> DataFrame:
         return active_dogs(self.registry())
 
+    def stage_animals_of(self, pull: dt.datetime) -> DataFrame:
+        """Stage rows of one pull, collapsed from that pull's pages only.
+
+        The pull filter sits on the pages, so it reaches the Parquet scan; a
+        filter on the collapsed rows could not pass the aggregate.
+        """
+        pages = self.animal_pages.where(F.col("snapshot_at") == F.lit(pull))
+        return collapse.stage_animals(reshape.flatten_animals(pages, extras=False))
+
+    def stage_organizations_of(self, pull: dt.datetime) -> DataFrame:
+        """Organization stage rows of one pull, collapsed from that pull's pages only."""
+        pages = self.organization_pages.where(F.col("snapshot_at") == F.lit(pull))
+        return collapse.stage_organizations(reshape.flatten_organizations(pages))
+
     @cached_property
     def latest_organizations(self) -> DataFrame:
         """One row per org_id from the latest organization pull's stage rows."""
-        latest = self.stage_organizations.where(
-            F.col("min_processed_date") == F.lit(self.latest_organization_pull))
-        return collapse.latest_organizations(latest)
+        return collapse.latest_organizations(
+            self.stage_organizations_of(self.latest_organization_pull))
 
     def latest_sightings(self, *fields: str, dedupe: bool = True) -> DataFrame:
         """Sightings of the latest pull only (the pull filter reaches the page scan)."""

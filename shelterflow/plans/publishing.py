@@ -131,8 +131,7 @@ def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Listings(spark, data_dir)
     pulls = [r[0] for r in ctx.calendar.orderBy("snapshot_at").select("snapshot_at").collect()]
     latest = pulls[-1]
-    source = reg.publish_source(
-        ctx.stage_animals.where(F.col("min_processed_date") == F.lit(latest)))
+    source = reg.publish_source(ctx.stage_animals_of(latest))
     if len(pulls) > 1:
         target = ctx.registry(pulls[-2])
     else:
