@@ -74,7 +74,14 @@ class Listings:
         return pull_calendar(self.animal_pages.select("snapshot_at"), self.days)
 
     def registry(self, as_of: dt.datetime | None = None) -> DataFrame:
-        return registry_as_of(self.stage_animals, as_of or self.latest_pull, self.days)
+        """The registry after the pull ``as_of`` (default the latest).
+
+        Later pulls are dropped at the page scan, before the collapse.
+        """
+        as_of = as_of or self.latest_pull
+        pages = self.animal_pages.where(F.col("snapshot_at") <= F.lit(as_of))
+        stage = collapse.stage_animals(reshape.flatten_animals(pages, extras=False))
+        return registry_as_of(stage, as_of, self.days)
 
     @cached_property
     def active(self) -> DataFrame:
