@@ -1,7 +1,7 @@
 """Find rows of a block whose token bitmaps could belong to similar sets.
 
 The rows of each block form the leaves of a tree. A node holds the OR of its
-bitmaps, the range of its set sizes and the fewest bits of any leaf. Two nodes are
+bitmaps, the range of its set sizes and the least overlap that any leaf needs. Two nodes are
 compared from the roots down and dropped as soon as their sizes or their largest
 possible overlap rule out a similar pair below them, or when everything below both
 is connected already. All blocks of a batch are traversed together.
@@ -24,7 +24,7 @@ class Level:
     first: np.ndarray
     count: np.ndarray
     bits: np.ndarray
-    fewest: np.ndarray
+    needed: np.ndarray
     smallest: np.ndarray
     largest: np.ndarray
     low: np.ndarray
@@ -47,12 +47,12 @@ def merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             labels = jumped
 
 
-def build(blocks: np.ndarray, bits: np.ndarray, sizes: np.ndarray, labels: np.ndarray
-          ) -> list[Level]:
+def build(blocks: np.ndarray, bits: np.ndarray, sizes: np.ndarray, missing: np.ndarray,
+          labels: np.ndarray) -> list[Level]:
     """Levels from the leaves up to one root for each block. Blocks are contiguous."""
     rows = np.arange(len(blocks))
-    weight = np.bitwise_count(bits).sum(axis=1).astype(np.int64)
-    levels = [Level(rows, np.ones(len(rows), np.int64), bits, weight, sizes, sizes, labels, labels)]
+    needed = np.bitwise_count(bits).sum(axis=1).astype(np.int64) - missing
+    levels = [Level(rows, np.ones(len(rows), np.int64), bits, needed, sizes, sizes, labels, labels)]
     while True:
         below = levels[-1]
         new = np.ones(len(blocks), bool)
@@ -65,39 +65,38 @@ def build(blocks: np.ndarray, bits: np.ndarray, sizes: np.ndarray, labels: np.nd
         levels.append(Level(
             first, np.diff(np.append(first, len(blocks))),
             np.bitwise_or.reduceat(below.bits, first, axis=0),
-            np.minimum.reduceat(below.fewest, first), np.minimum.reduceat(below.smallest, first),
+            np.minimum.reduceat(below.needed, first), np.minimum.reduceat(below.smallest, first),
             np.maximum.reduceat(below.largest, first), np.minimum.reduceat(below.low, first),
             np.maximum.reduceat(below.high, first)))
         blocks = blocks[first]
 
 
-def could_match(level: Level, p: np.ndarray, q: np.ndarray, percent: int, missing: int
+def could_match(level: Level, p: np.ndarray, q: np.ndarray, percent: int
                 ) -> np.ndarray:
     """Whether a pair below nodes p and q could reach the similarity."""
     fits = ((100 * level.largest[p] >= percent * level.smallest[q])
             & (100 * level.largest[q] >= percent * level.smallest[p]))
     overlap = np.bitwise_count(level.bits[p] & level.bits[q]).sum(axis=1).astype(np.int64)
-    needed = np.maximum(level.fewest[p], level.fewest[q]) - missing
     joined = ((level.low[p] == level.high[p]) & (level.low[q] == level.high[q])
               & (level.low[p] == level.low[q]))
-    return fits & (overlap >= needed) & ~joined
+    return fits & (overlap >= np.maximum(level.needed[p], level.needed[q])) & ~joined
 
 
-def connect(blocks: np.ndarray, bits: np.ndarray, sizes: np.ndarray, percent: int, missing: int
-            ) -> np.ndarray:
+def connect(blocks: np.ndarray, bits: np.ndarray, sizes: np.ndarray, missing: np.ndarray,
+            percent: int) -> np.ndarray:
     """For each row, the smallest row that possible matches within its block lead to.
 
-    ``missing`` is how many bits of one row's bitmap a similar row may lack.
+    ``missing`` is how many bits of each row's bitmap a similar row may lack.
     """
     rows = np.arange(len(blocks))
     new = np.ones(len(blocks), bool)
     new[1:] = blocks[1:] != blocks[:-1]
     pivot = np.maximum.accumulate(np.where(new, rows, 0))
-    leaves = build(rows, bits, sizes, rows)[0]
-    near = (pivot != rows) & could_match(leaves, pivot, rows, percent, missing)
+    leaves = build(rows, bits, sizes, missing, rows)[0]
+    near = (pivot != rows) & could_match(leaves, pivot, rows, percent)
     labels = merge(rows.copy(), pivot[near], rows[near])
 
-    levels = build(blocks, bits, sizes, labels)
+    levels = build(blocks, bits, sizes, missing, labels)
     roots = np.arange(len(levels[-1].first))
     open_ = [(len(levels) - 1, roots, roots)]
     while open_:
@@ -115,7 +114,7 @@ def connect(blocks: np.ndarray, bits: np.ndarray, sizes: np.ndarray, percent: in
         b = np.repeat(upper.first[q], pairs) + place % width
         ordered = a <= b
         a, b = a[ordered], b[ordered]
-        keep = could_match(lower, a, b, percent, missing)
+        keep = could_match(lower, a, b, percent)
         if height > 1:
             keep |= (a == b) & (lower.low[a] != lower.high[a])
         a, b = a[keep], b[keep]
