@@ -28,6 +28,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ from shelterflow.llm.words import (NOT_SPACE, Words, find_runs, hash_spans, mix,
                                    text_batches, text_bytes, window_hashes)
 
 WIDTH = 20
-GROUP = 4
+GROUP = 3
 LAST_ID = np.iinfo(np.int64).max
 FREQUENT = np.uint64(1 << 63)
 
@@ -50,11 +51,11 @@ def single_spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     word = NOT_SPACE[data[:size]]
     keep = word.copy()
     keep[1:] |= word[:-1]
-    places = np.zeros(size + 1, np.int64)
+    places = np.zeros(size + 1, np.int32 if size < 1 << 31 else np.int64)
     np.cumsum(keep, out=places[1:])
     out = np.zeros(int(places[-1]) + 8, np.uint8)
     out[:-8] = np.where(word, data[:size], 32)[keep]
-    return out, places[offsets]
+    return out, places[offsets].astype(np.int64)
 
 
 def minimisers(groups: np.ndarray, reach: int, frequent: np.ndarray) -> np.ndarray:
@@ -124,9 +125,10 @@ def frequent_groups(docs: DataFrame, width: int, group: int, sample: float, shar
 
 
 def pack(buckets: int, width: int, group: int, frequent: np.ndarray):
-    """Rows (bucket, packed): the super-k-mers of a batch, one compressed message per bucket."""
+    """Rows (bucket, size, packed): the super-k-mers of a batch, one compressed message per bucket."""
     def packing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, "text", 16 << 20):
+        codec = pa.Codec("zstd", compression_level=6)
+        for batch in text_batches(batches, "text", 4 << 20):
             ids = batch.column("doc_id").fill_null(LAST_ID).to_numpy()
             hashes = batch.column("text_hash").to_numpy()
             batch = batch.take(pa.array(np.lexsort((hashes, ids))))
@@ -163,15 +165,14 @@ def pack(buckets: int, width: int, group: int, frequent: np.ndarray):
                  pa.array(windows.astype(np.int32)), pa.array(smallest), pa.array(repeats),
                  pa.array(packed, pa.binary())], schema=PACKED).take(pa.array(order))
             used, at = np.unique(target[order], return_index=True)
-            messages = []
+            sizes, messages = [], []
             for start, stop in zip(at, np.append(at[1:], len(order))):
-                sink = pa.BufferOutputStream()
-                options = pa.ipc.IpcWriteOptions(compression="zstd")
-                with pa.ipc.new_stream(sink, PACKED, options=options) as writer:
-                    writer.write_batch(rows.slice(start, stop - start))
-                messages.append(sink.getvalue().to_pybytes())
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(messages, pa.binary())],
-                                             ["bucket", "packed"])
+                message = rows.slice(start, stop - start).serialize()
+                sizes.append(message.size)
+                messages.append(codec.compress(message, asbytes=True))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used), pa.array(sizes, pa.int32()), pa.array(messages, pa.binary())],
+                ["bucket", "size", "packed"])
     return packing
 
 
@@ -206,11 +207,13 @@ def repeated_windows(rows: pa.Table, width: int) -> np.ndarray:
     found[order] = ((doc[order] != doc[earliest]) | (text[order] != text[earliest])
                     | (place[order] != place[earliest]))
     # Equal hashes are checked byte for byte; windows that differ are compared as strings.
-    other = np.flatnonzero(size[order] != size[earliest])
-    raw = data.tobytes()
-    pairs = np.stack([begin[order], begin[earliest], size[order]], axis=1)
-    unlike = [k for k, (a, b, n) in enumerate(pairs.tolist()) if raw[a:a + n] != raw[b:b + n]]
-    for key in set(keys[order[np.union1d(other, unlike).astype(np.int64)]].tolist()):
+    raw, unlike = data.tobytes(), []
+    for part in range(0, len(order), 50_000):
+        own, other = order[part:part + 50_000], earliest[part:part + 50_000]
+        spans = zip(begin[own].tolist(), size[own].tolist(),
+                    begin[other].tolist(), size[other].tolist())
+        unlike += [part + k for k, (a, n, b, m) in enumerate(spans) if raw[a:a + n] != raw[b:b + m]]
+    for key in set(keys[order[unlike]].tolist() if unlike else []):
         first: dict[bytes, int] = {}
         for k in order[keys[order] == np.uint64(key)].tolist():
             start = first.setdefault(raw[begin[k]:begin[k] + size[k]], k)
@@ -221,7 +224,7 @@ def repeated_windows(rows: pa.Table, width: int) -> np.ndarray:
 def find_repeats(width: int, group: int):
     """Rows (doc_id, text_hash, first, last): spans of words that occurred before."""
     def spans(rows: pa.Table) -> pa.RecordBatch:
-        known = rows.column("words").to_numpy() == b""
+        known = pc.equal(pc.binary_length(rows.column("words")), 0).to_numpy()
         smallest = rows.column("minimiser").to_numpy()
         repeats = rows.column("repeats").to_numpy()
         _, group_of, members = np.unique(smallest[~known], return_inverse=True, return_counts=True)
@@ -248,26 +251,29 @@ def find_repeats(width: int, group: int):
     def finding(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, bucket = [], None
         for batch in batches:
-            for number, packed in zip(batch.column("bucket").to_pylist(), batch.column("packed")):
+            for number, size, packed in zip(batch.column("bucket").to_pylist(),
+                                            batch.column("size").to_pylist(),
+                                            batch.column("packed")):
                 if held and number != bucket:
                     yield spans(pa.Table.from_batches(held).combine_chunks())
                     held = []
                 bucket = number
-                held += pa.ipc.open_stream(packed.as_buffer()).read_all().to_batches()
+                message = pa.decompress(packed.as_buffer(), size, "zstd")
+                held.append(pa.ipc.read_record_batch(message, PACKED))
         if held:
             yield spans(pa.Table.from_batches(held).combine_chunks())
     return finding
 
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH, group: int = GROUP,
-                   bucket_bytes: int = 4 << 20, sample_bytes: int = 32 << 20,
+                   bucket_bytes: int = 8 << 20, sample_bytes: int = 32 << 20,
                    frequent_share: float = 0.002, most_frequent: int = 20_000) -> DataFrame:
     """(doc_id, text_hash, first, last) of repeated words, for rows (doc_id, text_hash, text)."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, size // bucket_bytes)
     frequent = frequent_groups(docs, width, group, min(1.0, sample_bytes / max(size, 1)),
                                frequent_share, most_frequent)
-    packed = docs.mapInArrow(pack(buckets, width, group, frequent), "bucket int, packed binary")
+    packed = docs.mapInArrow(pack(buckets, width, group, frequent), "bucket int, size int, packed binary")
     return (packed.repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(find_repeats(width, group),
                         "doc_id long, text_hash long, first int, last int"))
