@@ -6,8 +6,9 @@ tokenizers library: normaliser, white-space marker, unigram scores or merges, an
 byte fallback.
 
 If no piece reaches over the start of a word, a text's ids are those of its words
-one after another. Then each distinct word of a batch is encoded once, on all
-threads that the library has, and the ids are put together by array lookups. With
+one after another. Then each distinct word is encoded once, in batches that the
+library spreads over its threads, and the ids are put together by array lookups. A worker remembers up to
+``REMEMBERED`` short words from one batch to the next. With
 ``verify``, each distinct word is also encoded by SentencePiece itself, and a
 difference stops the job.
 
@@ -31,13 +32,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
-from tokenizers import Regex, Tokenizer, models, normalizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from shelterflow.llm.words import hash_spans, text_batches, text_bytes
 
 MARK = "▁"
+RAW_MARK = MARK.encode()
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+REMEMBERED = 400_000
+AT_ONCE = 16_384
 
 
 @dataclass
@@ -51,6 +55,8 @@ class Backend:
     prefix: bool
     pieces: np.ndarray  # the bytes of all pieces, one after another
     bounds: np.ndarray
+    opens: np.ndarray  # whether a piece starts with the marker
+    remembered: dict[int, bytes]
 
 
 def merges(pieces: list[tuple[str, float]]) -> list[tuple[str, str]]:
@@ -71,7 +77,8 @@ def build(proto) -> tuple[Tokenizer, normalizers.Normalizer | None]:
         usable = [(p.piece, p.score) for p in proto.pieces if p.type in (NORMAL, USER_DEFINED)]
         unknown = next(p.piece for p in proto.pieces if p.type == UNKNOWN)
         model = models.BPE({p.piece: k for k, p in enumerate(proto.pieces)}, merges(usable),
-                           unk_token=unknown, fuse_unk=True, byte_fallback=trainer.byte_fallback)
+                           unk_token=unknown, fuse_unk=True, byte_fallback=trainer.byte_fallback,
+                           cache_capacity=0)
     else:
         raise ValueError("only unigram and BPE models are supported")
     steps = []
@@ -98,15 +105,19 @@ def backend(model: bytes) -> Backend:
         else:
             shown.append(p.piece.replace(MARK, " ").encode())
     across = re.compile(f"[^{MARK}]{MARK}")
+    by_word = not any(across.search(p.piece) for p in proto.pieces if p.type == NORMAL)
+    if by_word:
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}+[^{MARK}]*"), "isolated")
     return Backend(
         encode=lambda texts: [e.ids for e in tokenizer.encode_batch_fast(
-            texts, add_special_tokens=False)],
+            [t.replace(" ", MARK) for t in texts], add_special_tokens=False)],
         reference=sentencepiece.SentencePieceProcessor(model_proto=model),
         normalise=normaliser.normalize_str if normaliser else None,
-        by_word=not any(across.search(p.piece) for p in proto.pieces if p.type == NORMAL),
+        by_word=by_word,
         prefix=proto.normalizer_spec.add_dummy_prefix,
         pieces=np.frombuffer(b"".join(shown), np.uint8),
-        bounds=np.cumsum([0] + [len(s) for s in shown]))
+        bounds=np.cumsum([0] + [len(s) for s in shown]),
+        opens=np.array([p.piece.startswith(MARK) for p in proto.pieces]), remembered={})
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -138,28 +149,59 @@ def encode_texts(column: pa.Array, model: bytes, verify: bool) -> tuple[np.ndarr
     added = text_start[starts] & use.prefix
     keys = hash_spans(data, starts, lengths) + added
     _, example, which = np.unique(keys, return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    distinct = [" " * extra + raw[a:a + n].decode() for a, n, extra in
-                zip(starts[example].tolist(), lengths[example].tolist(), added[example].tolist())]
-    ids = use.encode([word.replace(" ", MARK) for word in distinct])
-    if verify:
-        check(use, distinct, ids)
-    counts = np.array([len(i) for i in ids], np.int64)
-    flat = np.fromiter((i for word in ids for i in word), np.int32, int(counts.sum()))
+    words = keys[example].tolist()
+    new = [k for k, word in enumerate(words) if word not in use.remembered]
+    at = example[new]
+    found = encode_words(use, data.tobytes(), starts[at], lengths[at], added[at], verify)
+    fresh = dict(zip((words[k] for k in new), found))
+    ids = [fresh.get(word) or use.remembered.get(word, b"") for word in words]
+    if len(use.remembered) + len(fresh) > REMEMBERED:
+        use.remembered.clear()
+    use.remembered.update((word, own) for word, own in fresh.items() if len(own) <= 64)
+    counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat = np.frombuffer(b"".join(ids), np.int32)
     own = counts[which]
     total = np.append(0, np.cumsum(own))
     return (flat[gather((np.cumsum(counts) - counts)[which], own)],
             total[np.searchsorted(starts, offsets)])
 
 
-def check(use: Backend, words: list[str], ids: list[list[int]]) -> None:
+def encode_words(use: Backend, raw: bytes, starts: np.ndarray, lengths: np.ndarray,
+                 added: np.ndarray, verify: bool) -> Iterator[bytes]:
+    """The ids of each word as 32-bit integers, some thousand words at a time.
+
+    Words that hold one marker, at their start, are encoded as one text: each piece
+    that starts with the marker then begins the next word.
+    """
+    for part in range(0, len(starts), AT_ONCE):
+        rows = slice(part, part + AT_ONCE)
+        words = [b" " * extra + raw[a:a + n] for a, n, extra in
+                 zip(starts[rows].tolist(), lengths[rows].tolist(), added[rows].tolist())]
+        plain = [use.by_word and w.rfind(b" ") == 0 and RAW_MARK not in w for w in words]
+        others = [w.decode() for w, one in zip(words, plain) if not one]
+        joined = b"".join(w for w, one in zip(words, plain) if one).decode()
+        ids = [np.array(own, np.int32) for own in use.encode([joined, *others])]
+        if verify:
+            check(use, [joined, *others], ids)
+        together = ids[0].tobytes()
+        bounds = (4 * np.append(np.flatnonzero(use.opens[ids[0]]), len(ids[0]))).tolist()
+        spans, rest = zip(bounds, bounds[1:]), iter(ids[1:])
+        for one in plain:
+            if one:
+                a, b = next(spans)
+                yield together[a:b]
+            else:
+                yield next(rest).tobytes()
+
+
+def check(use: Backend, texts: list[str], ids: list[np.ndarray]) -> None:
     """Compare with SentencePiece, which adds the first marker itself."""
     if use.prefix:
-        pairs = [(w[1:], i) for w, i in zip(words, ids) if len(w) > 1 and w[0] == " "]
-        words, ids = [w for w, _ in pairs], [i for _, i in pairs]
-    for word, ours, theirs in zip(words, ids, use.reference.encode(words, num_threads=1)):
-        if ours != theirs:
-            raise ValueError(f"{word!r} has ids {ours}, but SentencePiece gives {theirs}")
+        pairs = [(t[1:], i) for t, i in zip(texts, ids) if len(t) > 1 and t[0] == " "]
+        texts, ids = [t for t, _ in pairs], [i for _, i in pairs]
+    for text, ours, theirs in zip(texts, ids, use.reference.encode(texts, num_threads=1)):
+        if not np.array_equal(ours, theirs):
+            raise ValueError(f"the ids of {text[:200]!r} differ from those of SentencePiece")
 
 
 def decode_ids(ids: np.ndarray, bounds: np.ndarray, model: bytes) -> pa.Array:
