@@ -121,7 +121,7 @@ def pack_ids(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, length: int
 
 
 def pack(docs: DataFrame, model: bytes, length: int = 2048, pad: int = 0, end: int | None = 2,
-         doc_id: str = "doc_id", text: str = "text", shard_bytes: int = 24 << 20) -> DataFrame:
+         doc_id: str = "doc_id", text: str = "text", shard_bytes: int = 8 << 20) -> DataFrame:
     """Tokenize the texts with a SentencePiece model and pack them, ``end`` after each.
 
     ``shard_bytes`` is the amount of text that is packed together.
