@@ -153,7 +153,7 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, columns: list[str] | Non
 
     def searching(phrases: Phrases, names: list[str]):
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches, "text", 16 << 20):
+            for batch in text_batches(batches, "text", 8 << 20):
                 counts, bounds, hit, items = search_shard(batch.column("text"), phrases)
                 if "spans" in batch.schema.names:  # found in the blocks before
                     for k, (spans, earlier) in enumerate(zip(batch.column("spans").to_pylist(),

@@ -40,7 +40,7 @@ MARK = "▁"
 RAW_MARK = MARK.encode()
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 AT_ONCE = 16_384
 
 
@@ -170,14 +170,15 @@ def encode_words(use: Backend, raw: bytes, starts: np.ndarray, lengths: np.ndarr
                  added: np.ndarray, verify: bool) -> Iterator[bytes]:
     """The ids of each word as 32-bit integers, some thousand words at a time.
 
-    Words that hold one marker, at their start, are encoded as one text: each piece
+    Words that start with their only marker are encoded as one text: each piece
     that starts with the marker then begins the next word.
     """
     for part in range(0, len(starts), AT_ONCE):
         rows = slice(part, part + AT_ONCE)
         words = [b" " * extra + raw[a:a + n] for a, n, extra in
                  zip(starts[rows].tolist(), lengths[rows].tolist(), added[rows].tolist())]
-        plain = [use.by_word and w.rfind(b" ") == 0 and RAW_MARK not in w for w in words]
+        plain = [use.by_word and len(w) > 1 and w.rfind(b" ") == 0 and RAW_MARK not in w
+                 for w in words]
         others = [w.decode() for w, one in zip(words, plain) if not one]
         joined = b"".join(w for w, one in zip(words, plain) if one).decode()
         ids = [np.array(own, np.int32) for own in use.encode([joined, *others])]

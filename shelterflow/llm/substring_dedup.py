@@ -343,7 +343,7 @@ def deduplicate(docs: DataFrame, columns: list[str] | None = None, doc_id: str =
 
 def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents with repeated passages cut out of their texts; emptied ones go."""
-    found = deduplicate(docs, text=text)
+    found = deduplicate(docs, [c for c in docs.columns if c != text], text=text)
     columns = [F.col("kept").alias(c) if c == text else F.col(f"document.`{c}`").alias(c)
                for c in docs.columns]
     return found.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))

@@ -135,7 +135,7 @@ def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(total[bounds])
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], text: str, size: int = 8 << 20
+def text_batches(batches: Iterable[pa.RecordBatch], text: str, size: int = 4 << 20
                  ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text, however long each text is."""
     held: list[pa.RecordBatch] = []
@@ -162,3 +162,5 @@ def text_batches(batches: Iterable[pa.RecordBatch], text: str, size: int = 8 <<
                 held, held_size = [], 0
     if held:
         yield joined()
+    # Workers outlive their task; what Arrow keeps for reuse would add up between stages.
+    pa.default_memory_pool().release_unused()
