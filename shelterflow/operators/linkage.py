@@ -3,7 +3,7 @@
 Ids and photo URLs form a bipartite graph. Each round propagates the smallest
 id label across it with two aggregates (per URL, then per id), so a URL shared
 by a huge number of ids is combined map-side like any other key. Rounds
-continue until no label changes; the working labels are checkpointed to the
+continue until no label changes; the working labels are written to the
 session's checkpoint folder every few rounds to keep the plan short and to
 survive lost executors.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelterflow.session import checkpoint_root
+from shelterflow.session import stored
 
 
 def connected_components(edges: DataFrame, node: str = "animals_id", via: str = "url",
@@ -22,8 +22,7 @@ def connected_components(edges: DataFrame, node: str = "animals_id", via: str =
 
     ``edges`` holds distinct (node, via) pairs. Iterates to convergence.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select(node, via).distinct().checkpoint()
+    edges = stored(edges.select(node, via).distinct(), "edges")
     labels = edges.select(node).distinct().withColumn("component", F.col(node))
     rounds = 0
     while True:
@@ -33,7 +32,7 @@ def connected_components(edges: DataFrame, node: str = "animals_id", via: str =
                       .agg(F.min("via_component").alias("component")))
         rounds += 1
         if rounds % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
+            new_labels = stored(new_labels, "labels")
         else:
             new_labels = new_labels.persist()
         changed = (new_labels.alias("n").join(labels.alias("o"), node)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "shelterflow",
@@ -61,5 +61,17 @@ def new_run_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """The same rows, read back from a table written under the checkpoint root.
+
+    This cuts the plan short and survives lost executors, like a checkpoint. A
+    checkpointed frame also keeps what its plan said about partitioning; joins of such
+    frames were seen to lose rows on several executors. A table carries no such claim.
+    """
+    path = new_run_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def table_path(sf_dir: str, name: str) -> str:
     return os.path.join(sf_dir, f"{name}.parquet")
