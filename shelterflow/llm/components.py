@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelterflow.session import checkpoint_root
+from shelterflow.session import stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -13,12 +13,13 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round takes the smallest label among a node's neighbours, combined before
     the shuffle, then the label of that label, so long chains close quickly. Every
-    round is checkpointed to the shared folder. Loops and repeated edges do no harm.
+    round is written to the shared folder. Loops and repeated edges do no harm.
     """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
+    edges = stored(edges.select("a", "b").distinct(), "edges")
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
-    labels = labels.select("node", F.least("node", "component").alias("component")).checkpoint()
+    labels = stored(labels.select("node", F.least("node", "component").alias("component")),
+                    "labels")
     while True:
         near = (both.join(labels, both.b == labels.node).groupBy("a")
                 .agg(F.min("component").alias("near")))
@@ -26,8 +27,8 @@ def components(edges: DataFrame) -> DataFrame:
                   .select("node", F.col("component").alias("old"),
                           F.least("component", "near").alias("next")))
         jump = closer.select(F.col("node").alias("via"), F.col("next").alias("jump"))
-        moved = (closer.join(jump, closer.next == jump.via)
-                 .select("node", "old", F.least("next", "jump").alias("component")).checkpoint())
+        moved = stored(closer.join(jump, closer.next == jump.via)
+                       .select("node", "old", F.least("next", "jump").alias("component")), "labels")
         labels = moved.select("node", "component")
         if moved.where(F.col("component") < F.col("old")).isEmpty():
             return labels
