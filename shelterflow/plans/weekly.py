@@ -89,16 +89,14 @@ def write_registry_version(target: DataFrame | None, staged_dogs: DataFrame, pul
                            path: str, days: int = 1) -> None:
     """Write ``target`` merged with one pull's staged dogs and expired, partitioned by flag.
 
-    With no target the pull creates the registry, failing if ``path`` exists.
+    With no target the pull creates the registry. A version at ``path`` is replaced: it was
+    left by a run that stopped before its marker made the version current.
     """
     ts = F.lit(pull).cast("timestamp")
     source = publish_source(staged_dogs)
-    if target is not None:
-        merged = expire(upsert(target, source, ts), ts, days)
-        tables.replace_table(merged.select(*schemas.REGISTRY_COLUMNS), path, ["active_indicator"])
-    else:
-        merged = expire(stamp_audit(source, ts), ts, days)
-        tables.create_table(merged.select(*schemas.REGISTRY_COLUMNS), path, ["active_indicator"])
+    merged = upsert(target, source, ts) if target is not None else stamp_audit(source, ts)
+    tables.replace_table(expire(merged, ts, days).select(*schemas.REGISTRY_COLUMNS), path,
+                         ["active_indicator"])
 
 
 def run_concurrently(actions: list[Callable[[], None]]) -> None:
@@ -182,10 +180,12 @@ class RegistryStore:
     def write_version(self, pull: dt.datetime, staged_dogs: DataFrame) -> str:
         """Merge one pull's staged dogs into the current registry and expire stale rows.
 
-        The first pull creates the registry (and fails if that version exists);
-        later pulls are a full outer join of the current version with the
-        pull's rows. Returns the folder of the new, not yet committed, version.
+        The first pull creates the registry; later pulls are a full outer join of
+        the current version with the pull's rows. A published pull is refused.
+        Returns the folder of the new, not yet committed, version.
         """
+        if any(done == pull for done, _ in self.published()):
+            raise PullRejected(f"{pull} is already published")
         target = self.current() if self.published() else None
         version = self.version_path(pull)
         write_registry_version(target, staged_dogs, pull, version, self.days)

@@ -38,6 +38,7 @@ def page_stream(spark: SparkSession, folder: str, pattern: str = "animal_pages*.
                 files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """A streaming DataFrame of animal page rows landing in ``folder``.
 
+    What matches ``pattern`` may be a Parquet file or a folder of part files.
     ``fmt="json"`` reads one JSON page document per file (the landing format of
     the listing API); the page's file_name is then the file's own name.
     """
@@ -46,13 +47,12 @@ def page_stream(spark: SparkSession, folder: str, pattern: str = "animal_pages*.
         reader = (spark.readStream.schema(ANIMAL_PAGE_BODY_DDL).option("multiLine", True)
                   .option("pathGlobFilter", pattern))
     else:
-        reader = (spark.readStream.schema(schemas.ANIMAL_PAGE_DDL)
-                  .option("pathGlobFilter", pattern))
+        reader = spark.readStream.schema(schemas.ANIMAL_PAGE_DDL)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fmt == "json":
         return reader.json(folder).withColumn("file_name", F.col("_metadata.file_name"))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def run_key(pull: dt.datetime) -> str:

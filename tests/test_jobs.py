@@ -101,13 +101,20 @@ def test_older_pull_is_rejected(spark, first_pulls):
         job.run(pulls=[pulls[0]])
 
 
-def test_creating_the_registry_twice_fails(spark, first_pulls):
+def test_stop_between_version_and_marker(spark, finished_job, first_pulls):
+    """For the first pull and a later one, the version without a marker is written again."""
     ctx, pulls = first_pulls
-    job = WeeklyLoad(spark, ctx.landed, run_root())
-    job.raw_to_stage(pulls[0])
-    job.store.write_version(pulls[0], job.read_stage(pulls[0], "dogs"))
-    with pytest.raises(Exception):
-        job.store.write_version(pulls[0], job.read_stage(pulls[0], "dogs"))
+    root = run_root()
+    for pull in pulls[:2]:
+        stopped = WeeklyLoad(spark, ctx.landed, root)
+        stopped.raw_to_stage(pull)
+        stopped.store.write_version(pull, stopped.read_stage(pull, "dogs"))
+        WeeklyLoad(spark, ctx.landed, root).run(pulls=[pull])
+    resumed = WeeklyLoad(spark, ctx.landed, root)
+    resumed.run(pulls=pulls)
+    assert rows_of_spark(resumed.registry()) == rows_of_spark(finished_job.registry())
+    with pytest.raises(PullRejected):
+        resumed.store.write_version(pulls[0], resumed.registry())
 
 
 def _stage_row(id_, name, **extra):

@@ -47,6 +47,13 @@ def _consume(spark, folder, root, consumers, after=None):
     return sink
 
 
+def test_stream_reads_a_table_folder(spark, sf_small, tmp_path):
+    pages = read_animal_pages(spark, os.path.join(sf_small, "animal_pages.parquet"))
+    pages.repartition(4).write.parquet(str(tmp_path / "animal_pages.parquet"))
+    for query in (streams.stream_listing_counts, streams.stream_late_pages):
+        assert rows_of_spark(query(spark, str(tmp_path))) == rows_of_spark(query(spark, sf_small))
+
+
 def test_batches_order_copies_and_restart_do_not_change_counts(spark, landing):
     data_dir, files = landing
     folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
