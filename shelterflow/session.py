@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "shelterflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session configured for the jobs: UTC clock, AQE on, no web UI.
 
     Checkpoint files are removed once nothing references them, so the
@@ -19,7 +19,6 @@ def build_session(master: str = "local[*]", app_name: str = "shelterflow",
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -29,6 +28,9 @@ def build_session(master: str = "local[*]", app_name: str = "shelterflow",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    # The number of shuffle partitions is the cluster's setting unless the caller names one.
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -45,12 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and it is
-    used as given. Only when it is unset (a local session, a test) is a fresh
-    folder created and registered as the checkpoint folder.
+    used as given. In a session on one machine a fresh folder is created when it is
+    unset; a cluster without it is an error, as executors would not see each other's files.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if sc.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelterflow-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
