@@ -1,9 +1,10 @@
 """Adoption-outcome model: how likely a listed dog is to leave as adopted soon.
 
-Examples are (animal, pull) rows of the per-pull reduced dog rows whose
-outcome window of ``horizon`` pulls is fully observed. The label is 1 when the
+Examples are (animal, pull) rows of the per-pull reduced dog rows that are still
+adoptable and whose outcome window of ``horizon`` pulls is fully observed. The label is 1 when the
 animal's last appearance falls within the window, before the latest pull, and
-shows status 'adopted'. Features are listing attributes. The model is Spark
+shows status 'adopted'. Features are listing attributes other than the status, which
+would tell the outcome; categories are hashed, so none are collected. The model is Spark
 ML logistic regression, trained distributed on all labelled rows; a held-out
 area under the ROC curve, from a split by hashed animal id so no animal is on
 both sides, is reported with the scores.
@@ -14,14 +15,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterflow.functions.columns import days_between_utc_dates, parse_published
 
-CATEGORICAL = ["age", "size", "coat", "status", "primary_breed", "primary_colors"]
+CATEGORICAL = ["age", "size", "coat", "primary_breed", "primary_colors"]
 FLAGS = ["mixed", "housetrained", "shots_current", "spayed_neutered", "special_needs",
          "good_with_children", "good_with_cats", "good_with_dogs"]
 PULL = "min_processed_date"
@@ -52,20 +53,18 @@ def labelled_examples(keyed: DataFrame, calendar: DataFrame, horizon: int = 4) -
     label = ((F.col("_last_index") - F.col("pull_index") < horizon)
              & (F.col("_last_index") < last_pull)
              & (F.col("_last_status") == "adopted")).cast("double")
-    return (last.where(F.col("pull_index") + horizon <= last_pull)
+    return (last.where((F.col("pull_index") + horizon <= last_pull)
+                       & (F.col("status") == "adoptable"))
             .withColumn("label", label))
 
 
 def pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + [f"{c}_num" for c in FLAGS]
-        + ["days_listed", "description_length"], outputCol="features")
+    categories = [f"{c}_cat" for c in CATEGORICAL]
+    hasher = FeatureHasher(
+        inputCols=categories + [f"{c}_num" for c in FLAGS] + ["days_listed", "description_length"],
+        outputCol="features", numFeatures=1 << 14, categoricalCols=categories)
     lr = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label")
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def holdout_auc(examples: DataFrame, folds: int = 5) -> float:
@@ -79,8 +78,8 @@ def holdout_auc(examples: DataFrame, folds: int = 5) -> float:
 
 
 def score_active(examples: DataFrame, active: DataFrame) -> DataFrame:
-    """Fit on every labelled example and score the active dogs."""
+    """Fit on every labelled example and score the active dogs that are still adoptable."""
     model = pipeline().fit(examples)
-    scored = model.transform(features(active))
+    scored = model.transform(features(active.where(F.col("status") == "adoptable")))
     return scored.select("animals_id", "organization_id", "age", "primary_breed",
                          vector_to_array("probability").getItem(1).alias("adoption_probability"))

@@ -143,6 +143,30 @@ def registry_as_of(stage: DataFrame, as_of: dt.datetime, days: int = 1) -> DataF
             .select(*schemas.REGISTRY_COLUMNS))
 
 
+def registry_after_each(stage: DataFrame, pulls: list[dt.datetime], days: int = 1) -> DataFrame:
+    """(as_of, registry row) for the registry after each of the pulls, in one pass.
+
+    An id's row from one pull stands until the id's next pull, and a NULL-id row for
+    ever, so each staged row is repeated once for each pull at which it stands.
+    """
+    from shelterflow.operators.collapse import latest_per_key
+    of_id = Window.partitionBy(KEY)
+    keyed = (latest_per_key(stage)
+             .withColumn("row_created", F.min(PULL).over(of_id))
+             .withColumn("_next", F.lead(PULL).over(of_id.orderBy(PULL))))
+    nulls = (stage.where(F.col(KEY).isNull()).select(*schemas.STAGE_ANIMAL_COLUMNS)
+             .withColumn("row_created", F.col(PULL))
+             .withColumn("_next", F.lit(None).cast("timestamp")))
+    stands = F.filter(F.array(*map(_lit_ts, pulls)), lambda s: (s >= F.col(PULL))
+                      & (F.col("_next").isNull() | (s < F.col("_next"))))
+    return (keyed.unionByName(nulls).withColumn("row_modified", F.col(PULL))
+            .withColumn("as_of", F.explode(stands))
+            .withColumn("active_indicator",
+                        F.when(F.col("row_modified") < expiry_cutoff(F.col("as_of"), days), 0)
+                        .otherwise(1).cast("int"))
+            .select("as_of", *schemas.REGISTRY_COLUMNS))
+
+
 def active_dogs(registry: DataFrame) -> DataFrame:
     """Registry rows that are active and have an id."""
     return registry.where((F.col("active_indicator") == 1) & F.col(KEY).isNotNull())

@@ -80,7 +80,7 @@ SELECT animals_id, group_id, CAST(n AS INTEGER) AS group_size FROM sized WHERE n
 
 
 def adoption_outcome_model(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
-    """Score active dogs by how likely they leave as adopted within four pulls.
+    """Score active, still adoptable dogs by how likely they leave as adopted within four pulls.
 
     The result carries the held-out area under the ROC curve of the same
     model family as a column, so a reader can judge the scores.

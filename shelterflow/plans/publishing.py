@@ -45,6 +45,16 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.registry()
 
 
+def registry_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None
+                   ) -> DataFrame:
+    """The registry as it stood after every pull, or after the pull ``as_of`` alone."""
+    ctx = Listings(spark, data_dir)
+    if as_of is not None:
+        return ctx.registry(as_of).select(F.lit(as_of).cast("timestamp").alias("as_of"), "*")
+    pulls = [row.snapshot_at for row in ctx.calendar.select("snapshot_at").collect()]
+    return reg.registry_after_each(ctx.stage_animals, pulls, ctx.days)
+
+
 def stage_to_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every pull; return the QC cohort rows appended after each pull."""
     job = _job(spark, data_dir, "stage-to-presentation")
