@@ -113,6 +113,18 @@ def registry_ddl() -> str:
 # ---------------------------------------------------------------- closed form
 
 
+def latest_rows(stage: DataFrame) -> DataFrame:
+    """Each non-NULL id's row from the latest pull it was in, with its first and last pull."""
+    order = [-F.unix_micros(F.col(PULL)), F.col("max_current_page").isNull(),
+             -F.col("max_current_page")] + [F.col(c) for c in schemas.ANIMAL_COLUMNS]
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                      *[F.col(c) for c in schemas.STAGE_ANIMAL_COLUMNS])
+    return (stage.where(F.col(KEY).isNotNull()).groupBy(KEY)
+            .agg(F.min(packed).alias("_row"), F.min(PULL).alias("row_created"))
+            .select(*[F.col(f"_row.{c}").alias(c) for c in schemas.STAGE_ANIMAL_COLUMNS],
+                    "row_created", F.col(f"_row.{PULL}").alias("row_modified")))
+
+
 def registry_as_of(stage: DataFrame, as_of: dt.datetime, days: int = 1) -> DataFrame:
     """The registry after publishing every pull up to ``as_of`` in order.
 
@@ -125,14 +137,7 @@ def registry_as_of(stage: DataFrame, as_of: dt.datetime, days: int = 1) -> DataF
     step before the shuffle.
     """
     upto = stage.where(F.col(PULL) <= _lit_ts(as_of))
-    order = [-F.unix_micros(F.col(PULL)), F.col("max_current_page").isNull(),
-             -F.col("max_current_page")] + [F.col(c) for c in schemas.ANIMAL_COLUMNS]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in schemas.STAGE_ANIMAL_COLUMNS])
-    keyed = (upto.where(F.col(KEY).isNotNull()).groupBy(KEY)
-             .agg(F.min(packed).alias("_row"), F.min(PULL).alias("row_created"))
-             .select(*[F.col(f"_row.{c}").alias(c) for c in schemas.STAGE_ANIMAL_COLUMNS],
-                     "row_created", F.col(f"_row.{PULL}").alias("row_modified")))
+    keyed = latest_rows(upto)
     nulls = (upto.where(F.col(KEY).isNull())
              .select(*schemas.STAGE_ANIMAL_COLUMNS,
                      F.col(PULL).alias("row_created"), F.col(PULL).alias("row_modified")))
@@ -167,6 +172,17 @@ def registry_after_each(stage: DataFrame, pulls: list[dt.datetime], days: int =
             .select("as_of", *schemas.REGISTRY_COLUMNS))
 
 
+def active_as_of(stage: DataFrame) -> DataFrame:
+    """Active registry rows with an id, from the pulls that expiry leaves active.
+
+    ``stage`` holds only pulls from the expiry cutoff on: whatever was seen in one of
+    them is active, and nothing else is. ``row_created`` would need older pulls and is
+    left out.
+    """
+    return (latest_rows(stage).withColumn("active_indicator", F.lit(1))
+            .select(*[c for c in schemas.REGISTRY_COLUMNS if c != "row_created"]))
+
+
 def active_dogs(registry: DataFrame) -> DataFrame:
     """Registry rows that are active and have an id."""
     return registry.where((F.col("active_indicator") == 1) & F.col(KEY).isNotNull())

@@ -8,8 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelterflow.functions.columns import expiry_cutoff
 from shelterflow.operators import collapse, reshape
-from shelterflow.operators.registry import active_dogs, pull_calendar, registry_as_of
+from shelterflow.operators.registry import active_as_of, pull_calendar, registry_as_of
 from shelterflow.session import use_utc
 from shelterflow.sources.landed import Landed
 
@@ -85,7 +86,10 @@ class Listings:
 
     @cached_property
     def active(self) -> DataFrame:
-        return active_dogs(self.registry())
+        """Active dogs of the latest pull; reads only the pulls that can hold any."""
+        cutoff = expiry_cutoff(F.lit(self.latest_pull), self.days)
+        pages = self.animal_pages.where(F.col("snapshot_at") >= cutoff)
+        return active_as_of(collapse.stage_animals(reshape.flatten_animals(pages, extras=False)))
 
     def stage_animals_of(self, pull: dt.datetime) -> DataFrame:
         """Stage rows of one pull, collapsed from that pull's pages only.

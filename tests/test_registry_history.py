@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shelterflow.operators.registry import active_dogs
 from shelterflow.plans import publishing
 from shelterflow.plans.context import Listings
 
@@ -17,3 +18,13 @@ def test_registry_after_each_pull_equals_the_registry_of_that_pull(spark, sf_sma
         one = publishing.registry_as_of(spark, sf_small, pull)
         both = every.where(F.col("as_of") == F.lit(pull))
         assert one.exceptAll(both).isEmpty() and both.exceptAll(one).isEmpty()
+
+
+def test_active_dogs_read_only_pulls_after_the_cutoff(spark, sf_small):
+    ctx = Listings(spark, sf_small)
+    known = active_dogs(ctx.registry()).drop("row_created")
+    active = ctx.active
+    assert active.columns == known.columns
+    assert known.exceptAll(active).isEmpty() and active.exceptAll(known).isEmpty()
+    plan = active._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(snapshot_at" in plan and plan.count("FileScan parquet") == 1
