@@ -28,7 +28,7 @@ def _sources(animal_pages: DataFrame, organization_pages: DataFrame, columns: li
 def present_pages(pages: DataFrame) -> DataFrame:
     """Distinct (snapshot_at, organization, page) of pages that hold records."""
     return (distinct_files(pages.select("file_name", "snapshot_at", "request", "pagination",
-                                        "error", F.col("animals").isNull().alias("_no_array")))
+                                        "error", F.col("animals.id").isNull().alias("_no_array")))
             .where(F.col("error").isNull() & ~F.col("_no_array"))
             .select("snapshot_at", F.col("request.organization").alias("organization"),
                     F.col("pagination.current_page").alias("page"))
@@ -102,8 +102,9 @@ def late_pages(animal_pages: DataFrame, organization_pages: DataFrame,
 
 def quarantine(animal_pages: DataFrame, organization_pages: DataFrame) -> DataFrame:
     """Items that cannot be staged: error bodies, pages without records, records without id."""
-    a = distinct_files(animal_pages)
-    o = distinct_files(organization_pages)
+    # Of the records only the ids are read.
+    a = distinct_files(animal_pages.withColumn("animals", F.col("animals.id")))
+    o = distinct_files(organization_pages.withColumn("organizations", F.col("organizations.id")))
 
     def page_level(df: DataFrame, source: str, records: str) -> DataFrame:
         return df.select(
@@ -115,7 +116,7 @@ def quarantine(animal_pages: DataFrame, organization_pages: DataFrame) -> DataFr
 
     null_ids = (a.where(F.col("error").isNull() & F.col("animals").isNotNull())
                 .select("file_name", "snapshot_at", F.posexplode("animals").alias("pos", "rec"))
-                .where(F.col("rec.id").isNull())
+                .where(F.col("rec").isNull())
                 .select(F.lit("animal_pages").alias("source"), "file_name", "snapshot_at",
                         F.lit("null_id").alias("reason"),
                         F.lit(None).cast("int").alias("error_status"),
@@ -218,7 +219,7 @@ def partial_pulls(pages: DataFrame, calendar: DataFrame) -> DataFrame:
     one empty pull.
     """
     files = distinct_files(pages.select("file_name", "snapshot_at", "request", "error",
-                                        F.size("animals").alias("n")))
+                                        F.size("animals.id").alias("n")))
     n = F.when(F.col("error").isNull(), F.greatest(F.col("n"), F.lit(0))).otherwise(0)
     idx = F.broadcast(calendar.select("snapshot_at", "pull_index"))
     seen = (files.groupBy(F.col("request.organization").alias("organization"), "snapshot_at")

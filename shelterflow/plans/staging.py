@@ -186,8 +186,8 @@ def _page_summary(pages: DataFrame, records: str, request_field: str) -> DataFra
     return pages.select(
         "file_name", "snapshot_at", "fetched_at",
         F.col("pagination.current_page").alias("current_page"),
-        F.size(records).alias("_n"),
-        F.col(records).isNull().alias("_null"),
+        F.size(f"{records}.id").alias("_n"),
+        F.col(f"{records}.id").isNull().alias("_null"),
         F.col("error.status").alias("error_status"),
         F.col(f"request.{request_field}").alias(request_field),
     ).select("file_name", "snapshot_at", "fetched_at", "current_page",

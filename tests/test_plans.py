@@ -55,3 +55,10 @@ def test_id_only_queries_read_only_ids(spark, sf_small):
 def test_latest_pull_filter_reaches_the_scan(spark, sf_small):
     text = physical(reports.photo_carousel(spark, sf_small))
     assert "PushedFilters: [IsNotNull(snapshot_at), EqualTo(snapshot_at" in text
+
+
+@pytest.mark.parametrize("query", [quality.page_gaps, quality.partial_pull_detection,
+                                   quality.quarantine_bad_pages, staging.read_animal_pages],
+                         ids=lambda q: q.__name__)
+def test_page_checks_do_not_read_descriptions(spark, sf_small, query):
+    assert "description" not in physical(query(spark, sf_small))
