@@ -7,10 +7,10 @@ byte fallback.
 
 If no piece reaches over the start of a word, a text's ids are those of its words
 one after another. Then each distinct word is encoded once, in batches that the
-library spreads over its threads, and the ids are put together by array lookups. A worker remembers up to
-``REMEMBERED`` short words from one batch to the next. With
-``verify``, each distinct word is also encoded by SentencePiece itself, and a
-difference stops the job.
+library spreads over its threads, and the ids are put together by array lookups. A
+worker remembers up to ``REMEMBERED`` short words from one batch to the next. With
+``verify``, each distinct word is also encoded by SentencePiece itself when it is first
+met, and a difference stops the job.
 
 Null and empty texts have no ids. Repeated rows each get theirs, and an empty table
 gives an empty result. Decoding returns the text that was encoded, except where the
