@@ -2,7 +2,7 @@
 
 A page is cut into blocks at block-level tags. The first pass labels a block as text
 or boilerplate from where it stands (navigation, footers, forms, adverts, comments and
-the like are boilerplate), its share of link text, its length and its share of stop
+the like are boilerplate, unless they wrap the article), its share of link text, its length and its share of stop
 words. Short blocks often stay undecided; the second pass gives them the label of the
 nearest decided block in the same part of the page, article or surroundings.
 
@@ -32,9 +32,9 @@ MARKUP = re.compile(
     r".*?(?:</(?P=raw)\s*+>|\Z)"
     r"""|<(?P<end>[/!?]?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>(?:"[^"<]*+"|'[^'<]*+'|[^<>])*+)>""",
     re.S | re.I)
-LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden=["']?true""",
-                    re.I)
+ATTRIBUTES = re.compile(
+    r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
+NOT_SHOWN = re.compile(r"\bdisplay\s*:\s*none\b", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label
@@ -42,14 +42,18 @@ INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i img
 SPACED = frozenset("br td th img input".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = frozenset("article main".split())
-OUTSIDE = frozenset("head nav header footer aside form menu dialog object".split())
-#: Words in class, id or role that mark a part of the page as boilerplate.
+OUTSIDE = frozenset("head nav header footer aside menu dialog object".split())
+#: Words in class, id or role that mark a part of the page as boilerplate. In has-sidebar or
+#: content-sidebar-wrap they tell of the layout instead.
 OUTSIDE_LABELS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|cookies?|disqus"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?!(?<=\bcontent[_-])sidebar)(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|cookies?|disqus"
     r"|footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager"
     r"|pagination|popup|promo\w*|recommend\w*|related|repl(?:y|ies)|search|shar(?:e|ing)|sidebar"
     r"|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])", re.I)
 
+#: Readers' comments can be longer than the article, and each can be an article element.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies))(?=$|[\s_-])", re.I)
+
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""a and are as at be but by for from has have he in is it not of on or that
     the this to was were which with you
@@ -69,12 +73,42 @@ class Block:
     main: bool
     outside: bool
 
+    @property
+    def weight(self) -> int:
+        """The length of the text without its links."""
+        return len(self.text) - self.linked
+
+
+@dataclass
+class Mark:
+    """A form, or an element whose labels tell of boilerplate."""
+
+    above: Mark | None
+    comments: bool
+    held: int = 0
+    wraps: bool = False
+
+    def release(self) -> None:
+        """It wraps the article, and so do the marked elements around it."""
+        mark: Mark | None = self
+        while mark and not mark.wraps:
+            mark.wraps, mark = True, mark.above
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    return (attributes.get("hidden", "false").lower() != "false"
+            or attributes.get("aria-hidden", "").lower() == "true"
+            or bool(NOT_SHOWN.search(attributes.get("style", ""))))
+
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, with white space collapsed."""
     found: list[Block] = []
     # Open elements that are neither inline nor void: (name, in the article, boilerplate).
     open_ = [("", False, False)]
+    # For each of them the innermost mark, and whether the mark could wrap the article there.
+    marks: list[tuple[Mark | None, bool]] = [(None, False)]
+    marked: list[tuple[Mark | None, bool]] = []
     names: Counter[str] = Counter()
     pieces: list[str] = []
     linked = links = at = 0
@@ -84,6 +118,7 @@ def blocks(page: str) -> list[Block]:
         text = " ".join("".join(pieces).split())
         if text:
             found.append(Block(text, linked, *open_[-1]))
+            marked.append(marks[-1])
         pieces.clear()
         linked = 0
 
@@ -107,6 +142,7 @@ def blocks(page: str) -> list[Block]:
         if match["end"] == "/":
             while names[name]:
                 ended = open_.pop()[0]
+                marks.pop()
                 names[ended] -= 1
                 if ended == name:
                     break
@@ -114,17 +150,49 @@ def blocks(page: str) -> list[Block]:
             links = 0
             if name in ("p", "li") and open_[-1][0] in ("p", name):
                 names[open_.pop()[0]] -= 1
+                marks.pop()
             _, main, outside = open_[-1]
-            labels = " ".join("".join(found) for found in LABELS.findall(match["rest"]))
-            outside |= (name in OUTSIDE or bool(OUTSIDE_LABELS.search(labels))
-                        or bool(HIDDEN.search(match["rest"]))) and name not in ("html", "body")
+            mark, wrapped = marks[-1]
+            attributes = {key.lower(): a or b or c
+                          for key, a, b, c in ATTRIBUTES.findall(match["rest"])}
+            labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+            if name == "body":
+                outside = False
+            elif name != "html":
+                outside |= name in OUTSIDE or is_hidden(attributes)
+                if name == "form" or name != "main" and OUTSIDE_LABELS.search(labels):
+                    mark, wrapped = Mark(mark, bool(COMMENTS.search(labels))), name == "form"
+            is_main = name in MAIN or "main" in labels.lower().split()
+            if name == "main" and mark and not outside:
+                mark.release()
             names[name] += 1
-            open_.append((name, main or name in MAIN or "main" in labels.lower().split(), outside))
+            open_.append((name, main or is_main, outside))
+            marks.append((mark, wrapped or is_main))
     pieces.append(html.unescape(page[at:]))
     close()
+    release_wrappers(found, marked)
+    for block, (mark, _) in zip(found, marked):
+        block.outside |= mark is not None and not mark.wraps
     return found
 
 
+def release_wrappers(found: list[Block], marked: list[tuple[Mark | None, bool]]) -> None:
+    """Release the marks that hold more of the article's text than there is without any mark."""
+    free = 0
+    for block, (mark, wrapped) in zip(found, marked):
+        if decide(block):
+            if mark is None or mark.wraps:
+                free += block.weight
+            elif wrapped:
+                mark.held += block.weight
+    for comments in (False, True):
+        for mark, _ in marked:
+            if mark and mark.comments == comments and mark.held > free:
+                mark.release()
+        if free or any(mark and mark.wraps for mark, _ in marked):
+            break
+
+
 def decide(block: Block) -> bool | None:
     """Whether a block is main text; None if it is too short to tell."""
     if block.outside:

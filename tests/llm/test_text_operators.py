@@ -208,6 +208,22 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("<p></p></div>") == ""
 
 
+STORY = "It is the story of the day, and it was told to all of them by the fire. " * 4
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div style="overflow:hidden"><article>{}</article></div>',
+    '<div class="overflow-hidden"><article>{}</article></div>',
+    '<div class="layout has-sidebar"><article>{}</article></div>',
+    '<div class="content-sidebar-wrap"><main>{}</main></div>',
+    '<form id="page"><div class="header-fixed"><article>{}</article></div></form>',
+    '<form id="page"><div>{}</div></form>'])
+def test_page_text_inside_wrappers(wrapper):
+    page = ("<body><nav>Menu</nav>" + wrapper + "<div hidden>" + STORY * 2 + "</div>"
+            '<div id="comments"><article>' + STORY * 2 + "</article></div></body>")
+    assert html_text.main_text(page.format(STORY)) == STORY.strip()
+
+
 def test_licences(spark, docs, empty):
     rows = [(1, "Some text.\nReleased under the MIT license!"), (2, "no licence here at all"), (3, None)]
     found = licence_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
