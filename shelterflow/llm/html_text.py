@@ -4,7 +4,8 @@ A page is cut into blocks at block-level tags. The first pass labels a block as
 or boilerplate from where it stands (navigation, footers, forms, adverts, comments and
 the like are boilerplate, unless they wrap the article), its share of link text, its length and its share of stop
 words. Short blocks often stay undecided; the second pass gives them the label of the
-nearest decided block in the same part of the page, article or surroundings.
+nearest decided block in the same part of the page, article or surroundings. The
+surroundings are left out if the article holds more main text than they do.
 
 Null and empty pages, and pages without text, give an empty text. Repeated pages each
 give theirs. Unclosed and stray tags are tolerated. Work grows in proportion to a
@@ -210,13 +211,16 @@ def decide(block: Block) -> bool | None:
 def main_text(page: str | None) -> str:
     """The blocks of main text, joined by empty lines."""
     found = blocks(page or "")
-    has_main = any(b.main and not b.outside for b in found)
+    article = 0
     kept: dict[int, str] = {}
     for part in (True, False):
-        if has_main and not part:
-            continue
         own = [k for k, b in enumerate(found) if b.main == part and not b.outside]
         labels = [decide(found[k]) for k in own]
+        weight = sum(found[k].weight for k, label in zip(own, labels) if label)
+        if part:
+            article = weight
+        elif article > weight:
+            continue
         # Distance to, and label of, the nearest decided block before and after.
         before, after = [None] * len(own), [None] * len(own)
         for side, order in ((before, range(len(own))), (after, reversed(range(len(own))))):

@@ -224,6 +224,12 @@ def test_page_text_inside_wrappers(wrapper):
     assert html_text.main_text(page.format(STORY)) == STORY.strip()
 
 
+def test_page_text_beside_teasers():
+    teaser = "<article><h2>Next</h2><p>" + STORY[:75] + "</p></article>"
+    assert STORY.strip() in html_text.main_text(f"<div><p>{STORY}</p></div>{teaser}")
+    assert html_text.main_text(f"<article>{STORY}</article><p>{STORY[:150]}") == STORY.strip()
+
+
 def test_licences(spark, docs, empty):
     rows = [(1, "Some text.\nReleased under the MIT license!"), (2, "no licence here at all"), (3, None)]
     found = licence_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
