@@ -27,10 +27,17 @@ from pyspark.sql import types as T
 
 from shelterflow.llm.words import text_batches
 
+#: An svg, select or button is left out only if it is closed before the next one and, for svg,
+#: before HTML blocks go on. Otherwise just its tag is.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title|select|button)\b[^>]*+>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|title)\b[^>]*+>"
     r".*?(?:</(?P=raw)\s*+>|\Z)"
+    r"""|<svg\b(?:"[^"<]*+"|'[^'<]*+'|[^<>])*+(?<!/)>"""
+    r"[^<]*+(?:<(?!/?(?:svg|p|div|h[1-6]|[uo]l|li|table|article|main|section|body)\b)[^<]*+)*+"
+    r"</svg\s*+>"
+    r"|<(?P<control>select|button)\b[^>]*+>[^<]*+(?:<(?!/?(?P=control)\b)[^<]*+)*+"
+    r"</(?P=control)\s*+>"
     r"""|<(?P<end>[/!?]?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>(?:"[^"<]*+"|'[^'<]*+'|[^<>])*+)>""",
     re.S | re.I)
 ATTRIBUTES = re.compile(
@@ -39,7 +46,8 @@ NOT_SHOWN = re.compile(r"\bdisplay\s*:\s*none\b", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label
-    mark q s samp small span strike strong sub sup time tt u var wbr br td th""".split())
+    mark q s samp small span strike strong sub sup time tt u var wbr br td th
+    svg select button""".split())
 SPACED = frozenset("br td th img input".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = frozenset("article main".split())

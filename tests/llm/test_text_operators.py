@@ -230,6 +230,13 @@ def test_page_text_beside_teasers():
     assert html_text.main_text(f"<article>{STORY}</article><p>{STORY[:150]}") == STORY.strip()
 
 
+@pytest.mark.parametrize("name, left_open", [("svg", '<svg class="i" />'), ("svg", "<svg>"),
+                                             ("select", "<select>"), ("button", "<button>")])
+def test_page_text_behind_icons(name, left_open):
+    page = f"<article><p>{left_open}{STORY}</p><p><{name}>Icon</{name}>{STORY}</p></article>"
+    assert html_text.main_text(page) == f"{STORY.strip()}\n\n{STORY.strip()}"
+
+
 def test_licences(spark, docs, empty):
     rows = [(1, "Some text.\nReleased under the MIT license!"), (2, "no licence here at all"), (3, None)]
     found = licence_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
