@@ -6,6 +6,10 @@ coefficient of their sets of word pairs: twice the common pairs over all pairs.
 template can only reach the threshold if its number of pairs is near enough, so the
 others are left out before any pair is compared.
 
+A notice can also stand among other words. Where a word pair from the beginning of a
+template occurs, the words from there on are compared with that template: as many as it
+has, those up to its last word pair, and those up to the end of the sentence.
+
 Everything is one pass over the documents without a shuffle. Null and empty texts have
 no licence, as have templates of fewer than two words. Repeated rows each get their
 result.
@@ -13,6 +17,7 @@ result.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import DataFrame
@@ -52,28 +57,59 @@ TEMPLATES = [
 
 DICE = 0.8
 
+GAP = r"[^\p{L}\p{N}_]+"
+#: Pairs of these words are too frequent to look for.
+FREQUENT = frozenset("a and any as by in is it of on or that the this to you".split())
+
 
 def word_pairs(text: str) -> set[str]:
     words = re.findall(r"\w+", text.lower())
     return {f"{a} {b}" for a, b in zip(words, words[1:])}
 
 
+def first_pairs(text: str, dice: float) -> list[str]:
+    """Word pairs of a template, in order, of which any text similar enough has one."""
+    words = re.findall(r"\w+", text.lower())
+    pairs = list(dict.fromkeys(zip(words, words[1:])))
+    spare = len(pairs) - math.ceil(len(pairs) * dice / (2 - dice))
+    rare = [p for p in pairs if not FREQUENT.issuperset(p)] or pairs
+    return [" ".join(p) for p in rare[:spare + 1]]
+
+
+def windows(text: F.Column, starts: set[str], words: int) -> F.Column:
+    """The text from each of the word pairs on, up to a number of words; windows overlap."""
+    seconds: dict[str, list[str]] = {}
+    for start in sorted(starts):
+        first, second = start.split(" ")
+        seconds.setdefault(first, []).append(second)
+    pairs = "|".join(f"{first}{GAP}(?:{'|'.join(then)})" for first, then in seconds.items())
+    return F.regexp_extract_all(text, F.lit(
+        rf"(?<![\p{{L}}\p{{N}}_])(?=((?:{pairs})(?![\p{{L}}\p{{N}}_])"
+        rf"(?:[^\p{{L}}\p{{N}}_]++[\p{{L}}\p{{N}}_]++){{0,{words - 2}}}+[.!?]*+))"), F.lit(1))
+
+
 def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, text: str = "text",
          dice: float = DICE) -> DataFrame:
     """The documents with ``licences``, an array of (licence, dice), best match of each licence.
 
     An existing column of that name is replaced.
     """
-    pairs = [(name, sorted(word_pairs(t))) for name, t in templates if word_pairs(t)]
+    pairs = [(name, sorted(word_pairs(t)), first_pairs(t, dice), re.findall(r"\w+", t.lower()))
+             for name, t in templates if word_pairs(t)]
     known = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(len(p)).alias("size"),
-                               F.array(*map(F.lit, p)).alias("pairs")) for name, p in pairs])
+                               F.array(*map(F.lit, p)).alias("pairs"),
+                               F.array(*map(F.lit, starts)).alias("starts"),
+                               F.lit(len(words) - 1).alias("length"),
+                               F.lit(" ".join(words[-2:])).alias("last"))
+                      for name, p, starts, words in pairs])
     # Equal sets have a coefficient of 1; sets of sizes n < m reach 2n / (n + m) at most.
     reach = (2 - dice) / dice
-    fewest = min(len(p) for _, p in pairs) / reach
+    fewest = min(len(p) for _, p, *_ in pairs) / reach
     # A text repeats pairs at times, so it may have more words than distinct pairs.
-    most = 2 * max(len(p) for _, p in pairs) * reach + 1
+    most = 2 * max(len(p) for _, p, *_ in pairs) * reach + 1
 
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}_\n]+", " ")
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    plain = F.regexp_replace(lower, r"[^\p{L}\p{N}_\n]+", " ")
     parts = F.concat(F.split(plain, "\n"), F.split(plain, r"\n\s*\n"), F.array(plain))
     # Texts with more spaces than a template's match can have are not split into words.
     words = F.transform(
@@ -81,19 +117,44 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, text: st
             parts, lambda p: F.length(F.substring_index(p, " ", int(most) + 1)) == F.length(p))),
         lambda p: F.split(F.trim(F.translate(p, "\n", " ")), " +"))
     close = F.filter(words, lambda w: (F.size(w) > fewest) & (F.size(w) <= most))
-    sets = F.transform(close, lambda w: F.array_distinct(F.zip_with(
-        F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)),
-        lambda a, b: F.concat_ws(" ", a, b))))
+
+    def paired(w: F.Column) -> F.Column:
+        return F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)),
+                          lambda a, b: F.concat_ws(" ", a, b))
+
+    def similar(own: F.Column, t: F.Column) -> F.Column:
+        return 2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + t["size"])
 
     def compared(own: F.Column) -> F.Column:
         candidates = F.filter(known, lambda t: (t["size"] <= reach * F.size(own))
                               & (F.size(own) <= reach * t["size"]))
+        return F.transform(candidates, lambda t: F.struct(
+            t["licence"].alias("licence"), similar(own, t).alias("dice")))
+
+    def split(window: F.Column) -> F.Column:
+        return F.split(F.trim(F.regexp_replace(window, GAP, " ")), " ")
+
+    def compared_from_start(window: F.Column) -> F.Column:
+        candidates = F.filter(known, lambda t: F.array_contains(t["starts"], window["pairs"][0]))
         return F.transform(candidates, lambda t: F.struct(
             t["licence"].alias("licence"),
-            (2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + t["size"]))
+            F.array_max(F.transform(
+                F.array(t["length"], F.array_position(window["pairs"], t["last"]).cast("int"),
+                        window["sentence"]),
+                lambda n: similar(F.array_distinct(F.slice(window["pairs"], 1, n)), t)))
             .alias("dice")))
 
-    found = F.filter(F.flatten(F.transform(sets, compared)), lambda m: m["dice"] >= dice)
+    longest = int(reach * max(len(words) for *_, words in pairs)) + 1
+    starting = F.transform(
+        F.array_distinct(windows(lower, {p for _, _, starts, _ in pairs for p in starts}, longest)),
+        lambda w: F.struct(
+            paired(split(w)).alias("pairs"),
+            (F.size(split(F.split(w, r"[.!?]+(?:\s|$)", 2)[0])) - 1).alias("sentence")))
+    matches = F.transform(
+        F.concat(F.transform(F.transform(close, lambda w: F.array_distinct(paired(w))), compared),
+                 F.transform(starting, compared_from_start)),
+        lambda part: F.filter(part, lambda m: m["dice"] >= dice))
+    found = F.flatten(matches)
     names = F.array_sort(F.array_distinct(F.transform("found", lambda m: m["licence"])))
     best = F.transform(names, lambda n: F.struct(n.alias("licence"), F.array_max(F.transform(
         F.filter("found", lambda m: m["licence"] == n), lambda m: m["dice"])).alias("dice")))

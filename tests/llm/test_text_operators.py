@@ -242,3 +242,18 @@ def test_licences(spark, docs, empty):
     found = licence_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: [m.licence for m in r.licences] for r in found} == {1: ["MIT"], 2: [], 3: []}
     assert licence_scan.scan(docs).count() == docs.count() and licence_scan.scan(empty).count() == 0
+
+
+def found_licences(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(licence_scan.scan(docs).collect(), key=lambda r: r.doc_id)
+    return [[m.licence for m in r.licences] for r in rows]
+
+
+def test_licences_among_other_words(spark):
+    assert found_licences(spark, [
+        "This work is licensed under CC BY 4.0.", "Copyright 2024 Example Ltd. All rights reserved.",
+        "It was a fine day for all of us. Released under the MIT License. Then it rained.",
+        "Intro. " + " ".join(licence_scan.TEMPLATES[2][1].split()) + " the notice is kept. " * 50,
+        "All rights are gone, and nobody reserved a table."]) == [
+            ["CC-BY-4.0"], ["Proprietary"], ["MIT"], ["MIT"], []]
