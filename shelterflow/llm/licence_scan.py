@@ -10,6 +10,10 @@ A notice can also stand among other words. Where a word pair from the beginning
 template occurs, the words from there on are compared with that template: as many as it
 has, those up to its last word pair, and those up to the end of the sentence.
 
+Versions of a licence differ in few words, so each compared part counts only for the
+licence most like it. A part that is equally like several, such as a line that ends
+before the version, counts for them only if no other part tells which one it is.
+
 Everything is one pass over the documents without a shuffle. Null and empty texts have
 no licence, as have templates of fewer than two words. Repeated rows each get their
 result.
@@ -37,6 +41,9 @@ TEMPLATES = [
         this file except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0"""),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the
+        terms of the GNU General Public License as published by the Free Software Foundation;
+        either version 2 of the License, or (at your option) any later version."""),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the
         terms of the GNU General Public License as published by the Free Software Foundation,
@@ -154,10 +161,20 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, text: st
         F.concat(F.transform(F.transform(close, lambda w: F.array_distinct(paired(w))), compared),
                  F.transform(starting, compared_from_start)),
         lambda part: F.filter(part, lambda m: m["dice"] >= dice))
-    found = F.flatten(matches)
+    matches = F.transform(F.filter(matches, lambda part: F.size(part) > 0), lambda part: F.filter(
+        part, lambda m: m["dice"] == F.array_max(F.transform(part, lambda o: o["dice"]))))
+
+    def licences(part: F.Column) -> F.Column:
+        return F.array_distinct(F.transform(part, lambda m: m["licence"]))
+
+    certain = F.flatten(F.filter(F.transform("matches", licences), lambda names: F.size(names) == 1))
+    found = F.flatten(F.filter("matches", lambda part: (F.size(licences(part)) == 1)
+                               | ~F.arrays_overlap(licences(part), "certain")))
     names = F.array_sort(F.array_distinct(F.transform("found", lambda m: m["licence"])))
     best = F.transform(names, lambda n: F.struct(n.alias("licence"), F.array_max(F.transform(
         F.filter("found", lambda m: m["licence"] == n), lambda m: m["dice"])).alias("dice")))
     others = [c for c in docs.columns if c.lower() != "licences"]
-    return (docs.select(F.struct(*others).alias("document"), found.alias("found"))
+    return (docs.select(F.struct(*others).alias("document"), matches.alias("matches"))
+            .select("document", "matches", certain.alias("certain"))
+            .select("document", found.alias("found"))
             .select("document.*", best.alias("licences")))

@@ -257,3 +257,13 @@ def test_licences_among_other_words(spark):
         "Intro. " + " ".join(licence_scan.TEMPLATES[2][1].split()) + " the notice is kept. " * 50,
         "All rights are gone, and nobody reserved a table."]) == [
             ["CC-BY-4.0"], ["Proprietary"], ["MIT"], ["MIT"], []]
+
+
+def test_licence_versions(spark):
+    notice = "This work is licensed under the GNU General Public License,{}version {}."
+    long = ("This program is free software; you can redistribute it and/or modify it under the terms "
+            "of the GNU General Public License as published by the Free Software Foundation; either "
+            "version {} of the License, or (at your option) any later version.")
+    assert found_licences(spark, [text for v in (2, 3) for text in (
+        notice.format(" ", v), notice.format("\n", v), "See here. " + notice.format(" ", v) + " Bye.",
+        long.format(v))]) == [["GPL-2.0"]] * 4 + [["GPL-3.0"]] * 4
