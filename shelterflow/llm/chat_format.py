@@ -2,7 +2,8 @@
 
 A table's layout is told by its fingerprint, a hash of its nested field paths. The
 fingerprint selects a declared mapping to canonical turns (role, text). A new layout
-is one more entry in ``LAYOUTS``; nothing else changes.
+is one more entry in ``LAYOUTS``; nothing else changes. In a table that unites several
+layouts, each row is read by the layout whose fields it fills.
 
 The template puts each turn between control strings::
 
@@ -27,6 +28,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,25 +73,43 @@ def fingerprint(paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS.items()}
+FINGERPRINTS = {fingerprint(paths): paths for paths in LAYOUTS}
 
 
-def select_mapping(schema: T.StructType) -> tuple[str, str]:
-    """The mapping for a table: by its fingerprint, else the largest layout it contains."""
+def select_layouts(schema: T.StructType) -> list[tuple[str, ...]]:
+    """The layouts of a table: by its fingerprint, else all that it contains, largest first."""
     paths = set(field_paths(schema))
     known = {p for layout in LAYOUTS for p in layout}
-    found = MAPPINGS.get(fingerprint(paths & known))
-    if found is None:
-        inside = [layout for layout in LAYOUTS if paths.issuperset(layout)]
-        if not inside:
-            raise ValueError(f"no chat layout has the fields {', '.join(sorted(paths))}")
-        found = LAYOUTS[max(inside, key=len)]
-    return found
-
-
-def canonical_turns(records: DataFrame) -> DataFrame:
-    """(conv_id, turns) with turns as an array of (role, text)."""
-    conv_id, turns = select_mapping(records.schema)
+    exact = FINGERPRINTS.get(fingerprint(paths & known))
+    inside = [exact] if exact else [layout for layout in LAYOUTS if paths.issuperset(layout)]
+    if not inside:
+        raise ValueError(f"no chat layout has the fields {', '.join(sorted(paths))}")
+    return sorted(inside, key=len, reverse=True)
+
+
+def filled_layout(layouts: list[tuple[str, ...]], schema: T.StructType) -> F.Column:
+    """The position of the layout that a row fills: wholly, else in part, else its id alone."""
+    types = {field.name.lower(): field.dataType for field in schema}
+
+    def filled(name: str) -> F.Column:
+        if isinstance(types[name], T.ArrayType):
+            found = F.size(name) > 0
+        elif isinstance(types[name], T.StringType):
+            found = F.col(name) != ""
+        else:
+            found = F.col(name).isNotNull()
+        return F.coalesce(found, F.lit(False))
+
+    fields = [[filled(name) for name in sorted({p.split("[")[0] for p in layout[1:]})]
+              for layout in layouts]
+    ids = [F.col(layout[0]).isNotNull() for layout in layouts]
+    tests = [*(reduce(and_, f) for f in fields), *(reduce(or_, f) for f in fields), *ids]
+    return F.coalesce(*[F.when(test, k % len(layouts)) for k, test in enumerate(tests)], F.lit(0))
+
+
+def turns_of(records: DataFrame, layout: tuple[str, ...]) -> DataFrame:
+    """(conv_id, turns) of records that have one layout."""
+    conv_id, turns = LAYOUTS[layout]
     rows = records.select(F.expr(conv_id).alias("conv_id"), F.expr(turns).alias("turns"))
     if isinstance(rows.schema["turns"].dataType, T.StructType):
         rows = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list("turns")).alias("turns"))
@@ -98,6 +119,16 @@ def canonical_turns(records: DataFrame) -> DataFrame:
             F.coalesce(t["text"], F.lit("")).alias("text"))).alias("turns"))
 
 
+def canonical_turns(records: DataFrame) -> DataFrame:
+    """(conv_id, turns) with turns as an array of (role, text)."""
+    layouts = select_layouts(records.schema)
+    if len(layouts) == 1:
+        return turns_of(records, layouts[0])
+    own = filled_layout(layouts, records.schema)
+    return reduce(DataFrame.unionByName, [turns_of(records.where(own == k), layout)
+                                          for k, layout in enumerate(layouts)])
+
+
 def escape(text: F.Column) -> F.Column:
     return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 

@@ -198,6 +198,24 @@ def test_chats_of_every_layout(spark):
     assert chat_format.round_trip(turns.limit(0)).count() == 0
 
 
+def test_chats_of_several_layouts_in_one_table(spark):
+    """Made-up conversations, each in the fields of another layout."""
+    table = spark.createDataFrame(
+        [(1, "q", "a", None, None, None, None, None),
+         (2, None, None, [("user", "q"), ("assistant", "a")], None, None, None, None),
+         (3, "q", "a", [], None, None, None, None),
+         (None, None, None, None, 4, 1, "assistant", "a"),
+         (None, None, None, None, 4, 0, "user", "q"),
+         (5, None, None, None, None, None, None, None)],
+        "id long, prompt string, response string, messages array<struct<role: string, content: string>>,"
+        "conv_id long, turn long, role string, text string")
+    turns = [("user", "q"), ("assistant", "a")]
+    for columns, ids in ((table.columns, {1, 2, 3, 4}), (table.columns[:4], {1, 2, 3})):
+        found = {r.conv_id: [tuple(t) for t in r.turns]
+                 for r in chat_format.canonical_turns(table.select(columns)).collect()}
+        assert {k: found[k] for k in ids} == dict.fromkeys(ids, turns) and 5 in found
+
+
 def test_page_text():
     page = """<body><nav><a href=x>Menu</a></nav><div class="cookie-notice">We use cookies.</div>
         <article><h1>Title</h1><p>It is the first &amp; the longest of all the texts on the page, with
