@@ -138,6 +138,13 @@ def test_similar_documents(docs, texts, empty, options):
     assert ngram_join.one_of_each(docs).columns == docs.columns
 
 
+def test_different_texts_under_one_id_are_kept(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in ("one", "two", "three")]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0]), (3, texts[1]), (4, texts[2])]
+    kept = ngram_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_sentencepiece_round_trip_and_packing(docs, empty):
     model = tokenizer_model()
     reference = sentencepiece.SentencePieceProcessor(
