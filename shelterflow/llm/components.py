@@ -13,7 +13,9 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round takes the smallest label among a node's neighbours, combined before
     the shuffle, then the label of that label, so long chains close quickly. Every
-    round is written to the shared folder. Loops and repeated edges do no harm.
+    step is written to the shared folder. Both joins thus read plain tables, and Spark
+    can split the partition of a label that very many nodes share. Loops and repeated
+    edges do no harm.
     """
     edges = stored(edges.select("a", "b").distinct(), "edges")
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -23,9 +25,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         near = (both.join(labels, both.b == labels.node).groupBy("a")
                 .agg(F.min("component").alias("near")))
-        closer = (labels.join(near, labels.node == near.a)
-                  .select("node", F.col("component").alias("old"),
-                          F.least("component", "near").alias("next")))
+        closer = stored(labels.join(near, labels.node == near.a)
+                        .select("node", F.col("component").alias("old"),
+                                F.least("component", "near").alias("next")), "closer")
         jump = closer.select(F.col("node").alias("via"), F.col("next").alias("jump"))
         moved = stored(closer.join(jump, closer.next == jump.via)
                        .select("node", "old", F.least("next", "jump").alias("component")), "labels")

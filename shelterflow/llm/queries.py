@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelterflow.llm import (decontamination, html_text, licence_scan, ngram_join,
-                             quality_classifier, quality_rules, sentencepiece_text,
-                             substring_dedup, token_packing)
+from shelterflow.llm import (decontamination, embedding_links, html_text, infill, licence_scan,
+                             ngram_join, quality_classifier, quality_rules, sentencepiece_text,
+                             substring_dedup, token_packing, whitening)
 from shelterflow.session import table_path
 
 MODEL = "piece_bpe_32k.model"
@@ -94,3 +94,20 @@ def licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences whose notice or text each document contains."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return licence_scan.scan(docs).select("doc_id", "licences")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the component of each vector under a cosine of 0.95 or more."""
+    return embedding_links.link(_table(spark, data_dir, "embeddings"))
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests."""
+    rows = infill.transform(_table(spark, data_dir, "documents"), ["doc_id"])
+    return rows.select("document.doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       "output_sha256", "restored_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest components of each vector, whitened."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))

@@ -164,3 +164,21 @@ def text_batches(batches: Iterable[pa.RecordBatch], text: str, size: int = 4 <<
         yield joined()
     # Workers outlive their task; what Arrow keeps for reuse would add up between stages.
     pa.default_memory_pool().release_unused()
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Whole groups of consecutive equal keys, about ``rows`` rows at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            table = pa.Table.from_batches(held).combine_chunks()
+            keys = table.column(key).to_numpy()
+            cut = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
+            if cut:
+                yield table.slice(0, cut)
+            held = table.slice(cut).to_batches()
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
