@@ -114,8 +114,10 @@ def test_repeated_passages(docs, empty, options):
     assert substring_dedup.without_repeats(empty).count() == 0
 
 
-@pytest.mark.parametrize("options", [{}, {"cell": 7, "block": 5}])
-def test_similar_documents(docs, texts, empty, options):
+@pytest.mark.parametrize("options,representatives",
+                         [({}, 64), ({"cell": 7, "block": 5}, 64), ({"cell": 7, "block": 5}, 1)])
+def test_similar_documents(docs, texts, empty, options, representatives, monkeypatch):
+    monkeypatch.setattr(ngram_join, "REPRESENTATIVES", representatives)
     sets = []
     for doc, text in texts:
         words = WORD.findall((text or "").lower())
