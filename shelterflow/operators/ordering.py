@@ -1,7 +1,7 @@
 """Exact 1-based positions in a global sort order, computed in parallel.
 
 An unpartitioned window would move every row to one task. Instead rows are
-range-partitioned on the sort key and checkpointed (so the partition of each
+range-partitioned on the sort key and written (so the partition of each
 row is fixed), each partition's row count is taken, and a row's position is
 its rank inside its partition plus the rows in all earlier partitions. The
 only data gathered in one place is one count per partition.
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelterflow.session import checkpoint_root
+from shelterflow.session import stored
 
 
 def global_position(df: DataFrame, order: Sequence[str | Column], name: str = "position",
@@ -30,12 +30,10 @@ def global_position(df: DataFrame, order: Sequence[str | Column], name: str = "p
     meets in a partition, which is bounded by partitions + groups.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.repartitionByRange(n, *[F.col(b) for b in by], *order_cols)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = stored(df.repartitionByRange(n, *[F.col(b) for b in by], *order_cols)
+                    .withColumn("_part", F.spark_partition_id()), "ranges")
     sizes = ranged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = (Window.partitionBy(*by).orderBy("_part")
                .rowsBetween(Window.unboundedPreceding, -1))

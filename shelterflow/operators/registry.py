@@ -52,9 +52,13 @@ def publish_source(stage_pull: DataFrame) -> DataFrame:
     return latest_per_key(stage_pull).unionByName(nulls)
 
 
-def upsert(target: DataFrame, source: DataFrame, now: dt.datetime | Column) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, now: dt.datetime | Column,
+           archive: DataFrame | None = None) -> DataFrame:
     """Merge ``source`` (unique non-NULL keys, plus NULL-key rows) into the registry ``target``.
 
+    ``archive`` holds (animals_id, row_created) of rows that are no longer in the target; an id
+    that returns from there keeps its first row_created.
+
     A full outer equi-join: both sides shuffle once on animals_id. Each output
     column is chosen by which side is present, never by coalescing values, so
     a NULL in the source overwrites the target's value. NULL keys never
@@ -69,13 +73,18 @@ def upsert(target: DataFrame, source: DataFrame, now: dt.datetime | Column) -> D
          .withColumn("_in_t", F.lit(True)).alias("t"))
     s = (source.where(F.col(KEY).isNotNull()).select(*schemas.STAGE_ANIMAL_COLUMNS)
          .withColumn("_in_s", F.lit(True)).alias("s"))
+    first_seen = ts
+    if archive is not None:
+        known = archive.groupBy(KEY).agg(F.min("row_created").alias("_first_seen"))
+        s = s.join(known, KEY, "left").alias("s")
+        first_seen = F.coalesce("s._first_seen", ts)
     joined = t.join(s, F.col(f"t.{KEY}") == F.col(f"s.{KEY}"), "full_outer")
     in_s = F.col("s._in_s").isNotNull()
     in_t = F.col("t._in_t").isNotNull()
     cols = [F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
             for c in schemas.STAGE_ANIMAL_COLUMNS]
     cols += [
-        F.when(in_t, F.col("t.row_created")).otherwise(ts).alias("row_created"),
+        F.when(in_t, F.col("t.row_created")).otherwise(first_seen).alias("row_created"),
         F.when(in_s, ts).otherwise(F.col("t.row_modified")).alias("row_modified"),
         F.when(in_s, F.lit(1)).otherwise(F.col("t.active_indicator")).cast("int")
         .alias("active_indicator"),

@@ -10,6 +10,7 @@ staged rows, without replaying the merges.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ from shelterflow.plans.staging import REGISTRY_PRELUDE_SQL, SIGHTINGS_SQL, FLAT_
 from shelterflow.plans.staging import (FLAT_ORGANIZATIONS_SQL, LATEST_PER_KEY_SQL,
                                        NORMALIZED_TAG_SQL, STAGE_ANIMALS_SQL,
                                        STAGE_ORGANIZATIONS_SQL)
-from shelterflow.plans.weekly import StopRequested, WeeklyLoad
+from shelterflow.plans.weekly import REFERENCE_TABLES, StopRequested, WeeklyLoad
 from shelterflow.session import new_run_path
 from shelterflow.sources import tables
+from shelterflow.sources.landed import Landed
+from shelterflow.sources.landing_zone import LandingZone
 
 
 def _job(spark: SparkSession, data_dir: str, label: str, **kwargs) -> WeeklyLoad:
@@ -107,6 +110,34 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_every: int = 5) -
     return WeeklyLoad(spark, ctx.landed, root).registry()
 
 
+def load_files(spark: SparkSession, zone: str, root: str) -> WeeklyLoad:
+    """Run the weekly chain from the JSON page files of a landing zone.
+
+    Only pulls that ``root`` has not published are read. Returns the finished job.
+    """
+    files, pages = LandingZone(spark, zone), f"{root}/pages"
+    job = WeeklyLoad(spark, Landed(spark, pages), root)
+    landed = files.pulls()
+    pending = job.pending(landed) if landed else []
+    if pending:
+        files.convert(pages, pending)
+        job.run(pending)
+    return job
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str, database: str | None = None
+                         ) -> DataFrame:
+    """Run the weekly chain, then count each published table through its name."""
+    job = _job(spark, data_dir, "named")
+    job.database = database or "listings_" + job.root.rsplit("-", 1)[-1]
+    job.run()
+    counts = [spark.table(f"{job.database}.{name}").agg(
+        F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+        F.count(F.when(F.col("active_indicator") == 1, 1)).alias("active_rows"))
+        for name in ["dogs", *REFERENCE_TABLES, "qc_log"]]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the registry from the earliest pull, partitioned by the active flag."""
     job = _job(spark, data_dir, "initial-load")
@@ -123,7 +154,7 @@ def refresh_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     job.stage_organizations([latest])
     job.stage_animals([latest])
     job.refresh_reference_tables(latest)
-    return job.reference_table("organizations").select(
+    return job.reference_table("organizations", latest).select(
         *schemas.STAGE_ORGANIZATION_COLUMNS, *schemas.AUDIT_COLUMNS)
 
 
@@ -272,6 +303,13 @@ SELECT p.snapshot_at, d.dataset, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
 FROM pulls p CROSS JOIN datasets d
 LEFT JOIN counts c ON c.snapshot_at = p.snapshot_at AND c.dataset = d.dataset"""
 
+PUBLISH_NAMED_TABLES_SQL = f"""WITH staged AS ({RAW_TO_STAGE_SQL}),
+registry AS ({PUBLISH_SNAPSHOT_SQL}), qc AS ({STAGE_TO_PRESENTATION_SQL})
+SELECT dataset AS table_name, row_count, row_count AS active_rows FROM staged
+WHERE dataset <> 'dogs' AND snapshot_at = (SELECT MAX(snapshot_at) FROM animal_pages)
+UNION ALL SELECT 'dogs', COUNT(*), COUNT(*) FILTER (active_indicator = 1) FROM registry
+UNION ALL SELECT 'qc_log', COUNT(*), COUNT(*) FILTER (active_indicator = 1) FROM qc"""
+
 REFRESH_REFERENCE_TABLES_SQL = f"""WITH {SIGHTINGS_SQL}, {FLAT_ORGANIZATIONS_SQL},
 {STAGE_ORGANIZATIONS_SQL},
 latest AS (SELECT MAX(snapshot_at) AS s FROM organization_pages)

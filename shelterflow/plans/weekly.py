@@ -13,17 +13,19 @@ pull; a weekly run has one pull, a backfill many), and then, pull by pull in
 time order,
 
 4. publishes (a gated job first stops on a pull whose validation failed):
-   replaces the organization, photo, cropped-photo and tag tables,
-   merges the pull into the registry, expires stale rows, writes the new
-   registry version partitioned by active_indicator, appends QC counts and a
-   step log row, and finally records the pull as published.
+   writes the pull's organization, photo, cropped-photo, tag and dog-tag tables,
+   merges the pull into the active rows of the registry, expires stale rows, appends
+   QC counts and a step log row, and finally records the pull as published.
 
 Every write is keyed by its pull, so a rerun of a step replaces what that step
-wrote before and never adds duplicate rows. A registry version becomes visible
-only when the pull's published marker is written, after everything else, so a
-job that stops mid-pull leaves the last published registry in force. On
+wrote before and never adds duplicate rows. What a pull wrote becomes visible
+only when its published marker is written, after everything else, so a
+job that stops mid-pull leaves the last published tables in force. On
 restart, published pulls are skipped and a pull older than the last published
 one is rejected.
+
+With a ``database`` the tables also have names. All names read the pull that one view
+(``current_pull``) holds, so replacing that view switches them together.
 """
 
 from __future__ import annotations
@@ -47,23 +49,40 @@ from shelterflow.sources.landed import Landed
 
 STAGE_DATASETS = ["organizations", "dogs", "dog_photos", "dog_cropped_photos", "dog_tags",
                   "reference_tags"]
-REFERENCE_TABLES = {"organizations": "organizations", "dog_photos": "photos",
-                    "dog_cropped_photos": "cropped_photos", "reference_tags": "tags"}
+REFERENCE_TABLES = ["organizations", "dog_photos", "dog_cropped_photos", "reference_tags",
+                    "dog_tags"]
+
+
+COLUMN_TYPES = {
+    **dict.fromkeys(["animals_id", "current_page", "min_current_page", "max_current_page", "cnt",
+                     "sightings"], "BIGINT"),
+    **dict.fromkeys(["processed_date", "min_processed_date", "max_processed_date", "first_seen",
+                     "last_seen"], "TIMESTAMP"),
+    **dict.fromkeys(["mixed", "breed_unknown", "declawed", "housetrained", "shots_current",
+                     "spayed_neutered", "special_needs", "good_with_children", "good_with_cats",
+                     "good_with_dogs"], "BOOLEAN"),
+    "position": "INT"}
+
 
+def _stage_ddl(*columns: str) -> str:
+    return ", ".join(f"{c} {COLUMN_TYPES.get(c, 'STRING')}" for c in columns)
 
-def _stage_ddl(columns: list[str]) -> str:
-    types = {"animals_id": "BIGINT", "min_current_page": "BIGINT", "max_current_page": "BIGINT",
-             "cnt": "BIGINT", "min_processed_date": "TIMESTAMP", "max_processed_date": "TIMESTAMP"}
-    booleans = {"mixed", "breed_unknown", "declawed", "housetrained", "shots_current",
-                "spayed_neutered", "special_needs", "good_with_children", "good_with_cats",
-                "good_with_dogs"}
-    return ", ".join(f"{c} {'BOOLEAN' if c in booleans else types.get(c, 'STRING')}"
-                     for c in columns)
 
+SIZES = ["full", "large", "medium", "small"]
 
-# Declared schemas of the stage datasets that are partitioned by a text column.
-STAGE_DDL = {"dogs": _stage_ddl(schemas.STAGE_ANIMAL_COLUMNS) + ", organization_id_key STRING",
-             "organizations": _stage_ddl(schemas.STAGE_ORGANIZATION_COLUMNS) + ", city_key STRING"}
+# Declared schemas of the stage datasets. A dataset can be without rows in every pull, and
+# a text column used as a folder name would be read back as another type.
+STAGE_DDL = {
+    "dogs": _stage_ddl(*schemas.STAGE_ANIMAL_COLUMNS, "organization_id_key"),
+    "organizations": _stage_ddl(*schemas.STAGE_ORGANIZATION_COLUMNS, "city_key"),
+    "dog_photos": _stage_ddl(*schemas.ANIMAL_PARENT_COLUMNS, *[f"{s}_photo" for s in SIZES]),
+    "dog_cropped_photos": _stage_ddl(*schemas.ANIMAL_PARENT_COLUMNS,
+                                     *[f"primary_cropped_photos_{s}" for s in SIZES]),
+    "dog_tags": _stage_ddl("animals_id", "tags", "first_seen", "last_seen", "sightings"),
+    "reference_tags": _stage_ddl("position", "tags"),
+}
+
+QC_COLUMNS = ["row_created", "row_modified", "active_indicator", "cnt", "presentation_layer_done"]
 
 # A column that only carries each row's pull to the stage writer.
 PULL_CARRIER = "_pull"
@@ -129,23 +148,28 @@ def wall_clock() -> dt.datetime:
 
 @dataclass
 class RegistryStore:
-    """Versions of the registry, one folder per published pull, and the marker table.
+    """The registry of every published pull, and the marker table.
+
+    A pull writes the active rows in full, and of the inactive ones only those that it
+    expires. Dogs inactive for longer stay in the folder of the pull that expired them
+    and are not written again, however many pile up. A dog that comes back is noted in
+    ``returned``, which outdates its rows in older folders.
 
-    A version is written in full under its own folder; it becomes the current
-    registry only when :meth:`commit` appends the pull's marker, so readers
-    never see a half-written registry.
+    What a pull wrote becomes current only when :meth:`commit` appends its marker, so
+    readers never see a half-written registry.
     """
 
     spark: SparkSession
     root: str
     days: int = 1
-    _markers: list[tuple[dt.datetime, str]] | None = field(default=None, repr=False)
+    _markers: list[dt.datetime] | None = field(default=None, repr=False)
+    _written: list[str] = field(default_factory=list, repr=False)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def published(self) -> list[tuple[dt.datetime, str]]:
-        """(pull, version folder) of every published pull, oldest first.
+    def published(self) -> list[dt.datetime]:
+        """Every published pull, oldest first.
 
         Read from the marker table once and kept up to date by :meth:`commit`;
         one small row per published pull.
@@ -154,53 +178,93 @@ class RegistryStore:
             markers = self.path("published")
             self._markers = []
             if tables.table_exists(self.spark, markers):
-                rows = (self.spark.read.parquet(markers).select("snapshot_at", "registry_path")
+                rows = (self.spark.read.parquet(markers).select("snapshot_at").distinct()
                         .orderBy("snapshot_at").collect())
-                self._markers = [(r[0], r[1]) for r in rows]
+                self._markers = [r[0] for r in rows]
         return list(self._markers)
 
     def is_published(self, pull: dt.datetime) -> bool:
-        return any(p == pull for p, _ in self.published())
+        return pull in self.published()
 
     def check_order(self, pull: dt.datetime) -> None:
         published = self.published()
-        if published and pull < published[-1][0] and not self.is_published(pull):
-            raise PullRejected(f"pull {pull} is older than the last published {published[-1][0]}")
-
-    def version(self, path: str) -> DataFrame:
-        return self.spark.read.schema(registry_ddl()).parquet(path).select(
-            *schemas.REGISTRY_COLUMNS)
+        if published and pull < published[-1] and not self.is_published(pull):
+            raise PullRejected(f"pull {pull} is older than the last published {published[-1]}")
+
+    def rows_sql(self, run: str) -> str:
+        """The registry as of a run key, given as a SQL expression."""
+        columns = ", ".join(schemas.REGISTRY_COLUMNS)
+        rows, returned = (f"parquet.`{self.path(name)}`" for name in ("registry", "returned"))
+        return f"""
+            SELECT {columns} FROM {rows} WHERE run = {run} AND active_indicator = 1
+            UNION ALL
+            SELECT {columns} FROM {rows}
+            WHERE run <= {run} AND active_indicator = 0 AND animals_id IS NULL
+            UNION ALL
+            SELECT {columns} FROM {rows} LEFT JOIN
+              (SELECT animals_id AS returned_id, max(run) AS returned_run FROM {returned}
+               WHERE run <= {run} GROUP BY animals_id) ON animals_id = returned_id
+            WHERE run <= {run} AND active_indicator = 0 AND animals_id IS NOT NULL
+              AND (returned_run IS NULL OR returned_run < run)"""
+
+    def as_of(self, pull: dt.datetime) -> DataFrame:
+        """The whole registry after a pull that has been written."""
+        return self.spark.sql(self.rows_sql(f"'{pull_key(pull)}'"))
 
     def current(self) -> DataFrame:
         published = self.published()
         if not published:
             raise RuntimeError("no pull has been published")
-        return self.version(published[-1][1])
+        return self.as_of(published[-1])
 
-    def write_version(self, pull: dt.datetime, staged_dogs: DataFrame) -> str:
-        """Merge one pull's staged dogs into the current registry and expire stale rows.
+    def write_version(self, pull: dt.datetime, staged_dogs: DataFrame) -> None:
+        """Merge one pull's staged dogs into the active rows and expire stale ones.
 
-        The first pull creates the registry; later pulls are a full outer join of
-        the current version with the pull's rows. A published pull is refused.
-        Returns the folder of the new, not yet committed, version.
+        The first pull creates the registry. A later one reads the active rows of the
+        last, the ids and first-seen times of the inactive ones, and the pull. A
+        published pull is refused; one that was written but not committed is replaced.
         """
-        if any(done == pull for done, _ in self.published()):
+        if self.is_published(pull):
             raise PullRejected(f"{pull} is already published")
-        target = self.current() if self.published() else None
-        version = self.version_path(pull)
-        write_registry_version(target, staged_dogs, pull, version, self.days)
-        return version
-
-    def version_path(self, pull: dt.datetime) -> str:
-        return self.path("registry", f"run={pull_key(pull)}")
-
-    def commit(self, pull: dt.datetime, version: str) -> None:
-        """Make a written version current by appending the pull's marker."""
-        marker = self.spark.createDataFrame(
-            [(pull, version, wall_clock())],
-            "snapshot_at TIMESTAMP, registry_path STRING, published_at TIMESTAMP")
+        now = F.lit(pull).cast("timestamp")
+        source, published = publish_source(staged_dogs), self.published()
+        if published:
+            last = pull_key(published[-1])
+            written = self.spark.read.schema(registry_ddl() + ", run STRING").parquet(
+                self.path("registry"))
+            active = written.where((F.col("run") == last) & (F.col("active_indicator") == 1))
+            archive = (written.where((F.col("run") <= last) & (F.col("active_indicator") == 0)
+                                     & F.col("animals_id").isNotNull())
+                       .select("animals_id", "row_created"))
+            merged = upsert(active, source, now, archive)
+            returned = (source.select("animals_id").join(archive, "animals_id", "left_semi")
+                        .join(active.select("animals_id"), "animals_id", "left_anti"))
+        else:
+            merged = stamp_audit(source, now)
+            returned = source.select("animals_id").limit(0)
+        run = f"run={pull_key(pull)}"
+        rows = expire(merged, now, self.days).select(*schemas.REGISTRY_COLUMNS)
+        run_concurrently([
+            lambda: tables.replace_table(rows, self.path("registry", run), ["active_indicator"]),
+            lambda: tables.replace_table(returned, self.path("returned", run))])
+        self._written.append(run)
+
+    def commit(self, pull: dt.datetime) -> None:
+        """Make what a pull wrote current by appending its marker."""
+        marker = self.spark.createDataFrame([(pull, wall_clock())],
+                                            "snapshot_at TIMESTAMP, published_at TIMESTAMP")
         tables.append_table(marker, self.path("published"))
-        self._markers = self.published() + [(pull, version)]
+        self._markers = self.published() + [pull]
+
+    def drop_outdated(self) -> None:
+        """Remove active rows that this object wrote for pulls before the last two.
+
+        Queries that began before the latest publish still find the ones before it.
+        """
+        for run in self._written[:-2]:
+            tables.remove_written_path(self.spark,
+                                       self.path("registry", run, "active_indicator=1"))
+        self._written = self._written[-2:]
 
 
 @dataclass
@@ -213,6 +277,7 @@ class WeeklyLoad:
     drop_stage_after_publish: bool = True
     stage_batch: int | None = None
     gate: bool = False
+    database: str | None = None
     written_stage: list[tuple[str, str]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -256,7 +321,7 @@ class WeeklyLoad:
                 .distinct().orderBy("snapshot_at").collect())
         return [r[0] for r in rows]
 
-    def published(self) -> list[tuple[dt.datetime, str]]:
+    def published(self) -> list[dt.datetime]:
         return self.store.published()
 
     def _step_done(self, step: str, pull: dt.datetime) -> None:
@@ -382,9 +447,8 @@ class WeeklyLoad:
         root = self.stage_path(dataset)
         folder = f"{root}/run={pull_key(pull)}"
         if tables.path_exists(self.spark, folder):
-            ddl = STAGE_DDL.get(dataset)
-            reader = self.spark.read.schema(ddl + ", run STRING") if ddl else self.spark.read
-            df = reader.option("basePath", root).parquet(folder)
+            df = (self.spark.read.schema(f"{STAGE_DDL[dataset]}, run STRING")
+                  .option("basePath", root).parquet(folder))
         else:
             df = self.read_stage_all(dataset).where(F.col("run") == pull_key(pull))
         if dataset == "dogs":
@@ -402,11 +466,10 @@ class WeeklyLoad:
                 self.written_stage.remove((dataset, run))
 
     def publish(self, pull: dt.datetime) -> None:
-        """Publish one staged pull: reference tables, registry, QC rows, log, marker.
+        """Publish one staged pull: reference tables, registry, QC rows, log, marker, names.
 
-        The reference tables and the new registry version are independent
-        writes and run as concurrent jobs; the QC rows are counted from the
-        written version.
+        The reference tables and the registry are independent writes and run as
+        concurrent jobs; the QC rows are counted from the written registry.
         """
         if self.store.is_published(pull):
             return
@@ -414,31 +477,60 @@ class WeeklyLoad:
         if self.gate:
             self.check_validation(pull)
         begin = wall_clock()
-        version = self.store.version_path(pull)
         run_concurrently([*self._refresh_actions(pull),
                           lambda: self.store.write_version(pull, self.read_stage(pull, "dogs"))])
-        qc = (qc_cohort_counts(self.store.version(version), F.lit(pull).cast("timestamp"))
+        qc = (qc_cohort_counts(self.store.as_of(pull), F.lit(pull).cast("timestamp"))
               .withColumn("run", F.lit(pull_key(pull))))
         tables.replace_partitions(qc, self.path("qc_cohort_counts"), ["run"], rebalance=True)
         self._log_step([pull], STEP_PUBLISH, runlog.PRESENTATION_CATEGORY, begin, wall_clock())
         self.flush_log()
-        self.store.commit(pull, version)
+        self.store.commit(pull)
+        self.switch_names()
+        self.store.drop_outdated()
         if self.drop_stage_after_publish:
             self.drop_stage(pull)
         self._step_done("publish", pull)
 
     def _refresh_actions(self, pull: dt.datetime) -> list[Callable[[], None]]:
         ts = F.lit(pull).cast("timestamp")
-        return [lambda d=dataset, t=table: tables.replace_table(
-                    stamp_audit(self.read_stage(pull, d), ts), self.path("published_tables", t))
-                for dataset, table in REFERENCE_TABLES.items()]
+        return [lambda t=table: tables.replace_table(
+                    stamp_audit(self.read_stage(pull, t), ts),
+                    self.path("published_tables", t, f"run={pull_key(pull)}"))
+                for table in REFERENCE_TABLES]
 
     def refresh_reference_tables(self, pull: dt.datetime) -> None:
-        """Replace the organization, photo, cropped-photo and tag tables with the pull's rows."""
+        """Write the pull's organization, photo, cropped-photo, tag and dog-tag tables."""
         run_concurrently(self._refresh_actions(pull))
 
-    def reference_table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("published_tables", table))
+    def reference_table(self, table: str, pull: dt.datetime | None = None) -> DataFrame:
+        """A reference table as a pull wrote it, by default the last published one."""
+        pull = pull or self.published()[-1]
+        return self.spark.read.parquet(
+            self.path("published_tables", table, f"run={pull_key(pull)}"))
+
+    def switch_names(self) -> None:
+        """Let the names in the database show the last published pull, all at once.
+
+        The views of the tables are made once; each reads the pull that ``current_pull``
+        holds, a constant that Spark uses to pick the folder. A database belongs to one root.
+        """
+        if self.database is None or not self.published():
+            return
+        run = f"(SELECT run FROM {self.database}.current_pull)"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.current_pull AS "
+                       f"SELECT '{pull_key(self.published()[-1])}' AS run")
+        views = {"dogs": self.store.rows_sql(run)}
+        for table in REFERENCE_TABLES:
+            columns = ", ".join(f"`{c}`" for c in self.reference_table(table).columns)
+            path = self.path("published_tables", table)
+            views[table] = f"SELECT {columns} FROM parquet.`{path}` WHERE run = {run}"
+        for name, folder, columns in (("qc_log", "qc_cohort_counts", QC_COLUMNS),
+                                      ("run_log", "run_log", runlog.LOG_COLUMNS)):
+            views[name] = (f"SELECT {', '.join(columns)} FROM parquet.`{self.path(folder)}` "
+                           f"WHERE run <= {run}")
+        for name, query in views.items():
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.database}.{name} AS {query}")
 
     # ------------------------------------------------------------ reading back
     def registry(self) -> DataFrame:
@@ -446,17 +538,15 @@ class WeeklyLoad:
 
     def qc_rows(self) -> DataFrame:
         return (self.spark.read.parquet(self.path("qc_cohort_counts"))
-                .select("row_created", "row_modified", "active_indicator", "cnt",
-                        "presentation_layer_done"))
+                .select(*QC_COLUMNS))
 
     def run_log(self) -> DataFrame:
         return self.spark.read.parquet(self.path("run_log"))
 
     def read_stage_all(self, dataset: str) -> DataFrame:
         """Every pull's rows of a stage dataset, with the run key column."""
-        ddl = STAGE_DDL.get(dataset)
-        reader = self.spark.read.schema(ddl + ", run STRING") if ddl else self.spark.read
-        return reader.parquet(self.stage_path(dataset))
+        return (self.spark.read.schema(f"{STAGE_DDL[dataset]}, run STRING")
+                .parquet(self.stage_path(dataset)))
 
     def stage_counts(self) -> DataFrame:
         """Rows written to each stage dataset per pull; 0 where a pull wrote none."""
@@ -503,11 +593,10 @@ class WeeklyLoad:
         is rejected.
         """
         published = self.published()
-        done = {p for p, _ in published}
-        last = published[-1][0] if published else None
+        last = published[-1] if published else None
         todo = []
         for pull in pulls or self.pulls():
-            if pull in done:
+            if pull in published:
                 continue
             if last is not None and pull < last:
                 raise PullRejected(f"pull {pull} is older than the last published {last}")
