@@ -130,9 +130,9 @@ def flatten_animals(pages: DataFrame, extras: bool = True) -> DataFrame:
     return flatten_animal_sightings(explode_sightings(pages, "animals", fields), extras)
 
 
-def flatten_organizations(pages: DataFrame) -> DataFrame:
+def flatten_organizations(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One flat row per organization sighting: 23 attributes, page, processing time."""
-    return explode_sightings(pages, "organizations").select(
+    return explode_sightings(pages, "organizations", dedupe=dedupe).select(
         *[F.col(f"rec.{path}").alias(name) for name, path in schemas.ORGANIZATION_ATTRIBUTES],
         F.col("current_page"),
         F.col("snapshot_at").alias("processed_date"),

@@ -10,6 +10,8 @@ from shelterflow.plans.staging import (FLAT_ANIMALS_SQL, FLAT_ORGANIZATIONS_SQL,
                                        REGISTRY_PRELUDE_SQL, SIGHTINGS_SQL, STAGE_ANIMALS_SQL,
                                        STAGE_ORGANIZATIONS_SQL)
 from shelterflow import schemas
+from shelterflow.session import new_run_path
+from shelterflow.sources import tables
 
 
 def weekly_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +33,17 @@ def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                                          ctx.latest_pull)
 
 
-def attribute_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each animal's attributes with validity intervals."""
+def attribute_change_history(spark: SparkSession, data_dir: str, table: str | None = None
+                             ) -> DataFrame:
+    """Write every version of each animal's attributes with validity intervals to a table.
+
+    The table is replaced as a whole, so a pull that is run again adds no version.
+    """
     ctx = Listings(spark, data_dir)
-    return history.attribute_versions(collapse.latest_per_key(ctx.stage_animals))
+    table = table or new_run_path(spark, "history")
+    tables.replace_table(history.attribute_versions(collapse.latest_per_key(ctx.stage_animals)),
+                         table)
+    return spark.read.parquet(table)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

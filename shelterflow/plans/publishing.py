@@ -80,17 +80,13 @@ def log_step(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("entry_name", "created_timestamp", "modified_timestamp", "timestamp_category"))
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str, stop_every: int = 5) -> DataFrame:
+def resume_after_stop(spark: SparkSession, data_dir: str, stop_every: int = 3) -> DataFrame:
     """Run the weekly chain, stopping it after every ``stop_every``-th step and restarting.
 
     Each restart is a new job object over the same folder, as after a crash:
-    published pulls are skipped, unfinished ones are staged again. A run
-    takes three staging steps (for all its pulls together) and one step per
-    published pull, so with ``stop_every`` above four every restart publishes
-    at least one pull. The registry returned is the one after the last pull.
+    published pulls and finished staging steps are skipped. The registry returned is the
+    one after the last pull.
     """
-    if stop_every <= 4:
-        raise ValueError("stop_every must exceed the three staging steps and one publish")
     ctx = Listings(spark, data_dir)
     root = new_run_path(spark, "resume")
     steps = {"n": 0}
@@ -104,10 +100,9 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_every: int = 5) -
         job = WeeklyLoad(spark, ctx.landed, root, stop_hook=stopper)
         try:
             job.run()
-            break
+            return job.registry()
         except StopRequested:
             continue
-    return WeeklyLoad(spark, ctx.landed, root).registry()
 
 
 def load_files(spark: SparkSession, zone: str, root: str) -> WeeklyLoad:

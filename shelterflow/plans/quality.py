@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelterflow import schemas
 from shelterflow.operators import quality
 from shelterflow.plans.context import Listings
 from shelterflow.plans.staging import (FLAT_ANIMALS_SQL, SIGHTINGS_SQL, STAGE_ANIMALS_SQL)
+from shelterflow.session import new_run_path
+from shelterflow.sources import tables
 
 
 def page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +36,19 @@ def late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_pages(ctx.animal_pages, ctx.organization_pages)
 
 
-def quarantine_bad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error bodies, pages without a records array, and records without an id."""
+def quarantine_bad_pages(spark: SparkSession, data_dir: str, table: str | None = None
+                         ) -> DataFrame:
+    """Write error bodies, pages without a records array and records without an id to a table.
+
+    Each pull has a folder of its own in ``table``, so a second run replaces its items.
+    """
     ctx = Listings(spark, data_dir)
-    return quality.quarantine(ctx.animal_pages, ctx.organization_pages)
+    items = quality.quarantine(ctx.animal_pages, ctx.organization_pages)
+    table = table or new_run_path(spark, "quarantine")
+    tables.replace_partitions(
+        items.withColumn("run", F.date_format("snapshot_at", "yyyyMMdd'T'HHmmss")), table, ["run"],
+        rebalance=True)
+    return spark.read.schema(items.schema).parquet(table).select(*items.columns)
 
 
 def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

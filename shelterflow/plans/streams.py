@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelterflow.plans.weekly import WeeklyLoad
 from shelterflow.session import new_run_path, use_utc
-from shelterflow.sources import tables
 from shelterflow.streaming import pages as ps
 from shelterflow.streaming.registry import StreamRegistry
 
@@ -26,22 +26,42 @@ def _run(spark: SparkSession, data_dir: str, label: str, consumers, after_batch=
     return sink
 
 
-def record_complete_pulls(sink: ps.PageLedgerSink, epoch: int) -> None:
-    """Hand pulls to staging once a later pull has started arriving."""
-    ledger = sink.read("ledger")
-    latest = ledger.agg(F.max("snapshot_at")).first()[0]
-    complete = (ledger.where(F.col("snapshot_at") < F.lit(latest)).select("snapshot_at", "run")
-                .distinct().withColumn("completed_in_epoch", F.lit(epoch)))
-    done = sink.read("complete_pulls")
-    if done is not None:
-        complete = complete.join(done.select("run"), "run", "left_anti")
-    tables.append_table(complete, sink.path("complete_pulls"))
+class StreamedPages:
+    """The animal pages that a stream has kept, as the weekly job reads them."""
+
+    def __init__(self, sink: ps.PageLedgerSink):
+        self.sink = sink
+
+    def animal_pages(self) -> DataFrame:
+        return self.sink.read("landed_pages")
+
+
+def staging_job(sink: ps.PageLedgerSink) -> WeeklyLoad:
+    return WeeklyLoad(sink.spark, StreamedPages(sink), sink.path("staging"))
+
+
+def stage_complete_pulls(sink: ps.PageLedgerSink, epoch: int, final: bool = False) -> None:
+    """Stage each pull once a later one has started to arrive, or at the end of the stream.
+
+    What is staged is read from the staging job's log, so a restart repeats nothing. Only
+    a pull of which more pages have come is staged again.
+    """
+    arrived = (sink.read("ledger").groupBy("snapshot_at").agg(F.max("epoch").alias("epoch"))
+               .orderBy("snapshot_at").collect())
+    complete = arrived if final else arrived[:-1]
+    job = staging_job(sink)
+    new = set(job.unstaged([r.snapshot_at for r in complete]))
+    new |= {r.snapshot_at for r in complete if r.epoch == epoch and not final}
+    if new:
+        job.stage_animals(sorted(new))
 
 
 def ingest_new_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume landed page files once each; one row per distinct page file."""
-    sink = _run(spark, data_dir, "ingest-stream", {"file_summaries": ps.file_summaries},
-                record_complete_pulls)
+    """Consume landed page files once each and stage complete pulls; one row per page file."""
+    sink = _run(spark, data_dir, "ingest-stream",
+                {"file_summaries": ps.file_summaries, "landed_pages": ps.landed_pages},
+                stage_complete_pulls)
+    stage_complete_pulls(sink, -1, final=True)
     return ps.ingested_files(sink)
 
 

@@ -35,8 +35,9 @@ import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
@@ -285,6 +286,7 @@ class WeeklyLoad:
         self.store = RegistryStore(self.spark, self.root, self.days)
         self._pending_log: list[DataFrame] = []
         self._log_lock = threading.Lock()
+        self._flush_lock = threading.Lock()
 
     # ------------------------------------------------------------ paths
     def path(self, *parts: str) -> str:
@@ -339,22 +341,28 @@ class WeeklyLoad:
         """Write queued log rows in one job, replacing each (pull, entry) partition.
 
         Rows of a step that did not finish are never queued, and a step that is
-        run again replaces its earlier rows, so a pull never logs a step twice.
+        run again replaces its earlier rows, so a pull never logs a step twice. Steps
+        that run at the same time write one after the other.
         """
-        with self._log_lock:
-            pending, self._pending_log = self._pending_log, []
-        if not pending:
-            return
-        rows = pending[0]
-        for more in pending[1:]:
-            rows = rows.unionByName(more)
-        tables.replace_partitions(rows, self.path("run_log"), ["run", "kind"], rebalance=True)
+        with self._flush_lock:
+            with self._log_lock:
+                pending, self._pending_log = self._pending_log, []
+            if pending:
+                tables.replace_partitions(reduce(DataFrame.unionByName, pending),
+                                          self.path("run_log"), ["run", "kind"], rebalance=True)
+
+    def _unfinished(self, pulls: list[dt.datetime], *folder: str) -> list[dt.datetime]:
+        """The pulls without the folder that a finished step leaves behind."""
+        name, *inside = folder
+        return [p for p in pulls if not tables.path_exists(
+            self.spark, self.path(name, f"run={pull_key(p)}", *inside))]
 
     def _log_step(self, pulls: list[dt.datetime], entry: str, category: str,
                   begin: dt.datetime, end: dt.datetime) -> None:
         """One row per pull for a step that ran for all of them from begin to end."""
         self._log_rows(pulls, entry,
                        runlog.step_rows(self.spark, entry, category, begin, end, pulls))
+        self.flush_log()
 
     def _pages(self, pages: DataFrame, pulls: list[dt.datetime]) -> DataFrame:
         """The batch's pages; the filter on snapshot_at reaches the Parquet scan."""
@@ -366,6 +374,7 @@ class WeeklyLoad:
         calendar = self.spark.createDataFrame([(p,) for p in pulls], "snapshot_at TIMESTAMP")
         self._log_rows(pulls, "arrivals",
                        runlog.log_raw_arrivals_by_pull(self.landed.landing_files(), calendar))
+        self.flush_log()
         self._step_done("arrivals", pulls[-1])
 
     def validate(self, pulls: list[dt.datetime]) -> None:
@@ -394,11 +403,23 @@ class WeeklyLoad:
             raise PullFailedValidation(f"pull {pull} did not pass validation")
 
     def stage_organizations(self, pulls: list[dt.datetime]) -> None:
-        """Collapse each pull's organization sightings into the stage dataset."""
+        """Collapse each pull's organization sightings into the stage dataset.
+
+        Pages with an error body hold no organizations. They are counted while the dataset
+        is written, and the counts are kept in ``error_bodies``.
+        """
         begin = wall_clock()
-        pages = self._pages(self.landed.organization_pages(), pulls)
-        staged = collapse.stage_organizations(reshape.flatten_organizations(pages))
+        files = reshape.distinct_files(self._pages(self.landed.organization_pages(), pulls))
+        errors = Observation()
+        files = files.observe(errors, *[
+            F.count_if(F.col("error").isNotNull() & (F.col("snapshot_at") == F.lit(p)))
+            .alias(pull_key(p)) for p in pulls])
+        staged = collapse.stage_organizations(reshape.flatten_organizations(files, dedupe=False))
         self._write_stage(pulls, "organizations", staged, "min_processed_date", ["city"])
+        counts = [(p, errors.get[pull_key(p)], pull_key(p)) for p in pulls]
+        tables.replace_partitions(
+            self.spark.createDataFrame(counts, "snapshot_at TIMESTAMP, pages BIGINT, run STRING"),
+            self.path("error_bodies"), ["run"], rebalance=True)
         self._log_step(pulls, STEP_ORGANIZATIONS, runlog.RAW_TO_STAGE_CATEGORY, begin,
                        wall_clock())
         self._step_done("stage_organizations", pulls[-1])
@@ -437,6 +458,10 @@ class WeeklyLoad:
         self._log_step(pulls, STEP_DOGS, runlog.RAW_TO_STAGE_CATEGORY, begin, wall_clock())
         self._step_done("stage_animals", pulls[-1])
 
+    def unstaged(self, pulls: list[dt.datetime]) -> list[dt.datetime]:
+        """The pulls whose animals have not been staged."""
+        return self._unfinished(pulls, "run_log", f"kind={STEP_DOGS}")
+
     def read_stage(self, pull: dt.datetime, dataset: str) -> DataFrame:
         """One pull's rows of a stage dataset.
 
@@ -483,7 +508,6 @@ class WeeklyLoad:
               .withColumn("run", F.lit(pull_key(pull))))
         tables.replace_partitions(qc, self.path("qc_cohort_counts"), ["run"], rebalance=True)
         self._log_step([pull], STEP_PUBLISH, runlog.PRESENTATION_CATEGORY, begin, wall_clock())
-        self.flush_log()
         self.store.commit(pull)
         self.switch_names()
         self.store.drop_outdated()
@@ -491,6 +515,10 @@ class WeeklyLoad:
             self.drop_stage(pull)
         self._step_done("publish", pull)
 
+    def error_bodies(self) -> DataFrame:
+        """Organization pages per pull that held an error body."""
+        return self.spark.read.parquet(self.path("error_bodies")).drop("run")
+
     def _refresh_actions(self, pull: dt.datetime) -> list[Callable[[], None]]:
         ts = F.lit(pull).cast("timestamp")
         return [lambda t=table: tables.replace_table(
@@ -568,23 +596,21 @@ class WeeklyLoad:
                         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
     # ------------------------------------------------------------ driving
-    def raw_to_stage(self, pulls: list[dt.datetime] | dt.datetime) -> None:
-        """Log arrivals and stage organizations and animals of the given pulls.
+    def raw_to_stage(self, pulls: list[dt.datetime] | dt.datetime, again: bool = True) -> None:
+        """Log arrivals, validate and stage organizations and animals of the given pulls.
 
         Pulls are staged together: every stage dataset is written by one job
-        for the whole batch, each pull into its own run partition. Each pull's
-        validation row is written alongside. The steps read different inputs
-        and write different outputs, so they are submitted together as
-        concurrent Spark jobs.
+        for the whole batch, each pull into its own run partition. The steps read different
+        inputs and write different outputs, so they are submitted together as
+        concurrent Spark jobs. Without ``again``, steps that an earlier job finished for a
+        pull are left out; their log rows tell.
         """
         batch = [pulls] if isinstance(pulls, dt.datetime) else list(pulls)
-        if not batch:
-            return
-        run_concurrently([lambda: self.log_arrivals(batch),
-                          lambda: self.validate(batch),
-                          lambda: self.stage_organizations(batch),
-                          lambda: self.stage_animals(batch)])
-        self.flush_log()
+        steps = [(self.log_arrivals, ("run_log", "kind=arrivals")), (self.validate, ("validation",)),
+                 (self.stage_organizations, ("run_log", f"kind={STEP_ORGANIZATIONS}")),
+                 (self.stage_animals, ("run_log", f"kind={STEP_DOGS}"))]
+        todo = [(step, batch if again else self._unfinished(batch, *done)) for step, done in steps]
+        run_concurrently([lambda s=step, p=left: s(p) for step, left in todo if left])
 
     def pending(self, pulls: list[dt.datetime] | None = None) -> list[dt.datetime]:
         """The pulls still to publish, in the given order (all pulls by default).
@@ -614,7 +640,7 @@ class WeeklyLoad:
         size = self.stage_batch or max(1, len(todo))
         for start in range(0, len(todo), size):
             batch = todo[start:start + size]
-            self.raw_to_stage(batch)
+            self.raw_to_stage(batch, again=False)
             if publish:
                 for pull in batch:
                     self.publish(pull)

@@ -104,7 +104,7 @@ def test_gated_job_stops_before_a_failing_pull(spark, sf_medium):
                        gate=True)
     with pytest.raises(PullFailedValidation):
         gated.run(pulls=chosen)
-    assert [p for p, _ in gated.published()] == chosen[:-1]
+    assert gated.published() == chosen[:-1]
     plain = WeeklyLoad(spark, ctx.landed, tempfile.mkdtemp(prefix="plain-", dir="/tmp"))
     plain.run(pulls=chosen[:-1])
     assert rows_of_spark(gated.registry()) == rows_of_spark(plain.registry())

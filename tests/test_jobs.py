@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelterflow import schemas
 from shelterflow.operators import registry as reg
+from shelterflow.plans import history, quality
 from shelterflow.plans.context import Listings
 from shelterflow.plans.weekly import PullRejected, StopRequested, WeeklyLoad
 from tests.compare import rows_of_spark
@@ -166,3 +167,40 @@ def test_merging_the_same_rows_twice_equals_once(spark, first_pulls):
     once = reg.upsert(target, source, pulls[2])
     twice = reg.upsert(once, source, pulls[2])
     assert rows_of_spark(once) == rows_of_spark(twice)
+
+
+def test_finished_staging_steps_are_not_repeated(spark, finished_job, first_pulls):
+    ctx, pulls = first_pulls
+    root, done = run_root(), []
+
+    def stop_after_each_step(step, pull):
+        done.append((step, pull))
+        raise StopRequested(step)
+
+    for _ in range(3 + len(pulls)):
+        try:
+            WeeklyLoad(spark, ctx.landed, root, stop_hook=stop_after_each_step).run(pulls=pulls)
+            break
+        except StopRequested:
+            continue
+    assert sorted(s for s, _ in done) == ["arrivals"] + 3 * ["publish"] + [
+        "stage_animals", "stage_organizations"]
+    resumed = WeeklyLoad(spark, ctx.landed, root)
+    assert rows_of_spark(resumed.registry()) == rows_of_spark(finished_job.registry())
+
+
+def test_error_bodies_are_counted_while_staging(spark, sf_medium):
+    ctx = Listings(spark, sf_medium)
+    pages = ctx.organization_pages.dropDuplicates(["file_name"])
+    want = pages.groupBy("snapshot_at").agg(F.count_if(F.col("error").isNotNull()).alias("pages"))
+    job = WeeklyLoad(spark, ctx.landed, run_root())
+    for _ in range(2):
+        job.stage_organizations(job.pulls())
+        assert rows_of_spark(job.error_bodies()) == rows_of_spark(want)
+
+
+@pytest.mark.parametrize("write", [quality.quarantine_bad_pages, history.attribute_change_history])
+def test_writing_again_adds_no_rows(spark, sf_small, write):
+    table = run_root()
+    first = rows_of_spark(write(spark, sf_small, table))
+    assert first and rows_of_spark(write(spark, sf_small, table)) == first

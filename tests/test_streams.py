@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelterflow.plans import publishing, streams
+from shelterflow.plans.context import Listings
+from shelterflow.plans.weekly import WeeklyLoad
 from shelterflow.sources.landed import read_animal_pages
 from shelterflow.streaming import pages as ps
 from shelterflow.streaming.registry import StreamRegistry
@@ -105,3 +107,27 @@ def test_streamed_registry_equals_publishing_in_order(spark, landing, order):
     registry.sync(sink, final=True)
     assert len(registry.merged_pulls()) == len(files)
     assert_same(registry.current(), duck(data_dir), publishing.PUBLISH_SNAPSHOT_SQL)
+
+
+def test_stream_stages_each_complete_pull_once(spark, landing):
+    """Across restarts the stream's staging equals the weekly job's, and only new pages add work."""
+    sf_dir, files = landing
+    folder, root = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("land-", "stage-"))
+    files = files[::-1]
+    consumers = {"landed_pages": ps.landed_pages}
+    staged = []
+    for count in (2, 3, 3, 5):
+        names = [f"animal_pages_{k}.parquet" for k in range(count)]
+        _land([f for f, n in zip(files, names) if not os.path.exists(f"{folder}/{n}")] or [],
+              folder, [n for n in names if not os.path.exists(f"{folder}/{n}")],
+              1_700_000_000 + 100 * count)
+        sink = _consume(spark, folder, root, consumers, streams.stage_complete_pulls)
+        staged.append(streams.staging_job(sink).read_stage_all("dogs").select("run").distinct()
+                      .count())
+    assert staged == [1, 2, 2, 4]
+    streams.stage_complete_pulls(sink, -1, final=True)
+    job = WeeklyLoad(spark, Listings(spark, sf_dir).landed, tempfile.mkdtemp(prefix="b-", dir="/tmp"))
+    job.stage_animals(job.pulls()[:5])
+    for dataset in ("dogs", "dog_tags", "dog_photos", "reference_tags"):
+        assert (rows_of_spark(streams.staging_job(sink).read_stage_all(dataset))
+                == rows_of_spark(job.read_stage_all(dataset))), dataset
