@@ -17,7 +17,8 @@ minimisers, and where a window holds nothing else, its windows are sent one by
 one, each distinct window once per task. The sample decides only where a window
 goes, never the result.
 
-Null and empty texts have no words. Texts that share an id are ordered by text
+Null and empty texts have no words. Ids that aren't whole numbers are ordered by their
+hash. Texts that share an id are ordered by text
 hash; exact repeats of a row count as one document and each get its result. Rows
 without an id come last. An empty table gives an empty result.
 """
@@ -31,6 +32,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shelterflow.llm.words import (NOT_SPACE, Words, find_runs, hash_spans, mix, split_words,
                                    text_batches, text_bytes, window_hashes)
@@ -266,15 +268,21 @@ def find_repeats(width: int, group: int):
 
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH, group: int = GROUP,
-                   bucket_bytes: int = 8 << 20, sample_bytes: int = 32 << 20,
+                   bucket_bytes: int = 8 << 20, task_bytes: int = 64 << 20,
+                   sample_bytes: int = 32 << 20,
                    frequent_share: float = 0.002, most_frequent: int = 20_000) -> DataFrame:
-    """(doc_id, text_hash, first, last) of repeated words, for rows (doc_id, text_hash, text)."""
+    """(doc_id, text_hash, first, last) of repeated words, for rows (doc_id, text_hash, text).
+
+    Both buckets and tasks grow in number with the text, not in size.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, size // bucket_bytes)
     frequent = frequent_groups(docs, width, group, min(1.0, sample_bytes / max(size, 1)),
                                frequent_share, most_frequent)
     packed = docs.mapInArrow(pack(buckets, width, group, frequent), "bucket int, size int, packed binary")
-    return (packed.repartition("bucket").sortWithinPartitions("bucket")
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                     size // task_bytes)
+    return (packed.repartition(partitions, "bucket").sortWithinPartitions("bucket")
             .mapInArrow(find_repeats(width, group),
                         "doc_id long, text_hash long, first int, last int"))
 
@@ -311,7 +319,10 @@ def deduplicate(docs: DataFrame, columns: list[str] | None = None, doc_id: str =
     ``repeated_spans``.
     """
     columns = docs.columns if columns is None else columns
-    rows = docs.select(F.struct(*columns).alias("document"), F.col(doc_id).alias("doc_id"),
+    whole = isinstance(docs.schema[doc_id].dataType, IntegralType)
+    order = F.col(doc_id).cast("long") if whole else F.xxhash64(doc_id)
+    rows = docs.select(F.struct(*columns).alias("document"),
+                       F.when(F.col(doc_id).isNotNull(), order).alias("doc_id"),
                        F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     spans = (repeated_spans(rows.select("doc_id", "text_hash", "text"), **options)
              .groupBy("doc_id", "text_hash")
