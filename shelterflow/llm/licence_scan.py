@@ -14,6 +14,9 @@ Versions of a licence differ in few words, so each compared part counts only for
 licence most like it. A part that is equally like several, such as a line that ends
 before the version, counts for them only if no other part tells which one it is.
 
+Every part that is similar to a template holds a word pair from its beginning, so texts
+without any such pair are not compared at all.
+
 Everything is one pass over the documents without a shuffle. Null and empty texts have
 no licence, as have templates of fewer than two words. Repeated rows each get their
 result.
@@ -27,8 +30,13 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Short notices and licence texts, by name. Several entries may share a licence.
-TEMPLATES = [
+GNU = """This program is free software: you can redistribute it and/or modify it under the terms of
+    the GNU {} General Public License as published by the Free Software Foundation, either version
+    {} of the License, or (at your option) any later version."""
+
+#: Short notices and licence texts, by name. Several entries may share a licence. BSD is
+#: what all its versions have in common.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -48,19 +56,32 @@ TEMPLATES = [
     ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the
         terms of the GNU General Public License as published by the Free Software Foundation,
         either version 3 of the License, or (at your option) any later version."""),
+    ("AGPL-3.0", GNU.format("Affero", "3")),
+    ("LGPL-3.0", GNU.format("Lesser", "3")),
+    ("LGPL-2.1", GNU.format("Lesser", "2.1")),
     ("BSD", "Use of this source code is governed by a BSD-style license."),
+    ("BSD", """Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met:"""),
+    ("BSD-3-Clause", """Neither the name of the copyright holder nor the names of its contributors may
+        be used to endorse or promote products derived from this software without specific prior
+        written permission."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License,
         v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
         http://mozilla.org/MPL/2.0/."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, all copyright has been waived under CC0 1.0."),
     ("Proprietary", "All rights reserved."),
 ]
+NOTICES += [(f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.")
+            for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+            for version in ("2.0", "2.5", "3.0", "4.0")]
+#: The notices, and for each licence the line that names it by its identifier.
+TEMPLATES = NOTICES + [(name, f"SPDX-License-Identifier: {name}")
+                       for name in dict.fromkeys([*dict(NOTICES), "BSD-2-Clause"])
+                       if name not in ("BSD", "Proprietary")]
 
 DICE = 0.8
 
@@ -115,8 +136,10 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, text: st
     # A text repeats pairs at times, so it may have more words than distinct pairs.
     most = 2 * max(len(p) for _, p, *_ in pairs) * reach + 1
 
+    longest = int(reach * max(len(words) for *_, words in pairs)) + 1
     lower = F.lower(F.coalesce(text, F.lit("")))
-    plain = F.regexp_replace(lower, r"[^\p{L}\p{N}_\n]+", " ")
+    begun = F.array_distinct(windows(lower, {p for _, _, starts, _ in pairs for p in starts}, longest))
+    plain = F.regexp_replace("lower", r"[^\p{L}\p{N}_\n]+", " ")
     parts = F.concat(F.split(plain, "\n"), F.split(plain, r"\n\s*\n"), F.array(plain))
     # Texts with more spaces than a template's match can have are not split into words.
     words = F.transform(
@@ -151,10 +174,8 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, text: st
                 lambda n: similar(F.array_distinct(F.slice(window["pairs"], 1, n)), t)))
             .alias("dice")))
 
-    longest = int(reach * max(len(words) for *_, words in pairs)) + 1
     starting = F.transform(
-        F.array_distinct(windows(lower, {p for _, _, starts, _ in pairs for p in starts}, longest)),
-        lambda w: F.struct(
+        "begun", lambda w: F.struct(
             paired(split(w)).alias("pairs"),
             (F.size(split(F.split(w, r"[.!?]+(?:\s|$)", 2)[0])) - 1).alias("sentence")))
     matches = F.transform(
@@ -173,8 +194,11 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, text: st
     names = F.array_sort(F.array_distinct(F.transform("found", lambda m: m["licence"])))
     best = F.transform(names, lambda n: F.struct(n.alias("licence"), F.array_max(F.transform(
         F.filter("found", lambda m: m["licence"] == n), lambda m: m["dice"])).alias("dice")))
+    none = F.array().cast("array<struct<licence: string, dice: double>>")
     others = [c for c in docs.columns if c.lower() != "licences"]
-    return (docs.select(F.struct(*others).alias("document"), matches.alias("matches"))
+    return (docs.select(F.struct(*others).alias("document"), lower.alias("lower"),
+                        begun.alias("begun"))
+            .select("document", F.when(F.size("begun") > 0, matches).alias("matches"))
             .select("document", "matches", certain.alias("certain"))
             .select("document", found.alias("found"))
-            .select("document.*", best.alias("licences")))
+            .select("document.*", F.coalesce(best, none).alias("licences")))

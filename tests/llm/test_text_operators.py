@@ -114,6 +114,17 @@ def test_repeated_passages(docs, empty, options):
     assert substring_dedup.without_repeats(empty).count() == 0
 
 
+def test_repeats_under_other_kinds_of_ids(spark):
+    passage = " ".join(f"shared{k}" for k in range(30))
+    rows = [(1, f"first {passage}"), (2, f"second {passage}"), (None, f"third {passage}")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    removed = {r.document.doc_id: r.n_removed for r in substring_dedup.deduplicate(docs).collect()}
+    assert removed == {1: 0, 2: 30, None: 30}
+    named = docs.withColumn("doc_id", docs.doc_id.cast("string"))
+    removed = {r.document.doc_id: r.n_removed for r in substring_dedup.deduplicate(named).collect()}
+    assert sorted(removed.values()) == [0, 30, 30] and removed[None] == 30
+
+
 @pytest.mark.parametrize("options,representatives",
                          [({}, 64), ({"cell": 7, "block": 5}, 64), ({"cell": 7, "block": 5}, 1)])
 def test_similar_documents(docs, texts, empty, options, representatives, monkeypatch):
@@ -294,3 +305,41 @@ def test_licence_versions(spark):
     assert found_licences(spark, [text for v in (2, 3) for text in (
         notice.format(" ", v), notice.format("\n", v), "See here. " + notice.format(" ", v) + " Bye.",
         long.format(v))]) == [["GPL-2.0"]] * 4 + [["GPL-3.0"]] * 4
+
+
+def test_each_notice_gives_its_own_licence(spark):
+    """The notices as they are found in files, among other words."""
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms "
+           "of the GNU {0}General Public License as published by the Free Software Foundation, "
+           "either version {1} of the License, or (at your option) any later version.")
+    notices = {
+        gnu.format("Affero ", 3): "AGPL-3.0", gnu.format("Lesser ", 3): "LGPL-3.0",
+        gnu.format("Lesser ", "2.1"): "LGPL-2.1", gnu.format("", 3): "GPL-3.0",
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0",
+        "This work is licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met:": "BSD",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written "
+        "permission.": "BSD-3-Clause"}
+    placed = [f"Some code.\n{notice}\nIt was a fine day for all of us." for notice in notices]
+    assert found_licences(spark, placed) == [[name] for name in notices.values()]
+
+
+def test_every_part_equals_plain_dice(spark):
+    """A text that is one line: each licence found has the best Dice coefficient of all."""
+    texts = [t for _, t in licence_scan.TEMPLATES] + ["no licence here", "all rights are reserved"]
+    docs = spark.createDataFrame([(k, " ".join(t.split())) for k, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    for row in licence_scan.scan(docs).collect():
+        own = licence_scan.word_pairs(row.text)
+        scores = {}
+        for name, template in licence_scan.TEMPLATES:
+            pairs = licence_scan.word_pairs(template)
+            scores[name] = max(scores.get(name, 0), 2 * len(own & pairs) / (len(own) + len(pairs)))
+        best = max(scores.values())
+        want = {name for name, score in scores.items() if score == best >= licence_scan.DICE}
+        assert want <= {m.licence for m in row.licences}, row.text
