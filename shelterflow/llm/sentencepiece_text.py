@@ -8,9 +8,14 @@ byte fallback.
 If no piece reaches over the start of a word, a text's ids are those of its words
 one after another. Then each distinct word is encoded once, in batches that the
 library spreads over its threads, and the ids are put together by array lookups. A
-worker remembers up to ``REMEMBERED`` short words from one batch to the next. With
-``verify``, each distinct word is also encoded by SentencePiece itself when it is first
-met, and a difference stops the job.
+worker remembers up to ``REMEMBERED`` short words from one batch to the next.
+
+With ``verify``, the ids are compared with those of SentencePiece, and a difference stops
+the job. Merges never reach over the start of a word, so for BPE models it is enough to
+compare each distinct word when it is first met. Unigram models are compared text by text:
+SentencePiece adds up scores in single precision from the start of a text, so that its
+choice between equally good splits depends on what stands before them. Such ties take
+SentencePiece's choice; without ``verify`` they take the first split.
 
 Null and empty texts have no ids. Repeated rows each get theirs, and an empty table
 gives an empty result. Decoding returns the text that was encoded, except where the
@@ -42,6 +47,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 REMEMBERED = 200_000
 AT_ONCE = 16_384
+WORDS_A_TEXT = 256
 
 
 @dataclass
@@ -52,6 +58,7 @@ class Backend:
     reference: sentencepiece.SentencePieceProcessor
     normalise: Callable[[str], str] | None  # None: texts are taken as they are
     by_word: bool
+    scores: np.ndarray | None  # of the pieces of a unigram model
     prefix: bool
     pieces: np.ndarray  # the bytes of all pieces, one after another
     bounds: np.ndarray
@@ -114,6 +121,8 @@ def backend(model: bytes) -> Backend:
         reference=sentencepiece.SentencePieceProcessor(model_proto=model),
         normalise=normaliser.normalize_str if normaliser else None,
         by_word=by_word,
+        scores=(np.array([p.score for p in proto.pieces])
+                if proto.trainer_spec.model_type == UNIGRAM else None),
         prefix=proto.normalizer_spec.add_dummy_prefix,
         pieces=np.frombuffer(b"".join(shown), np.uint8),
         bounds=np.cumsum([0] + [len(s) for s in shown]),
@@ -129,6 +138,7 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def encode_texts(column: pa.Array, model: bytes, verify: bool) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts one after another, and each text's bounds among them."""
     use = backend(model)
+    given = column
     if use.normalise:
         column = pa.array([use.normalise(t or "") for t in column.to_pylist()], pa.string())
     data, offsets = text_bytes(column)
@@ -152,7 +162,8 @@ def encode_texts(column: pa.Array, model: bytes, verify: bool) -> tuple[np.ndarr
     words = keys[example].tolist()
     new = [k for k, word in enumerate(words) if word not in use.remembered]
     at = example[new]
-    found = encode_words(use, data.tobytes(), starts[at], lengths[at], added[at], verify)
+    found = encode_words(use, data.tobytes(), starts[at], lengths[at], added[at],
+                         verify and use.scores is None)
     fresh = dict(zip((words[k] for k in new), found))
     ids = [fresh.get(word) or use.remembered.get(word, b"") for word in words]
     if len(use.remembered) + len(fresh) > REMEMBERED:
@@ -162,16 +173,17 @@ def encode_texts(column: pa.Array, model: bytes, verify: bool) -> tuple[np.ndarr
     flat = np.frombuffer(b"".join(ids), np.int32)
     own = counts[which]
     total = np.append(0, np.cumsum(own))
-    return (flat[gather((np.cumsum(counts) - counts)[which], own)],
-            total[np.searchsorted(starts, offsets)])
+    found = flat[gather((np.cumsum(counts) - counts)[which], own)]
+    bounds = total[np.searchsorted(starts, offsets)]
+    return settle(use, given, found, bounds) if verify and use.scores is not None else (found, bounds)
 
 
 def encode_words(use: Backend, raw: bytes, starts: np.ndarray, lengths: np.ndarray,
                  added: np.ndarray, verify: bool) -> Iterator[bytes]:
     """The ids of each word as 32-bit integers, some thousand words at a time.
 
-    Words that start with their only marker are encoded as one text: each piece
-    that starts with the marker then begins the next word.
+    Words that start with their only marker share texts of ``WORDS_A_TEXT`` words: each
+    piece that starts with the marker then begins the next word.
     """
     for part in range(0, len(starts), AT_ONCE):
         rows = slice(part, part + AT_ONCE)
@@ -180,13 +192,16 @@ def encode_words(use: Backend, raw: bytes, starts: np.ndarray, lengths: np.ndarr
         plain = [use.by_word and len(w) > 1 and w.rfind(b" ") == 0 and RAW_MARK not in w
                  for w in words]
         others = [w.decode() for w, one in zip(words, plain) if not one]
-        joined = b"".join(w for w, one in zip(words, plain) if one).decode()
-        ids = [np.array(own, np.int32) for own in use.encode([joined, *others])]
+        simple = [w for w, one in zip(words, plain) if one]
+        joined = [b"".join(simple[k:k + WORDS_A_TEXT]).decode()
+                  for k in range(0, len(simple), WORDS_A_TEXT)]
+        ids = [np.array(own, np.int32) for own in use.encode(joined + others)]
         if verify:
-            check(use, [joined, *others], ids)
-        together = ids[0].tobytes()
-        bounds = (4 * np.append(np.flatnonzero(use.opens[ids[0]]), len(ids[0]))).tolist()
-        spans, rest = zip(bounds, bounds[1:]), iter(ids[1:])
+            check(use, joined + others, ids)
+        flat = np.concatenate([np.zeros(0, np.int32), *ids[:len(joined)]])
+        together = flat.tobytes()
+        bounds = (4 * np.append(np.flatnonzero(use.opens[flat]), len(flat))).tolist()
+        spans, rest = zip(bounds, bounds[1:]), iter(ids[len(joined):])
         for one in plain:
             if one:
                 a, b = next(spans)
@@ -205,6 +220,27 @@ def check(use: Backend, texts: list[str], ids: list[np.ndarray]) -> None:
             raise ValueError(f"the ids of {text[:200]!r} differ from those of SentencePiece")
 
 
+def settle(use: Backend, column: pa.Array, ids: np.ndarray, bounds: np.ndarray
+           ) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that SentencePiece gives whole texts, if ours are equally good.
+
+    Scores count as equal within what single precision loses on the pieces that differ.
+    """
+    texts = [t or "" for t in column.to_pylist()]
+    settled = []
+    for text, a, b, theirs in zip(texts, bounds, bounds[1:], use.reference.encode(texts)):
+        ours, theirs = ids[a:b], np.array(theirs, np.int32)
+        if not np.array_equal(ours, theirs):
+            change = (np.bincount(theirs, minlength=len(use.scores))
+                      - np.bincount(ours, minlength=len(use.scores)))
+            lost = np.finfo(np.float32).eps * np.abs(use.scores[ours]).sum()
+            if abs(change @ use.scores) > 2 * lost * np.abs(change).sum():
+                raise ValueError(f"the ids of {text[:200]!r} differ from those of SentencePiece")
+        settled.append(theirs)
+    return (np.concatenate([np.zeros(0, np.int32), *settled]),
+            np.cumsum([0] + [len(own) for own in settled]))
+
+
 def decode_ids(ids: np.ndarray, bounds: np.ndarray, model: bytes) -> pa.Array:
     """The text of each run of ids."""
     use = backend(model)

@@ -10,8 +10,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import pyarrow as pa
 import sentencepiece
 
+from sentencepiece import sentencepiece_model_pb2
+
 from shelterflow.llm import (chat_format, decontamination, html_text, licence_scan, ngram_join,
                              quality_classifier, quality_rules, sentencepiece_text,
                              substring_dedup, token_packing)
@@ -158,6 +161,50 @@ def test_different_texts_under_one_id_are_kept(spark):
     assert sorted(r.text for r in kept.collect()) == sorted(texts)
 
 
+def unigram_model(texts):
+    """A made-up unigram model in which many splits of a word are equally good."""
+    proto = sentencepiece_model_pb2.ModelProto()
+    words = {w for _, text in texts for w in (text or "").split()}
+    shorts = {w[k:k + n] for w in words for n in (1, 2, 3) for k in range(len(w) - n + 1)}
+    rare = sorted(s for s in shorts if len(s) == 1)[::7]  # left out, so that unknowns occur
+    pieces = ["\u2581", "$", "$$", *sorted(shorts - set(rare) - {"$", "$$", "\u2581"})]
+    for kind, name in ((2, "<unk>"), (3, "<s>"), (3, "</s>")):
+        proto.pieces.add(piece=name, score=0, type=kind)
+    for piece in pieces:
+        proto.pieces.add(piece=piece, score=-2.1 - 1.3 * len(piece), type=1)
+    proto.trainer_spec.model_type = 1
+    proto.normalizer_spec.name = "identity"
+    proto.normalizer_spec.remove_extra_whitespaces = False
+    return proto.SerializeToString()
+
+
+def test_unigram_texts_equal_sentencepiece(spark, texts):
+    model = unigram_model(texts)
+    odd = [(-1, "$$$ a$$$$$ $$$"), (-2, None), (-3, ""), (-4, "  two  spaces "), (-5, "$$$" * 999)]
+    docs = spark.createDataFrame(texts + odd, "doc_id long, text string")
+    reference = sentencepiece.SentencePieceProcessor(model_proto=model)
+    for row in sentencepiece_text.encode(docs, model, verify=True).collect():
+        assert list(row["ids"]) == reference.encode(row.document.text or "")
+
+
+def test_words_are_encoded_in_batches_of_many_texts(monkeypatch):
+    use, sizes = sentencepiece_text.backend(tokenizer_model()), []
+    encode = use.encode
+    monkeypatch.setattr(use, "encode", lambda batch: sizes.append(len(batch)) or encode(batch))
+    text = " ".join(f"word{k}" for k in range(10_000))
+    ids, _ = sentencepiece_text.encode_texts(pa.array([text]), tokenizer_model(), verify=True)
+    assert ids.tolist() == use.reference.encode(text)
+    assert max(sizes) >= 10_000 // sentencepiece_text.WORDS_A_TEXT
+
+
+def test_sentencepiece_decoding(spark, docs):
+    rows = sentencepiece_text.encode(docs, tokenizer_model())
+    for row in sentencepiece_text.decode(rows, tokenizer_model()).collect():
+        assert row.text == (row.document.text or "")
+    none = spark.createDataFrame([(1, None), (2, [])], "doc_id long, ids array<int>")
+    assert [r.text for r in sentencepiece_text.decode(none, tokenizer_model()).collect()] == ["", ""]
+
+
 def test_sentencepiece_round_trip_and_packing(docs, empty):
     model = tokenizer_model()
     reference = sentencepiece.SentencePieceProcessor(
