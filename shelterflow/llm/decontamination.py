@@ -9,9 +9,10 @@ Words that no benchmark item contains cannot be part of an occurrence, so a shar
 index covers only runs of benchmark words that are long enough for the shortest
 window. This leaves out nothing that could match.
 
-The benchmark is the query set. It is compiled in blocks of at most
-``block_words`` words; each block is shipped to the tasks in turn, and a document
-passes through them one after another.
+The benchmark is the query set. Spark tasks cut its items into distinct windows, which are
+written to the shared folder and dealt by hash into blocks of about ``block_words`` words.
+One block at a time is loaded and shipped to the tasks. With more than one, the documents
+are written after each block but the last, with what was found so far.
 
 Null or empty texts, of documents or of items, have no words and match nothing.
 Repeated rows each get their own result. An item without an id is named "null".
@@ -29,10 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelterflow.llm.fm_index import FMIndex
-from shelterflow.llm.words import (ALPHANUMERIC, find_runs, hash_spans, per_text, split_words,
-                                   text_batches, text_bytes)
+from shelterflow.llm.words import (ALPHANUMERIC, find_runs, gather, hash_spans, per_text,
+                                   split_words, text_batches, text_bytes)
+from shelterflow.session import stored
 
 WIDTH = 13
+BLOCK_WORDS = 2_000_000
+WINDOWS_AT_ONCE = 50_000
 
 FOUND = ("n_words long, n_hit long, items array<string>, "
          "spans array<struct<first: int, last: int>>")
@@ -48,35 +52,55 @@ class Phrases:
     owners: list[list[str]]
 
 
-def compile_phrases(items: list[tuple[str, str]], width: int = WIDTH) -> Phrases:
-    data, offsets = text_bytes(pa.array([text for _, text in items], pa.string()), lower=True)
-    words = split_words(data, offsets, ALPHANUMERIC)
-    vocabulary, ids = np.unique(hash_spans(data, words.starts, words.lengths), return_inverse=True)
-    owners: dict[tuple[int, ...], dict[str, None]] = {}
-    for (item, _), first, end in zip(items, words.bounds[:-1], words.bounds[1:]):
-        for at in range(first, max(end - width, first) + 1 if end > first else first):
-            window = tuple(ids[at:min(at + width, end)].tolist())
-            owners.setdefault(window, {})[item] = None
-    rows = np.zeros((len(owners), width), np.int64)
-    for row, window in zip(rows, owners):
-        row[:len(window)] = window
-    return Phrases(vocabulary, rows, np.array([len(w) for w in owners], np.int64),
-                   [list(names) for names in owners.values()])
-
-
-def phrase_blocks(benchmark: DataFrame, item_id: str, text: str, width: int, block_words: int
-                  ) -> Iterator[Phrases]:
-    """The benchmark's windows, read and compiled one bounded block at a time."""
-    held, size = [], 0
-    rows = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("null")), text)
-    for item, phrase in rows.toLocalIterator():
-        held.append((item, phrase or ""))
-        size += (phrase or "").count(" ") + 1
-        if size >= block_words:
-            yield compile_phrases(held, width)
-            held, size = [], 0
-    if held:
-        yield compile_phrases(held, width)
+def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str = "text",
+                      width: int = WIDTH) -> DataFrame:
+    """(window, item): the distinct windows of each item, as hashes of their words."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"), lower=True)
+            words = split_words(data, offsets, ALPHANUMERIC)
+            hashes = hash_spans(data, words.starts, words.lengths).view(np.int64)
+            counts = np.where(words.counts > 0, np.maximum(words.counts - width, 0) + 1, 0)
+            owner = np.repeat(np.arange(len(counts)), counts)
+            starts = gather(words.bounds[:-1], counts)
+            lengths = np.minimum(words.counts, width)[owner]
+            for k in range(0, len(starts), WINDOWS_AT_ONCE):
+                part = slice(k, k + WINDOWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(
+                        pa.array(np.append(0, np.cumsum(lengths[part])), pa.int32()),
+                        pa.array(hashes[gather(starts[part], lengths[part])])),
+                     batch.column("item").take(pa.array(owner[part]))], ["window", "item"])
+
+    items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("null")).alias("item"),
+                             F.col(text).alias("text"))
+    return items.mapInArrow(cut, "window array<long>, item string").distinct()
+
+
+def compile_phrases(rows: pa.Table, width: int) -> Phrases:
+    """One block of (window, item) rows, ready to be searched for."""
+    column = rows.column("window").combine_chunks()
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    vocabulary, ids = np.unique(column.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    windows = np.full((len(lengths), width), -1, np.int64)
+    windows[np.arange(width) < lengths[:, None]] = ids
+    windows, which = np.unique(windows, axis=0, return_inverse=True)
+    owners: list[list[str]] = [[] for _ in windows]
+    for window, item in zip(which.tolist(), rows.column("item").to_pylist()):
+        owners[window].append(item)
+    return Phrases(vocabulary, windows, (windows >= 0).sum(axis=1), owners)
+
+
+def phrase_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text",
+                  width: int = WIDTH, block_words: int = BLOCK_WORDS) -> Iterator[Phrases]:
+    """The benchmark's windows, loaded one bounded block at a time; at least one, if empty."""
+    rows = stored(benchmark_windows(benchmark, item_id, text, width), "benchmark-windows")
+    words = rows.agg(F.sum(F.size("window"))).first()[0] or 0
+    blocks = max(1, -(-words // block_words))
+    for block in range(blocks):
+        mine = F.pmod(F.xxhash64("window", "item"), F.lit(blocks)) == block
+        yield compile_phrases(rows.where(mine).toArrow(), width)
 
 
 def search_shard(column: pa.Array, phrases: Phrases
@@ -139,7 +163,7 @@ def _spans(hit: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def find_phrases(docs: DataFrame, benchmark: DataFrame, columns: list[str] | None = None,
                  text: str = "text", item_id: str = "item_id", item_text: str = "text",
-                 width: int = WIDTH, block_words: int = 2_000_000) -> DataFrame:
+                 width: int = WIDTH, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(document, n_words, n_hit, items, spans) for every document.
 
     ``document`` holds the named columns, or all; ``items`` the ids of the items
@@ -170,12 +194,13 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, columns: list[str] | Non
         return search
 
     rows = docs.select(F.struct(*columns).alias("document"), F.col(text).alias("text"))
-    blocks = list(phrase_blocks(benchmark, item_id, item_text, width, block_words))
-    blocks = blocks or [compile_phrases([], width)]
-    for phrases in blocks[:-1]:
-        rows = rows.mapInArrow(searching(phrases, schema.names), schema)
-    last = T.StructType([field for field in schema if field.name != "text"])
-    return rows.mapInArrow(searching(blocks[-1], last.names), last)
+    last = [field.name for field in schema if field.name != "text"]
+    blocks = phrase_blocks(benchmark, item_id, item_text, width, block_words)
+    phrases = next(blocks)
+    for following in blocks:
+        rows = stored(rows.mapInArrow(searching(phrases, schema.names), schema), "searched")
+        phrases = following
+    return rows.mapInArrow(searching(phrases, last), T.StructType([schema[name] for name in last]))
 
 
 def contaminated(percent: int = 5) -> F.Column:

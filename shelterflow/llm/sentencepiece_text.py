@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from shelterflow.llm.words import hash_spans, text_batches, text_bytes
+from shelterflow.llm.words import gather, hash_spans, text_batches, text_bytes
 
 MARK = "▁"
 RAW_MARK = MARK.encode()
@@ -129,12 +129,6 @@ def backend(model: bytes) -> Backend:
         opens=np.array([p.piece.startswith(MARK) for p in proto.pieces]), remembered={})
 
 
-def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indexes of several spans, one span after another."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-
-
 def encode_texts(column: pa.Array, model: bytes, verify: bool) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts one after another, and each text's bounds among them."""
     use = backend(model)

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelterflow.llm.sentencepiece_text import backend, encode_texts, gather
-from shelterflow.llm.words import text_batches
+from shelterflow.llm.sentencepiece_text import backend, encode_texts
+from shelterflow.llm.words import gather, text_batches
 
 PACKED = ("ids binary, n_tokens int, segment_ends array<int>, position_resets array<int>, "
           "segments array<struct<doc_id: long, offset: int>>")

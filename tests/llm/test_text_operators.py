@@ -9,10 +9,9 @@ import re
 from collections import Counter
 
 import numpy as np
-import pytest
 import pyarrow as pa
+import pytest
 import sentencepiece
-
 from sentencepiece import sentencepiece_model_pb2
 
 from shelterflow.llm import (chat_format, decontamination, html_text, licence_scan, ngram_join,
@@ -94,6 +93,16 @@ def test_benchmark_phrases(spark, docs, texts, empty, block_words):
     assert decontamination.clean(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_benchmark_is_compiled_in_tasks(spark):
+    items = [(1, "a B c"), (2, "a b c d"), (2, "a b c d"), (3, "a"), (4, ""), (None, None)]
+    bench = spark.createDataFrame(items, "item_id long, text string").repartition(3)
+    rows = decontamination.benchmark_windows(bench, width=3).collect()
+    assert Counter((r["item"], len(r.window)) for r in rows) == {("1", 3): 1, ("2", 3): 2, ("3", 1): 1}
+    assert len({tuple(r.window) for r in rows}) == 3
+    blocks = [b for b in decontamination.phrase_blocks(bench, width=3, block_words=4)]
+    assert len(blocks) > 1 and all(len(b.lengths) < 3 for b in blocks)
+
+
 @pytest.mark.parametrize("options", [{}, {"bucket_bytes": 20_000, "frequent_share": 0.0001}])
 def test_repeated_passages(docs, empty, options):
     last = substring_dedup.LAST_ID
