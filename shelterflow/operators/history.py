@@ -191,3 +191,25 @@ def organization_changes(latest_orgs_per_pull: DataFrame) -> DataFrame:
                         differing_columns(schemas.ORGANIZATION_COLUMNS, "_prev", "_this"))
             .where(F.size("changed_columns") > 0)
             .select("org_id", F.col(PULL).alias("snapshot_at"), "previous_at", "changed_columns"))
+
+
+def adoption_curves(keyed: DataFrame) -> DataFrame:
+    """Per age group, the share of dogs still waiting after so many days (Kaplan-Meier).
+
+    A dog counts as adopted if its last row says so. Any other dog counts as waiting until
+    its last pull and then leaves the group at risk. Dogs are counted per age and number of
+    days first, so the windows see one row for each distance between two pulls.
+    """
+    span = F.unix_micros(F.max(PULL)) - F.unix_micros(F.min(PULL))
+    dogs = keyed.groupBy("animals_id").agg(
+        F.min_by("age", PULL).alias("age"),
+        F.floor(span / (86400 * 1_000_000)).cast("int").alias("days"),
+        F.coalesce(F.max_by("status", PULL) == "adopted", F.lit(False)).alias("left_adopted"))
+    of_age = Window.partitionBy("age")
+    return (dogs.groupBy("age", "days")
+            .agg(F.count(F.lit(1)).alias("dogs"), F.count_if("left_adopted").alias("adopted"))
+            .withColumn("at_risk", F.sum("dogs").over(of_age.orderBy(F.desc("days"))))
+            .withColumn("waiting_share", F.product(1 - F.col("adopted") / F.col("at_risk"))
+                        .over(of_age.orderBy("days")))
+            .where(F.col("adopted") > 0)
+            .select("age", "days", "at_risk", "adopted", "waiting_share"))

@@ -10,9 +10,13 @@ survive lost executors.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelterflow.functions.columns import (days_between_utc_dates, expiry_cutoff,
+                                           parse_published)
 from shelterflow.session import stored
 
 
@@ -53,3 +57,25 @@ def relisted_groups(sightings: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     return (components.join(sizes, "component").where(F.col("group_size") >= 2)
             .select("animals_id", F.col("component").alias("group_id"), "group_size"))
+
+
+def dogs_across_reposts(keyed: DataFrame, groups: DataFrame, as_of: dt.datetime, days: int = 1
+                        ) -> DataFrame:
+    """One row per real dog: all ids of a group of re-posts, or a single id, summed up.
+
+    ``keyed`` has one row per id and pull; ``groups`` comes from :func:`relisted_groups`.
+    The dog has waited since its earliest publication under any of its ids.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    rows = (keyed.select("animals_id", "organization_id", F.col("min_processed_date").alias("pull"),
+                         parse_published("published").alias("published_at"))
+            .join(groups.select("animals_id", "group_id"), "animals_id", "left"))
+    return (rows.groupBy(F.coalesce("group_id", "animals_id").alias("dog_id"))
+            .agg(F.count_distinct("animals_id").cast("int").alias("ids"),
+                 F.count_distinct("organization_id").cast("int").alias("organizations"),
+                 F.count_distinct("pull").cast("int").alias("pulls_seen"),
+                 F.min("pull").alias("first_seen"), F.max("pull").alias("last_seen"),
+                 F.min("published_at").alias("first_published"))
+            .withColumn("active", F.col("last_seen") >= expiry_cutoff(now, days))
+            .withColumn("days_waiting", F.when(F.col("active"),
+                                               days_between_utc_dates("first_published", now))))

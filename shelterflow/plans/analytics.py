@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterflow.functions.columns import normalized_tag_or_null
-from shelterflow.operators import approx, linkage
+from shelterflow.operators import approx, collapse, linkage
 from shelterflow.operators.reports import with_days_waiting
 from shelterflow.plans.context import Listings
 from shelterflow.plans.staging import REGISTRY_PRELUDE_SQL, SIGHTINGS_SQL
@@ -44,6 +44,14 @@ def relisted_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.relisted_groups(Listings(spark, data_dir).sighting_set("id", "photos"))
 
 
+def dogs_across_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per real dog, with its true waiting time and the organizations it passed."""
+    ctx = Listings(spark, data_dir)
+    groups = linkage.relisted_groups(ctx.sighting_set("id", "photos"))
+    return linkage.dogs_across_reposts(collapse.latest_per_key(ctx.stage_animals), groups,
+                                       ctx.latest_pull, ctx.days)
+
+
 # ------------------------------------------------------------ reference SQL
 # Exact values the estimates are checked against (the tests allow the
 # documented error).
@@ -78,6 +86,24 @@ comp AS (SELECT x AS animals_id, MIN(y) AS group_id FROM reach GROUP BY x),
 sized AS (SELECT *, COUNT(*) OVER (PARTITION BY group_id) AS n FROM comp)
 SELECT animals_id, group_id, CAST(n AS INTEGER) AS group_size FROM sized WHERE n >= 2"""
 
+DOGS_ACROSS_REPOSTS_SQL = REGISTRY_PRELUDE_SQL + f""",
+groups AS ({RELISTED_ANIMALS_SQL}),
+dogs AS (
+  SELECT COALESCE(g.group_id, k.animals_id) AS dog_id, k.*,
+    CASE WHEN regexp_full_match(published,
+        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{4}}')
+      THEN try_strptime(published, '%Y-%m-%dT%H:%M:%S%z') END AS p,
+    k.animals_id IN (SELECT animals_id FROM active) AS is_active
+  FROM keyed k LEFT JOIN groups g USING (animals_id)),
+summed AS (
+  SELECT dog_id, COUNT(DISTINCT animals_id) AS ids, COUNT(DISTINCT organization_id) AS organizations,
+    COUNT(DISTINCT min_processed_date) AS pulls_seen, MIN(min_processed_date) AS first_seen,
+    MAX(min_processed_date) AS last_seen, MIN(p) AS first_published, bool_or(is_active) AS active
+  FROM dogs GROUP BY dog_id)
+SELECT summed.*, CASE WHEN active THEN
+  date_diff('day', CAST(first_published AS DATE), CAST(latest.s AS DATE)) END AS days_waiting
+FROM summed, latest"""
+
 
 def adoption_outcome_model(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
     """Score active, still adoptable dogs by how likely they leave as adopted within four pulls.
@@ -85,7 +111,7 @@ def adoption_outcome_model(spark: SparkSession, data_dir: str, horizon: int = 4)
     The result carries the held-out area under the ROC curve of the same
     model family as a column, so a reader can judge the scores.
     """
-    from shelterflow.operators import collapse, model
+    from shelterflow.operators import model
     ctx = Listings(spark, data_dir)
     keyed = collapse.latest_per_key(ctx.stage_animals)
     examples = model.features(model.labelled_examples(keyed, ctx.calendar, horizon)).persist()

@@ -52,6 +52,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         collapse.latest_per_key(Listings(spark, data_dir).stage_animals))
 
 
+def adoption_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the share of dogs still waiting for adoption falls with time listed, per age group."""
+    return history.adoption_curves(collapse.latest_per_key(Listings(spark, data_dir).stage_animals))
+
+
 def listing_duration_by_breed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly pulls listed per animal, summarized per primary breed."""
     return history.listing_duration_by_breed(
@@ -156,6 +161,21 @@ LAST_ROWS_SQL = """last_rows AS (
       row_number() OVER (PARTITION BY animals_id ORDER BY min_processed_date DESC) AS rn
     FROM keyed) WHERE rn = 1)"""
 
+ADOPTION_CURVES_SQL = KEYED_PRELUDE_SQL + """,
+dogs AS (
+  SELECT first(age ORDER BY min_processed_date) AS age,
+    CAST(floor(epoch(MAX(min_processed_date) - MIN(min_processed_date)) / 86400) AS INTEGER) AS days,
+    COALESCE(last(status ORDER BY min_processed_date) = 'adopted', false) AS left_adopted
+  FROM keyed GROUP BY animals_id),
+steps AS (SELECT age, days, COUNT(*) FILTER (left_adopted) AS adopted FROM dogs GROUP BY age, days),
+risks AS (
+  SELECT s.*, (SELECT COUNT(*) FROM dogs d
+               WHERE d.age IS NOT DISTINCT FROM s.age AND d.days >= s.days) AS at_risk
+  FROM steps s WHERE adopted > 0)
+SELECT age, days, at_risk, adopted,
+  product(1 - adopted / at_risk) OVER (PARTITION BY age ORDER BY days) AS waiting_share
+FROM risks"""
+
 LISTING_DURATION_BY_BREED_SQL = KEYED_PRELUDE_SQL + f""", {LAST_ROWS_SQL}
 SELECT primary_breed, COUNT(*) AS animals, AVG(pulls_seen) AS mean_pulls,
   quantile_cont(pulls_seen, 0.5) AS median_pulls

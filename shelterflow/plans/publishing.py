@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
+from shelterflow.operators import collapse, reshape
+from shelterflow.operators import late_pages as late
 from shelterflow.operators import registry as reg
 from shelterflow.plans.context import Listings
 from shelterflow.plans.staging import REGISTRY_PRELUDE_SQL, SIGHTINGS_SQL, FLAT_ANIMALS_SQL
@@ -198,6 +200,29 @@ def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.cohort_counts_per_pull(ctx.stage_animals, ctx.calendar)
 
 
+def apply_late_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Correct the published registry by the pages that came too late; list the dogs it changes.
+
+    Under ``root`` it writes the registry as published without those pages (``published``), the
+    ``corrected`` one, and how many late pages and records each pull had (``late_pages``).
+    """
+    ctx = Listings(spark, data_dir)
+    root = root or new_run_path(spark, "late-pages")
+    pages = ctx.animal_pages
+    on_time = collapse.stage_animals(
+        reshape.flatten_animals(pages.where(~late.is_late()), extras=False))
+    tables.replace_table(reg.registry_as_of(on_time, ctx.latest_pull, ctx.days),
+                         f"{root}/published")
+    tables.replace_table(late.pages_per_pull(pages.where(late.is_late())), f"{root}/late_pages")
+    tables.replace_table(late.dogs_on(pages.where(late.is_late())), f"{root}/dogs")
+    dogs, published = spark.read.parquet(f"{root}/dogs"), spark.read.parquet(f"{root}/published")
+    pulls = [r.snapshot_at for r in spark.read.parquet(f"{root}/late_pages").collect()]
+    tables.replace_table(late.corrected_registry(published, pages, dogs, pulls, ctx.latest_pull,
+                                                 ctx.days), f"{root}/corrected", ["active_indicator"])
+    corrected = spark.read.parquet(f"{root}/corrected").select(*schemas.REGISTRY_COLUMNS)
+    return late.registry_changes(published, corrected, dogs)
+
+
 # ------------------------------------------------------------ reference SQL
 
 PUBLISH_SNAPSHOT_SQL = REGISTRY_PRELUDE_SQL + "\nSELECT * FROM registry"
@@ -341,3 +366,19 @@ UNION ALL
 SELECT t.* FROM target_reg t
 WHERE t.animals_id IS NULL OR t.animals_id NOT IN (
   SELECT animals_id FROM source WHERE animals_id IS NOT NULL)"""
+
+# The registry without late pages: they count as pages without records, so their pull stays.
+ON_TIME_PAGES_SQL = """animal_pages AS (
+  SELECT * REPLACE (CASE WHEN fetched_at > snapshot_at + INTERVAL 24 HOURS THEN NULL
+                    ELSE animals END AS animals) FROM main.animal_pages)"""
+
+APPLY_LATE_PAGES_SQL = f"""WITH
+published AS ({PUBLISH_SNAPSHOT_SQL.replace("WITH ", f"WITH {ON_TIME_PAGES_SQL}, ", 1)}),
+corrected AS ({PUBLISH_SNAPSHOT_SQL})
+SELECT c.animals_id, p.active_indicator AS published_active, c.active_indicator AS corrected_active,
+  p.row_modified AS published_modified, c.row_modified AS corrected_modified,
+  CASE WHEN p.animals_id IS NOT NULL THEN {" OR ".join(
+      f"p.{c} IS DISTINCT FROM c.{c}" for c in schemas.ANIMAL_COLUMNS)} END AS attributes_changed
+FROM corrected c LEFT JOIN published p ON p.animals_id = c.animals_id
+WHERE c.animals_id IS NOT NULL AND (p.animals_id IS NULL OR {" OR ".join(
+    f"p.{c} IS DISTINCT FROM c.{c}" for c in schemas.REGISTRY_COLUMNS)})"""

@@ -73,6 +73,9 @@ CASES = [
     (publishing, "initial_load", publishing.INITIAL_LOAD_SQL),
     (publishing, "refresh_reference_tables", publishing.REFRESH_REFERENCE_TABLES_SQL),
     (publishing, "registry_history", publishing.STAGE_TO_PRESENTATION_SQL),
+    (publishing, "apply_late_pages", publishing.APPLY_LATE_PAGES_SQL),
+    (history, "adoption_curves", history.ADOPTION_CURVES_SQL),
+    (analytics, "dogs_across_reposts", analytics.DOGS_ACROSS_REPOSTS_SQL),
     (streams, "ingest_new_pages_stream", streams.INGEST_NEW_PAGES_STREAM_SQL),
     (streams, "stream_listing_counts", streams.STREAM_LISTING_COUNTS_SQL),
     (streams, "stream_dedupe_sightings", streams.STREAM_DEDUPE_SIGHTINGS_SQL),
