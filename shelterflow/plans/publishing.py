@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
-from shelterflow.operators import collapse, reshape
+from shelterflow.operators import collapse, doubtful, reshape
 from shelterflow.operators import late_pages as late
 from shelterflow.operators import registry as reg
 from shelterflow.plans.context import Listings
@@ -223,6 +223,27 @@ def apply_late_pages(spark: SparkSession, data_dir: str, root: str | None = None
     return late.registry_changes(published, corrected, dogs)
 
 
+def hold_doubtful_delistings(spark: SparkSession, data_dir: str, root: str | None = None
+                             ) -> DataFrame:
+    """Publish without delisting dogs whose shelter's pages failed; list the dogs held, per pull.
+
+    Under ``root`` it writes the ``incomplete_listings`` of each pull, the dogs ``held``, and the
+    ``registry`` after the latest pull, in which the dogs held there are active.
+    """
+    ctx = Listings(spark, data_dir)
+    root = root or new_run_path(spark, "held")
+    tables.replace_table(doubtful.incomplete_listings(ctx.animal_pages, ctx.organization_pages,
+                                                      ctx.calendar), f"{root}/incomplete_listings")
+    incomplete = spark.read.parquet(f"{root}/incomplete_listings")
+    tables.replace_table(doubtful.held_dogs(ctx.animal_pages, ctx.stage_animals, incomplete,
+                                            ctx.calendar, ctx.days), f"{root}/held")
+    held = spark.read.parquet(f"{root}/held")
+    tables.replace_table(doubtful.registry_with_held(ctx.stage_animals, held, ctx.latest_pull,
+                                                     ctx.days), f"{root}/registry",
+                         ["active_indicator"])
+    return held
+
+
 # ------------------------------------------------------------ reference SQL
 
 PUBLISH_SNAPSHOT_SQL = REGISTRY_PRELUDE_SQL + "\nSELECT * FROM registry"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelterflow.operators import reports
+from shelterflow.operators import likeness, reports
 from shelterflow.schemas import PARENT_FIELDS
 from shelterflow.operators.reshape import explode_photos_from
 from shelterflow.plans.context import Listings
@@ -101,6 +101,11 @@ def photo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                   ctx.latest_sightings("id", "photos", dedupe=False))
 
 
+def similar_dogs(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each active dog the k active dogs most like it, if a visitor's first choice is gone."""
+    return likeness.similar_dogs(Listings(spark, data_dir).active, k)
+
+
 def active_dogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active dogs of the registry after the latest pull."""
     return Listings(spark, data_dir).active
@@ -217,3 +222,23 @@ SELECT organization_id, COUNT(*) AS dogs, COUNT(w.animals_id) AS with_photo,
   COUNT(w.animals_id) / COUNT(*) AS share
 FROM active a LEFT JOIN with_photo w ON w.animals_id = a.animals_id
 GROUP BY organization_id"""
+
+SIMILAR_DOGS_SQL = REGISTRY_PRELUDE_SQL + """, dated AS (
+  SELECT *, CASE WHEN regexp_full_match(published,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}')
+    THEN try_strptime(published, '%Y-%m-%dT%H:%M:%S%z') END AS p FROM active),
+pairs AS (
+  SELECT a.animals_id, b.animals_id AS similar_id, b.p,
+    COALESCE(CAST(a.primary_breed = b.primary_breed AS INTEGER), 0)
+    + COALESCE(CAST(a.primary_colors = b.primary_colors AS INTEGER), 0)
+    + COALESCE(CAST(a.age = b.age AS INTEGER), 0)
+    + COALESCE(CAST(a.size = b.size AS INTEGER), 0)
+    + COALESCE(CAST(a.good_with_children = b.good_with_children AS INTEGER), 0)
+    + COALESCE(CAST(a.good_with_cats = b.good_with_cats AS INTEGER), 0)
+    + COALESCE(CAST(a.good_with_dogs = b.good_with_dogs AS INTEGER), 0) AS shared
+  FROM dated a JOIN dated b ON a.animals_id != b.animals_id)
+SELECT animals_id, CAST(similar_rank AS INTEGER) AS similar_rank, similar_id, shared
+FROM (SELECT *, row_number() OVER (PARTITION BY animals_id
+        ORDER BY shared DESC, p NULLS LAST, similar_id) AS similar_rank
+      FROM pairs WHERE shared > 0)
+WHERE similar_rank <= 5"""

@@ -37,6 +37,7 @@ CASES = [
     (reports, "waiting_time_by_org", reports.WAITING_TIME_BY_ORG_SQL),
     (reports, "org_directory", reports.ORG_DIRECTORY_SQL),
     (reports, "photo_coverage", reports.PHOTO_COVERAGE_SQL),
+    (reports, "similar_dogs", reports.SIMILAR_DOGS_SQL),
     (quality, "page_gaps", quality.PAGE_GAPS_SQL),
     (quality, "error_pages", quality.ERROR_PAGES_SQL),
     (quality, "duplicate_pages", quality.DUPLICATE_PAGES_SQL),
