@@ -38,6 +38,17 @@ def collapse_animals(flat_animals: DataFrame) -> DataFrame:
     return collapse(flat_animals, schemas.ANIMAL_COLUMNS).select(*schemas.STAGE_ANIMAL_COLUMNS)
 
 
+def merge_versions(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Two collapsed animal tables of different pulls as one, as if collapsed together."""
+    return (known.unionByName(new).groupBy(*schemas.ANIMAL_COLUMNS)
+            .agg(F.min("min_current_page").alias("min_current_page"),
+                 F.max("max_current_page").alias("max_current_page"),
+                 F.sum("cnt").alias("cnt"),
+                 F.min("min_processed_date").alias("min_processed_date"),
+                 F.max("max_processed_date").alias("max_processed_date"))
+            .select(*schemas.STAGE_ANIMAL_COLUMNS))
+
+
 def collapse_organizations(flat_orgs: DataFrame) -> DataFrame:
     """All organization sightings -> one row per distinct 23-attribute combination."""
     return (collapse(flat_orgs, schemas.ORGANIZATION_COLUMNS)

@@ -19,6 +19,7 @@ from shelterflow import schemas
 from shelterflow.operators import collapse, doubtful, reshape
 from shelterflow.operators import late_pages as late
 from shelterflow.operators import registry as reg
+from shelterflow.operators.runlog import folder_date
 from shelterflow.plans.context import Listings
 from shelterflow.plans.staging import REGISTRY_PRELUDE_SQL, SIGHTINGS_SQL, FLAT_ANIMALS_SQL
 from shelterflow.plans.staging import (FLAT_ORGANIZATIONS_SQL, LATEST_PER_KEY_SQL,
@@ -27,6 +28,7 @@ from shelterflow.plans.staging import (FLAT_ORGANIZATIONS_SQL, LATEST_PER_KEY_SQ
 from shelterflow.plans.weekly import REFERENCE_TABLES, StopRequested, WeeklyLoad
 from shelterflow.session import new_run_path
 from shelterflow.sources import tables
+from shelterflow.sources.archive import PageArchive
 from shelterflow.sources.landed import Landed
 from shelterflow.sources.landing_zone import LandingZone
 
@@ -223,6 +225,41 @@ def apply_late_pages(spark: SparkSession, data_dir: str, root: str | None = None
     return late.registry_changes(published, corrected, dogs)
 
 
+def archive_published_pages(spark: SparkSession, data_dir: str, root: str | None = None
+                            ) -> DataFrame:
+    """Archive all landed pages; per date, count what the landing zone can give up and what stays.
+
+    Under ``root`` it writes the ``archive`` and the list of ``landed_files``, in one folder those
+    that may be removed and in another those that stay.
+    """
+    ctx = Listings(spark, data_dir)
+    root = root or new_run_path(spark, "archive")
+    archive = PageArchive(spark, f"{root}/archive")
+    kinds = {"animal_pages": "animals", "organization_pages": "organizations"}
+    for kind in kinds:
+        archive.add(kind, getattr(ctx, kind))
+    tables.replace_table(archive.split_files(ctx.landed.landing_files(), list(kinds)),
+                         f"{root}/landed_files", ["removable"])
+    counted = ["pages", "records", "removed_files", "removed_bytes", "kept_files", "kept_bytes"]
+    files = spark.read.parquet(f"{root}/landed_files")
+    size = F.coalesce("size_bytes", F.lit(0))
+    parts = [files.select(folder_date("path").alias("folder_date"), F.lit(0).alias("pages"),
+                          F.lit(0).alias("records"),
+                          *[F.when(F.col("removable") == gone, value).otherwise(0).alias(name)
+                            for gone, name, value in ((True, "removed_files", F.lit(1)),
+                                                      (True, "removed_bytes", size),
+                                                      (False, "kept_files", F.lit(1)),
+                                                      (False, "kept_bytes", size))])]
+    for kind, records in kinds.items():
+        held = F.when(F.col("error").isNull() & F.col(records).isNotNull(), F.size(f"{records}.id"))
+        parts.append(archive.pages(kind).select(
+            F.to_date("snapshot_at").alias("folder_date"), F.lit(1).alias("pages"),
+            F.coalesce(held, F.lit(0)).alias("records"),
+            *[F.lit(0).alias(name) for name in counted[2:]]))
+    return (reduce(DataFrame.unionByName, parts).groupBy("folder_date")
+            .agg(*[F.sum(name).cast("bigint").alias(name) for name in counted]))
+
+
 def hold_doubtful_delistings(spark: SparkSession, data_dir: str, root: str | None = None
                              ) -> DataFrame:
     """Publish without delisting dogs whose shelter's pages failed; list the dogs held, per pull.
@@ -246,6 +283,29 @@ def hold_doubtful_delistings(spark: SparkSession, data_dir: str, root: str | Non
 
 # ------------------------------------------------------------ reference SQL
 
+ARCHIVE_PUBLISHED_PAGES_SQL = """
+WITH pages AS (
+  SELECT DISTINCT file_name, snapshot_at, CASE WHEN error IS NULL THEN len(animals) END AS records
+  FROM animal_pages
+  UNION ALL
+  SELECT DISTINCT file_name, snapshot_at,
+    CASE WHEN error IS NULL THEN len(organizations) END FROM organization_pages),
+files AS (
+  SELECT TRY_CAST(NULLIF(regexp_extract(path, 'raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE)
+      AS d, size_bytes, file_name IS NOT NULL AND file_name IN
+        (SELECT file_name FROM pages WHERE file_name IS NOT NULL) AS gone
+  FROM landing_files),
+counts AS (
+  SELECT CAST(snapshot_at AS DATE) AS d, 1 AS p, COALESCE(records, 0) AS r, 0 AS gf, 0 AS gb,
+    0 AS kf, 0 AS kb FROM pages
+  UNION ALL
+  SELECT d, 0, 0, CAST(gone AS INT), CASE WHEN gone THEN size_bytes ELSE 0 END,
+    CAST(NOT gone AS INT), CASE WHEN gone THEN 0 ELSE size_bytes END FROM files)
+SELECT d AS folder_date, CAST(SUM(p) AS BIGINT) AS pages, CAST(SUM(r) AS BIGINT) AS records,
+  CAST(SUM(gf) AS BIGINT) AS removed_files, CAST(SUM(gb) AS BIGINT) AS removed_bytes,
+  CAST(SUM(kf) AS BIGINT) AS kept_files, CAST(SUM(kb) AS BIGINT) AS kept_bytes
+FROM counts GROUP BY d"""
+
 PUBLISH_SNAPSHOT_SQL = REGISTRY_PRELUDE_SQL + "\nSELECT * FROM registry"
 
 QC_COHORT_COUNTS_SQL = REGISTRY_PRELUDE_SQL + """

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
-from shelterflow.operators import quality
+from shelterflow.operators import json_fields, quality
 from shelterflow.plans.context import Listings
 from shelterflow.plans.staging import (FLAT_ANIMALS_SQL, SIGHTINGS_SQL, STAGE_ANIMALS_SQL)
 from shelterflow.session import new_run_path
 from shelterflow.sources import tables
+from shelterflow.sources.landing_zone import LandingZone
 
 
 def page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,20 @@ def quarantine_bad_pages(spark: SparkSession, data_dir: str, table: str | None =
     return spark.read.schema(items.schema).parquet(table).select(*items.columns)
 
 
+def landed_schema_history(spark: SparkSession, zone: str, root: str | None = None) -> DataFrame:
+    """Which fields and types the JSON page files of a landing zone hold, from pull to pull.
+
+    Under ``root`` it writes the ``field_counts`` of each pull and the ``field_changes``: the
+    fields that are new or gone since the pull before.
+    """
+    root = root or new_run_path(spark, "landed-fields")
+    tables.replace_table(json_fields.field_counts(LandingZone(spark, zone).documents()),
+                         f"{root}/field_counts")
+    counts = spark.read.parquet(f"{root}/field_counts")
+    tables.replace_table(json_fields.field_changes(counts), f"{root}/field_changes")
+    return json_fields.field_history(counts)
+
+
 def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pull: unrecovered errors, missing pages, NULL ids, duplicates, and a verdict."""
     ctx = Listings(spark, data_dir)

@@ -6,12 +6,16 @@ landed tables (as views named after them) used by the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
 from shelterflow.operators import collapse, reshape
 from shelterflow.plans.context import Listings
+from shelterflow.session import new_run_path
+from shelterflow.sources import tables
 
 # ------------------------------------------------------------ reference SQL
 
@@ -241,6 +245,38 @@ def collapse_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse.collapse_animals(Listings(spark, data_dir).flat_animals)
 
 
+def keep_animal_versions(spark: SparkSession, data_dir: str, root: str | None = None,
+                         up_to: dt.datetime | None = None) -> DataFrame:
+    """Keep the table of distinct animal versions current, reading only pulls that it lacks.
+
+    ``root`` holds the table after each run, and which pull it reaches. A run that stopped
+    is repeated as a whole, and one without new pulls changes nothing. Pages that arrive for a
+    pull already in the table are not added; :func:`collapse_animals` rebuilds it with them.
+    """
+    ctx = Listings(spark, data_dir)
+    root = root or new_run_path(spark, "animal-versions")
+    pages, known = ctx.animal_pages, None
+    if up_to is not None:
+        pages = pages.where(F.col("snapshot_at") <= F.lit(up_to))
+    if tables.table_exists(spark, f"{root}/reached"):
+        reached = spark.read.parquet(f"{root}/reached").orderBy(F.desc("snapshot_at")).first()
+        pages = pages.where(F.col("snapshot_at") > F.lit(reached.snapshot_at))
+        known = spark.read.parquet(f"{root}/{reached.folder}")
+    latest = pages.agg(F.max("snapshot_at")).first()[0]
+    if latest is None and known is not None:
+        return known
+    versions = collapse.collapse_animals(reshape.flatten_animals(pages, extras=False))
+    if known is not None:
+        versions = collapse.merge_versions(known, versions)
+    if latest is None:
+        return versions
+    folder = latest.strftime("%Y%m%dT%H%M%S")
+    tables.replace_table(versions, f"{root}/{folder}")
+    reached = spark.createDataFrame([(latest, folder)], "snapshot_at TIMESTAMP, folder STRING")
+    tables.append_table(reached, f"{root}/reached")
+    return spark.read.parquet(f"{root}/{folder}")
+
+
 def collapse_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All organization sightings of all pulls collapsed to distinct attribute combinations."""
     return collapse.collapse_organizations(Listings(spark, data_dir).flat_organizations)

@@ -81,6 +81,33 @@ class LandingZone:
         return listing.withColumn("path", path).withColumn(
             "folder", F.regexp_extract("path", r"^(.*/)[^/]*$", 1))
 
+    def documents(self) -> DataFrame:
+        """(source, snapshot_at, file_name, document) of each page file, its text unparsed.
+
+        Of files with the same name in one source only the first path is read. Names are
+        compared in the listing, so no text is shuffled.
+        """
+        kinds = [f"{self.root}/{kind}" for kind in ("animal_pages", "organization_pages")]
+        path = F.col("_metadata.file_path")
+        source = F.regexp_extract(path, r"/([^/]+)/pull=\d{8}T\d{6}/", 1)
+        pull = F.regexp_extract(path, r"/pull=(\d{8}T\d{6})/", 1)
+
+        def files(format_: str, **options: str) -> DataFrame:
+            return (self.spark.read.format(format_).option("recursiveFileLookup", "true")
+                    .option("pathGlobFilter", "*.json").options(**options).load(kinds))
+
+        listing = files("binaryFile").select(source.alias("source"), path.alias("path"),
+                                             F.col("_metadata.file_name").alias("file_name"))
+        named = F.count(F.lit(1)).alias("files"), F.min("path").alias("first")
+        repeated = listing.groupBy("source", "file_name").agg(*named).where("files > 1")
+        copies = (listing.join(repeated, ["source", "file_name"])
+                  .where("path != first").select("path"))
+        return (files("text", wholetext="true")
+                .select(source.alias("source"), pull_time(pull).alias("snapshot_at"),
+                        F.col("_metadata.file_name").alias("file_name"),
+                        F.col("value").alias("document"), path.alias("path"))
+                .join(copies, "path", "left_anti").drop("path"))
+
     def pulls(self) -> list[dt.datetime]:
         """The pulls that have folders, in time order. Only the listing is read."""
         pull = F.regexp_extract("path", r"/pull=(\d{8}T\d{6})/", 1)

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelterflow.plans import publishing
+from shelterflow.plans import publishing, quality
 from shelterflow.plans.context import Listings
 from shelterflow.plans.weekly import REFERENCE_TABLES, WeeklyLoad
 from shelterflow.sources.landing_zone import UNREADABLE, LandingZone
@@ -118,3 +118,30 @@ def test_names_switch_together(spark, sf_small):
     assert links.join(spark.table("names_test.dogs"), "animals_id", "left_anti").count() == 0
     plan = spark.table("names_test.dog_photos")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run" in plan
+
+
+def test_fields_are_found_in_the_documents(spark, tmp_path):
+    """Made-up documents: a field appears, one changes its type, and one goes."""
+    pages = {PULL_1: {"animals": [{"id": 1, "tags": ["a", None, ""]}, {"id": 2, "tags": []}]},
+             PULL_2: {"animals": [{"id": "3", "chip": {"no": None}}], "error": None},
+             PULL_3: {"animals": [{"id": 4, "chip": {"no": True}}]}}
+    for pull, document in pages.items():
+        for copy in ("", "redelivered/0"):
+            write(f"{tmp_path}/zone", "animal_pages", pull, f"p{pull:%d}.json",
+                  json.dumps(document, indent=1), copy)
+    write(f"{tmp_path}/zone", "organization_pages", PULL_1, "broken.json", '{"organizations": [')
+    found = quality.landed_schema_history(spark, f"{tmp_path}/zone", str(tmp_path)).collect()
+    assert {r[1:] for r in found} == {
+        ("animals", "array", 3, 3, PULL_1, PULL_3), ("animals[]", "object", 4, 3, PULL_1, PULL_3),
+        ("animals[].id", "number", 3, 2, PULL_1, PULL_3),
+        ("animals[].id", "string", 1, 1, PULL_2, PULL_2),
+        ("animals[].tags", "array", 2, 1, PULL_1, PULL_1),
+        ("animals[].tags[]", "string", 2, 1, PULL_1, PULL_1),
+        ("animals[].chip", "object", 2, 2, PULL_2, PULL_3),
+        ("animals[].chip.no", "boolean", 1, 1, PULL_3, PULL_3)}
+    changes = spark.read.parquet(f"{tmp_path}/field_changes").collect()
+    assert {(r.snapshot_at, r.field_path, r.value_type, r.change) for r in changes} == {
+        (PULL_2, "animals[].id", "string", "new"), (PULL_2, "animals[].id", "number", "gone"),
+        (PULL_2, "animals[].tags", "array", "gone"), (PULL_2, "animals[].tags[]", "string", "gone"),
+        (PULL_2, "animals[].chip", "object", "new"), (PULL_3, "animals[].id", "number", "new"),
+        (PULL_3, "animals[].id", "string", "gone"), (PULL_3, "animals[].chip.no", "boolean", "new")}

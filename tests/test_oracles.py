@@ -37,6 +37,8 @@ CASES = [
     (reports, "waiting_time_by_org", reports.WAITING_TIME_BY_ORG_SQL),
     (reports, "org_directory", reports.ORG_DIRECTORY_SQL),
     (reports, "photo_coverage", reports.PHOTO_COVERAGE_SQL),
+    (publishing, "archive_published_pages", publishing.ARCHIVE_PUBLISHED_PAGES_SQL),
+    (staging, "keep_animal_versions", staging.COLLAPSE_ANIMALS_SQL),
     (reports, "similar_dogs", reports.SIMILAR_DOGS_SQL),
     (quality, "page_gaps", quality.PAGE_GAPS_SQL),
     (quality, "error_pages", quality.ERROR_PAGES_SQL),
