@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelterflow.operators import likeness, reports
+from shelterflow.operators import collapse, glossary, likeness, reports, reshape
+from shelterflow.operators.registry import stamp_audit
 from shelterflow.schemas import PARENT_FIELDS
-from shelterflow.operators.reshape import explode_photos_from
 from shelterflow.plans.context import Listings
 from shelterflow.plans.staging import NORMALIZED_TAG_SQL, REGISTRY_PRELUDE_SQL
 
@@ -54,7 +54,7 @@ def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_carousel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct photo of an active dog in the latest pull, with name and organization."""
     ctx = Listings(spark, data_dir)
-    photos = explode_photos_from(ctx.latest_sightings(*PARENT_FIELDS, "photos", dedupe=False))
+    photos = reshape.explode_photos_from(ctx.latest_sightings(*PARENT_FIELDS, "photos", dedupe=False))
     return reports.photo_carousel(ctx.active, photos, ctx.latest_organizations)
 
 
@@ -106,6 +106,24 @@ def similar_dogs(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return likeness.similar_dogs(Listings(spark, data_dir).active, k)
 
 
+def published_tables(ctx: Listings) -> dict[str, DataFrame]:
+    """The tables that readers see after the latest pull, by name."""
+    sightings = ctx.latest_sightings(*PARENT_FIELDS, "photos", "tags", "primary_photo_cropped")
+    latest = {"dog_photos": reshape.explode_photos_from(sightings),
+              "dog_cropped_photos": reshape.primary_photo_from(sightings),
+              "reference_tags": collapse.tag_vocabulary(reshape.explode_tags_from(sightings)),
+              "dog_tags": collapse.dog_tag_links(sightings)}
+    organizations = ctx.stage_organizations_of(ctx.latest_organization_pull)
+    return {"dogs": ctx.registry(),
+            "organizations": stamp_audit(organizations, ctx.latest_organization_pull),
+            **{name: stamp_audit(rows, ctx.latest_pull) for name, rows in latest.items()}}
+
+
+def field_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published column with its meaning, its landed field and how well it is filled."""
+    return glossary.glossary(published_tables(Listings(spark, data_dir)))
+
+
 def active_dogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active dogs of the registry after the latest pull."""
     return Listings(spark, data_dir).active
