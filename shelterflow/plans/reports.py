@@ -8,15 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelterflow.operators import collapse, glossary, likeness, reports, reshape
+from shelterflow.operators import collapse, facets, glossary, likeness, reports, reshape
 from shelterflow.operators.registry import stamp_audit
 from shelterflow.schemas import PARENT_FIELDS
 from shelterflow.plans.context import Listings
 from shelterflow.plans.staging import NORMALIZED_TAG_SQL, REGISTRY_PRELUDE_SQL
+from shelterflow.session import new_run_path
+from shelterflow.sources import tables
 
 SEARCH_FACETS = {"age": ["Young", "Adult"], "primary_colors": ["Black", "Brindle"],
                  "good_with_children": [True]}
 SEARCH_TAGS = ["CALM"]
+FACET_COLUMNS = ["age", "primary_colors", "good_with_children", "good_with_cats", "good_with_dogs"]
 
 
 def longest_waiting(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -45,6 +48,18 @@ def search_animals(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("animals_id", "animal_name", "organization_id", "age", "primary_colors"))
 
 
+def facet_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How many active dogs each filter value of the search page would show beside the others.
+
+    The bitmap index is written under ``root``, one folder for each facet, and then read.
+    """
+    ctx = Listings(spark, data_dir)
+    root = root or new_run_path(spark, "facets")
+    tags = reports.active_tag_sets(ctx.active, ctx.latest_sightings("id", "tags", dedupe=False))
+    tables.replace_table(facets.facet_index(ctx.active, FACET_COLUMNS, tags), root, ["facet"])
+    return facets.facet_counts(spark.read.parquet(root), {**SEARCH_FACETS, "tags": SEARCH_TAGS})
+
+
 def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active dogs by primary breed, then age, with subtotals and a grand total."""
     ctx = Listings(spark, data_dir)
@@ -174,6 +189,30 @@ SELECT animals_id, animal_name, organization_id, age, primary_colors FROM active
 WHERE age IN ('Young', 'Adult') AND primary_colors IN ('Black', 'Brindle')
   AND good_with_children AND animals_id IN (SELECT animals_id FROM active_tags WHERE tags = 'CALM')"""
 
+FACET_COUNTS_SQL = REGISTRY_PRELUDE_SQL + f""", {LATEST_TAG_SETS_SQL},
+flags AS (
+  SELECT *, age IN ('Young', 'Adult') AS by_age, primary_colors IN ('Black', 'Brindle') AS by_color,
+    good_with_children AS by_children,
+    animals_id IN (SELECT animals_id FROM active_tags WHERE tags = 'CALM') AS by_tag FROM active),
+shown AS (
+  SELECT 'age' AS facet, age AS value, by_color AND by_children AND by_tag AS fits FROM flags
+  UNION ALL
+  SELECT 'primary_colors', primary_colors, by_age AND by_children AND by_tag FROM flags
+  UNION ALL
+  SELECT 'good_with_children', CAST(good_with_children AS VARCHAR), by_age AND by_color AND by_tag
+  FROM flags
+  UNION ALL
+  SELECT 'good_with_cats', CAST(good_with_cats AS VARCHAR),
+    by_age AND by_color AND by_children AND by_tag FROM flags
+  UNION ALL
+  SELECT 'good_with_dogs', CAST(good_with_dogs AS VARCHAR),
+    by_age AND by_color AND by_children AND by_tag FROM flags
+  UNION ALL
+  SELECT 'tags', tags, by_age AND by_color AND by_children
+  FROM active_tags JOIN flags USING (animals_id))
+SELECT facet, value, COUNT(*) FILTER (fits) AS dogs
+FROM shown WHERE value IS NOT NULL GROUP BY facet, value"""
+
 DRILL_DOWN_SQL = REGISTRY_PRELUDE_SQL + """
 SELECT primary_breed, age, CAST(0 AS INTEGER) AS level, COUNT(*) AS dogs
 FROM active GROUP BY primary_breed, age

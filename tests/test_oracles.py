@@ -39,6 +39,7 @@ CASES = [
     (reports, "photo_coverage", reports.PHOTO_COVERAGE_SQL),
     (publishing, "archive_published_pages", publishing.ARCHIVE_PUBLISHED_PAGES_SQL),
     (staging, "keep_animal_versions", staging.COLLAPSE_ANIMALS_SQL),
+    (reports, "facet_counts", reports.FACET_COUNTS_SQL),
     (reports, "similar_dogs", reports.SIMILAR_DOGS_SQL),
     (quality, "page_gaps", quality.PAGE_GAPS_SQL),
     (quality, "error_pages", quality.ERROR_PAGES_SQL),
