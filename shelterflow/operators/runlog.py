@@ -48,7 +48,7 @@ def file_manifest(listing: DataFrame) -> DataFrame:
 def folder_date(path: str | Column) -> Column:
     """The pull date in raw/<yyyy-mm-dd>/..., also for re-delivered subfolders."""
     p = F.col(path) if isinstance(path, str) else path
-    return F.try_to_date(F.split(p, "/").getItem(1), "yyyy-MM-dd")
+    return F.try_to_date(F.get(F.split(p, "/"), F.lit(1)), "yyyy-MM-dd")
 
 
 def classify_raw_files(listing: DataFrame) -> DataFrame:
@@ -104,6 +104,13 @@ def log_raw_arrivals_by_pull(listing: DataFrame, pulls: DataFrame) -> DataFrame:
     return header.unionByName(_file_rows(files, F.col("snapshot_at"), "snapshot_at"))
 
 
+def log_arrivals_without_pull(listing: DataFrame, pulls: DataFrame, now: dt.datetime) -> DataFrame:
+    """One categorized row per landed file whose folder has no date or not that of a pull."""
+    days = F.broadcast(pulls.select(F.to_date("snapshot_at").alias("_day")).distinct())
+    return _file_rows(listing.join(days, folder_date("path") == F.col("_day"), "left_anti"),
+                      _ts(now))
+
+
 STEP_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 

@@ -85,6 +85,9 @@ STAGE_DDL = {
 
 QC_COLUMNS = ["row_created", "row_modified", "active_indicator", "cnt", "presentation_layer_done"]
 
+# The run of landed files that belong to no pull. It sorts before the key of any pull.
+NO_PULL = "0-no-pull"
+
 # A column that only carries each row's pull to the stage writer.
 PULL_CARRIER = "_pull"
 
@@ -370,10 +373,20 @@ class WeeklyLoad:
 
     # ------------------------------------------------------------ steps
     def log_arrivals(self, pulls: list[dt.datetime]) -> None:
-        """Per pull, a header row plus the pull folder's landed files."""
-        calendar = self.spark.createDataFrame([(p,) for p in pulls], "snapshot_at TIMESTAMP")
+        """Per pull, a header row plus the pull folder's landed files.
+
+        Files that lie in no pull's folder are logged as a run of their own, anew each time.
+        """
+        def calendar(times: list[dt.datetime]) -> DataFrame:
+            return self.spark.createDataFrame([(p,) for p in times], "snapshot_at TIMESTAMP")
+
+        files = self.landed.landing_files()
         self._log_rows(pulls, "arrivals",
-                       runlog.log_raw_arrivals_by_pull(self.landed.landing_files(), calendar))
+                       runlog.log_raw_arrivals_by_pull(files, calendar(pulls)))
+        stray = runlog.log_arrivals_without_pull(files, calendar(self.pulls()), pulls[-1])
+        with self._log_lock:
+            self._pending_log.append(stray.select(
+                *runlog.LOG_COLUMNS, F.lit(NO_PULL).alias("run"), F.lit("arrivals").alias("kind")))
         self.flush_log()
         self._step_done("arrivals", pulls[-1])
 

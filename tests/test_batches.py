@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shelterflow.operators import runlog
 from shelterflow.operators.ordering import global_position
 from shelterflow.plans.context import Listings
 from shelterflow.plans.weekly import STAGE_DATASETS, WeeklyLoad
@@ -108,3 +109,16 @@ def test_gated_job_stops_before_a_failing_pull(spark, sf_medium):
     plain = WeeklyLoad(spark, ctx.landed, tempfile.mkdtemp(prefix="plain-", dir="/tmp"))
     plain.run(pulls=chosen[:-1])
     assert rows_of_spark(gated.registry()) == rows_of_spark(plain.registry())
+
+
+def test_every_landed_file_is_logged_once(spark, three_pulls):
+    """Files of a pull are logged with it, those in no pull's folder as a run of their own."""
+    ctx, pulls = three_pulls
+    calendar = ctx.calendar.select("snapshot_at")
+    stray = [("raw/1999-01-01/a.json", "a.json"), ("raw/lost/b.json", "b.json"), ("c.json", "c.json")]
+    listing = ctx.landed.landing_files().unionByName(
+        spark.createDataFrame(stray, "path STRING, file_name STRING"), allowMissingColumns=True)
+    with_pull = runlog.log_raw_arrivals_by_pull(listing, calendar)
+    without = runlog.log_arrivals_without_pull(listing, calendar, pulls[-1])
+    assert {"a.json", "b.json", "c.json"} <= {r.entry_name for r in without.collect()}
+    assert with_pull.count() + without.count() == listing.count() + calendar.count()
