@@ -250,6 +250,17 @@ def keyed_history(stage: DataFrame) -> DataFrame:
             .withColumn("first_pull", F.min(PULL).over(w.rowsBetween(Window.unboundedPreceding, 0))))
 
 
+def listed_spans(stage: DataFrame) -> DataFrame:
+    """(animals_id, pull, first_pull, next_pull) for each pull an id was in.
+
+    Like :func:`keyed_history` without attributes: ``stage`` needs an id and a pull only.
+    """
+    w = Window.partitionBy(KEY).orderBy(PULL)
+    return (stage.where(F.col(KEY).isNotNull()).select(KEY, PULL).distinct()
+            .withColumn("next_pull", F.lead(PULL).over(w))
+            .withColumn("first_pull", F.min(PULL).over(w)))
+
+
 def upsert_matched_events(stage: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per pull, the registry rows the merge updated and whether an attribute changed."""
     hist = keyed_history(stage).where(F.col("_prev").isNotNull()).alias("h")
@@ -285,7 +296,7 @@ def expire_events(stage: DataFrame, calendar: DataFrame, days: int = 1) -> DataF
     A row last modified at pull L is switched off at the first later pull whose
     cutoff passes L, unless its id returns at or before that pull.
     """
-    keyed = (keyed_history(stage).select(KEY, F.col(PULL).alias("modified_at"), "next_pull"))
+    keyed = listed_spans(stage).select(KEY, F.col(PULL).alias("modified_at"), "next_pull")
     nulls = (stage.where(F.col(KEY).isNull())
              .select(KEY, F.col(PULL).alias("modified_at"),
                      F.lit(None).cast("timestamp").alias("next_pull")))
@@ -306,8 +317,8 @@ def cohort_counts_per_pull(stage: DataFrame, calendar: DataFrame) -> DataFrame:
     seen in up to the next one it was seen in; those pull indexes are generated
     and equi-joined to the calendar.
     """
-    keyed = keyed_history(stage).select(F.col("first_pull").alias("row_created"),
-                                        F.col(PULL).alias("row_modified"), "next_pull")
+    keyed = listed_spans(stage).select(F.col("first_pull").alias("row_created"),
+                                       F.col(PULL).alias("row_modified"), "next_pull")
     nulls = stage.where(F.col(KEY).isNull()).select(
         F.col(PULL).alias("row_created"), F.col(PULL).alias("row_modified"),
         F.lit(None).cast("timestamp").alias("next_pull"))

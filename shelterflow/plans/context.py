@@ -57,6 +57,24 @@ class Listings:
     def stage_animals(self) -> DataFrame:
         return collapse.stage_animals(reshape.flatten_animals(self.animal_pages, extras=False))
 
+    @cached_property
+    def staged_ids(self) -> DataFrame:
+        """Ids and pulls of the staged dogs, for questions about when a dog was listed.
+
+        An id counts once a pull. Rows without an id differ by their attributes alone, which
+        are read for the pulls that have such rows and for no other.
+        """
+        ids = self.sighting_set("id").select("snapshot_at", F.col("rec.id").alias("animals_id"))
+        unnamed = [F.lit(r.snapshot_at) for r in ids.where("animals_id IS NULL")
+                   .select("snapshot_at").distinct().collect()]
+        keyed = self.presence.select("animals_id",
+                                     F.col("snapshot_at").alias("min_processed_date"))
+        if not unnamed:
+            return keyed
+        pages = self.animal_pages.where(F.col("snapshot_at").isin(unnamed))
+        stage = collapse.stage_animals(reshape.flatten_animals(pages, extras=False))
+        return keyed.unionByName(stage.where("animals_id IS NULL").select(*keyed.columns))
+
     @cached_property
     def stage_organizations(self) -> DataFrame:
         return collapse.stage_organizations(self.flat_organizations)

@@ -193,13 +193,13 @@ def upsert_inserted(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pull, the registry rows the expiry rule switched off."""
     ctx = Listings(spark, data_dir)
-    return reg.expire_events(ctx.stage_animals, ctx.calendar)
+    return reg.expire_events(ctx.staged_ids, ctx.calendar)
 
 
 def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """QC cohort counts after every pull, derived without replaying the merges."""
     ctx = Listings(spark, data_dir)
-    return reg.cohort_counts_per_pull(ctx.stage_animals, ctx.calendar)
+    return reg.cohort_counts_per_pull(ctx.staged_ids, ctx.calendar)
 
 
 def apply_late_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

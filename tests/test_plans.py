@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelterflow.plans import analytics, history, quality, reports, staging
+from shelterflow.plans import analytics, history, publishing, quality, reports, staging
 
 PLANS = [
     staging.flatten_animals, staging.stage_animals, staging.latest_per_key, staging.dog_tag_links,
@@ -52,6 +52,15 @@ def test_id_only_queries_read_only_ids(spark, sf_small):
         assert "description" not in s and "name:" not in s
 
 
+@pytest.mark.parametrize("query", [publishing.expire_stale, publishing.registry_history],
+                         ids=lambda q: q.__name__)
+def test_attributes_are_read_only_for_rows_without_an_id(spark, sf_small, tmp_path, query):
+    pages = spark.read.parquet(f"{sf_small}/animal_pages.parquet")
+    pages.where("NOT exists(animals, a -> a.id IS NULL)").write.parquet(
+        f"{tmp_path}/animal_pages.parquet")
+    assert all("description" not in s for s in read_schemas(query(spark, str(tmp_path))))
+
+
 def test_latest_pull_filter_reaches_the_scan(spark, sf_small):
     text = physical(reports.photo_carousel(spark, sf_small))
     assert "PushedFilters: [IsNotNull(snapshot_at), EqualTo(snapshot_at" in text
