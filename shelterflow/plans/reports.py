@@ -7,6 +7,7 @@ active_indicator = 1 and a non-NULL animals_id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelterflow.operators import collapse, facets, glossary, likeness, reports, reshape
 from shelterflow.operators.registry import stamp_audit
@@ -69,7 +70,8 @@ def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_carousel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct photo of an active dog in the latest pull, with name and organization."""
     ctx = Listings(spark, data_dir)
-    photos = reshape.explode_photos_from(ctx.latest_sightings(*PARENT_FIELDS, "photos", dedupe=False))
+    photos = ctx.latest_sightings("id", "photos", dedupe=False).select(
+        F.col("rec.id").alias("animals_id"), F.explode("rec.photos.full").alias("full_photo"))
     return reports.photo_carousel(ctx.active, photos, ctx.latest_organizations)
 
 

@@ -61,6 +61,11 @@ def test_attributes_are_read_only_for_rows_without_an_id(spark, sf_small, tmp_pa
     assert all("description" not in s for s in read_schemas(query(spark, str(tmp_path))))
 
 
+def test_photos_are_read_without_descriptions(spark, sf_small):
+    scans = [s for s in read_schemas(reports.photo_carousel(spark, sf_small)) if "photos" in s]
+    assert scans and all("description" not in s for s in scans)
+
+
 def test_latest_pull_filter_reaches_the_scan(spark, sf_small):
     text = physical(reports.photo_carousel(spark, sf_small))
     assert "PushedFilters: [IsNotNull(snapshot_at), EqualTo(snapshot_at" in text
