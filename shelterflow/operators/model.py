@@ -12,7 +12,7 @@ both sides, is reported with the scores.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterflow.functions.columns import days_between_utc_dates, parse_published
+from shelterflow.session import new_run_path
 
 CATEGORICAL = ["age", "size", "coat", "primary_breed", "primary_colors"]
 FLAGS = ["mixed", "housetrained", "shots_current", "spayed_neutered", "special_needs",
@@ -67,19 +68,30 @@ def pipeline() -> Pipeline:
     return Pipeline(stages=[hasher, lr])
 
 
+def fitted(examples: DataFrame) -> PipelineModel:
+    """The model of the examples, stored and read back.
+
+    A model fresh from training holds a summary that refers to the session. Tasks can't be sent
+    with it once the session has observed any frame; a stored model has no summary.
+    """
+    path = new_run_path(examples.sparkSession, "adoption-model")
+    pipeline().fit(examples).write().save(path)
+    return PipelineModel.load(path)
+
+
 def holdout_auc(examples: DataFrame, folds: int = 5) -> float:
     """Area under ROC on animals held out by hashed id (one fold of ``folds``)."""
     held = F.pmod(F.xxhash64("animals_id"), F.lit(folds)) == 0
     train, test = examples.where(~held), examples.where(held)
     if test.where(F.col("label") == 1).isEmpty() or test.where(F.col("label") == 0).isEmpty():
         return float("nan")
-    model = pipeline().fit(train)
+    model = fitted(train)
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
 
 
 def score_active(examples: DataFrame, active: DataFrame) -> DataFrame:
     """Fit on every labelled example and score the active dogs that are still adoptable."""
-    model = pipeline().fit(examples)
+    model = fitted(examples)
     scored = model.transform(features(active.where(F.col("status") == "adoptable")))
     return scored.select("animals_id", "organization_id", "age", "primary_breed",
                          vector_to_array("probability").getItem(1).alias("adoption_probability"))

@@ -6,6 +6,8 @@ import math
 import os
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from shelterflow.operators import collapse, model
 from shelterflow.plans import analytics
@@ -100,6 +102,23 @@ def test_adoption_model_sees_only_adoptable_dogs(spark, medium):
     assert 0.0 <= rows[0].holdout_auc <= 1.0
 
 
+def test_adoption_model_works_after_a_frame_was_observed(spark):
+    seen = Observation()
+    rows = spark.range(60).observe(seen, F.count(F.lit(1)).alias("rows")).select(
+        F.col("id").alias("animals_id"), F.lit("org").alias("organization_id"),
+        F.lit("adoptable").alias("status"), (F.col("id") % 2).cast("double").alias("label"),
+        F.when(F.col("id") % 2 == 0, "Adult").otherwise("Baby").alias("age"),
+        F.timestamp_seconds("id").alias(model.PULL),
+        *[F.lit(None).cast("string").alias(c)
+          for c in [*model.CATEGORICAL[1:], "published", "description"]],
+        *[F.lit(True).alias(c) for c in model.FLAGS])
+    assert rows.count() == seen.get["rows"] == 60
+    examples = model.features(rows)
+    assert model.holdout_auc(examples) == 1.0
+    scores = {r.age: r.adoption_probability for r in model.score_active(examples, rows).collect()}
+    assert scores["Adult"] < 0.5 < scores["Baby"]
+
+
 def test_dashboard_columns_one_row_per_active_dog(spark, medium):
     df = analytics.report_custom_columns(spark, medium)
     ctx = Listings(spark, medium)
