@@ -4,8 +4,8 @@ For the pulls not yet published, the job
 
 1. logs the files that arrived for each pull and writes its validation row
    (unrecovered error pages, page gaps, NULL ids, duplicated files),
-2. stages organizations (partitioned by city),
-3. stages dogs (partitioned by organization), tag vocabulary, dog-tag links,
+2. stages organizations (partitioned by a hash of the city),
+3. stages dogs (partitioned by a hash of the organization), tag vocabulary, dog-tag links,
    photos and cropped photos,
 
 all pulls of a batch together (one job per dataset, one run partition per
@@ -62,7 +62,7 @@ COLUMN_TYPES = {
     **dict.fromkeys(["mixed", "breed_unknown", "declawed", "housetrained", "shots_current",
                      "spayed_neutered", "special_needs", "good_with_children", "good_with_cats",
                      "good_with_dogs"], "BOOLEAN"),
-    "position": "INT"}
+    **dict.fromkeys(["position", "organization_id_key", "city_key"], "INT")}
 
 
 def _stage_ddl(*columns: str) -> str:
@@ -71,8 +71,7 @@ def _stage_ddl(*columns: str) -> str:
 
 SIZES = ["full", "large", "medium", "small"]
 
-# Declared schemas of the stage datasets. A dataset can be without rows in every pull, and
-# a text column used as a folder name would be read back as another type.
+# Declared schemas of the stage datasets. A dataset can be without rows in every pull.
 STAGE_DDL = {
     "dogs": _stage_ddl(*schemas.STAGE_ANIMAL_COLUMNS, "organization_id_key"),
     "organizations": _stage_ddl(*schemas.STAGE_ORGANIZATION_COLUMNS, "city_key"),
@@ -88,6 +87,9 @@ QC_COLUMNS = ["row_created", "row_modified", "active_indicator", "cnt", "present
 # The run of landed files that belong to no pull. It sorts before the key of any pull.
 NO_PULL = "0-no-pull"
 
+# Folders of a pull over which the organizations, or cities, of a stage dataset are spread.
+STAGE_FOLDERS = 32
+
 # A column that only carries each row's pull to the stage writer.
 PULL_CARRIER = "_pull"
 
@@ -304,12 +306,13 @@ class WeeklyLoad:
 
         ``pull_col`` names the column holding each row's pull; a column that
         is there only to carry the pull is dropped once it has keyed the run
-        folder. Folders are laid out by run and by a copy of each partition
-        column, so the column itself stays in the files exactly as staged: an
-        empty city or a code such as '007' would not survive as a folder name.
+        folder. Folders are laid out by run and by a hash of each partition
+        column: the rows of one organization share a folder, and a pull has at most
+        ``STAGE_FOLDERS`` of them, however many organizations it lists.
         """
-        keyed = df.withColumns({"run": run_key(F.col(pull_col), pulls),
-                                **{f"{c}_key": F.col(c) for c in partition_by}})
+        keyed = df.withColumns({
+            "run": run_key(F.col(pull_col), pulls),
+            **{f"{c}_key": F.pmod(F.hash(c), F.lit(STAGE_FOLDERS)) for c in partition_by}})
         if pull_col == PULL_CARRIER:
             keyed = keyed.drop(pull_col)
         tables.replace_partitions(keyed, self.stage_path(dataset),

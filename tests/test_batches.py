@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelterflow import schemas
 from shelterflow.operators import runlog
 from shelterflow.operators.ordering import global_position
+from shelterflow.operators.registry import empty_registry
 from shelterflow.plans.context import Listings
-from shelterflow.plans.weekly import STAGE_DATASETS, WeeklyLoad
+from shelterflow.plans.weekly import STAGE_DATASETS, STAGE_FOLDERS, WeeklyLoad
 from tests.compare import rows_of_spark
 
 
@@ -122,3 +125,17 @@ def test_every_landed_file_is_logged_once(spark, three_pulls):
     without = runlog.log_arrivals_without_pull(listing, calendar, pulls[-1])
     assert {"a.json", "b.json", "c.json"} <= {r.entry_name for r in without.collect()}
     assert with_pull.count() + without.count() == listing.count() + calendar.count()
+
+
+def test_stage_folders_stay_few_however_many_organizations(spark, tmp_path):
+    pull = dt.datetime(2026, 1, 4, 6)
+    job = WeeklyLoad(spark, None, str(tmp_path))
+    dogs = spark.range(300).select(*[
+        {"animals_id": F.col("id"), "organization_id": F.concat(F.lit("0"), "id"),
+         "min_processed_date": F.lit(pull)}.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in empty_registry(spark).schema if f.name in schemas.STAGE_ANIMAL_COLUMNS])
+    job._write_stage([pull], "dogs", dogs, "min_processed_date", ["organization_id"])
+    folders = list((tmp_path / "stage" / "dogs").glob("run=*/organization_id_key=*"))
+    assert 1 < len(folders) <= STAGE_FOLDERS
+    staged = job.read_stage(pull, "dogs").select("animals_id", "organization_id").collect()
+    assert sorted(map(tuple, staged)) == [(i, f"0{i}") for i in range(300)]
