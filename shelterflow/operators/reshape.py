@@ -124,10 +124,10 @@ def flatten_animal_sightings(sightings: DataFrame, extras: bool = True) -> DataF
 FLATTEN_FIELDS = schemas.ATTRIBUTE_FIELDS + ["tags", "primary_photo_cropped", "videos"]
 
 
-def flatten_animals(pages: DataFrame, extras: bool = True) -> DataFrame:
+def flatten_animals(pages: DataFrame, extras: bool = True, dedupe: bool = True) -> DataFrame:
     """One flat row per animal sighting over all pulls."""
     fields = FLATTEN_FIELDS if extras else schemas.ATTRIBUTE_FIELDS
-    return flatten_animal_sightings(explode_sightings(pages, "animals", fields), extras)
+    return flatten_animal_sightings(explode_sightings(pages, "animals", fields, dedupe), extras)
 
 
 def flatten_organizations(pages: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -80,7 +80,9 @@ class StreamRegistry:
         for i in range(start, complete):
             pull = pulls[i]
             pages = sink.read("landed_pages").where(F.col("snapshot_at") == F.lit(pull))
-            staged = collapse.stage_animals(reshape.flatten_animals(pages, extras=False))
+            # The ledger has let each file through once.
+            staged = collapse.stage_animals(
+                reshape.flatten_animals(pages, extras=False, dedupe=False))
             path = self.path("registry", f"run={pull_key(pull)}", f"inputs={input_epochs[i]}")
             write_registry_version(target, staged, pull, path, self.days)
             marker = self.spark.createDataFrame(
