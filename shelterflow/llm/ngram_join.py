@@ -13,9 +13,8 @@ no task holds a whole one. Each slice also gets the same few representatives. In
 near copies they connect nearly all rows, and only the rest is then compared with all slices.
 The work thus grows with the size of such a group, not with its square.
 
-N-grams that a large part of the corpus repeats (a sample finds them) give no
-block keys, unless they make up much of a set. Documents that only share a common
-passage therefore don't meet. The sample changes costs, not links.
+N-grams that a large part of the corpus repeats give no block keys, unless they make
+up much of a set. Documents that only share a common passage therefore don't meet.
 
 No step emits all pairs of a group: blocks and slices report one edge for each
 member at most, to the member of lowest rank, which is mostly the same in all of them. N-grams are compared by 64-bit hashes.
@@ -53,6 +52,8 @@ CELL = 1024
 BLOCK = 5_000
 #: About so many rows of a large group are compared with all others first.
 REPRESENTATIVES = 64
+#: Bytes of text in which shingles are counted at once.
+COUNTED = 4 << 20
 #: Rows without an id get one from here up, made from their text.
 NO_ID = 1 << 62
 
@@ -129,24 +130,30 @@ def describe(width: int, frequent: np.ndarray):
     return describing
 
 
-def frequent_shingles(docs: DataFrame, width: int, sample: float, block: int, most: int
-                      ) -> np.ndarray:
-    """Shingles that, by a sample, are in more than ``block`` texts or a fiftieth of them."""
-    def smallest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, "text"):
+def frequent_shingles(docs: DataFrame, width: int, block: int, most: int) -> np.ndarray:
+    """Shingles in more than ``block`` texts or a fiftieth of them, counted over all texts.
+
+    To keep the counts small, each batch leaves out what it finds in one text only, or in few for
+    its size. That is less than three quarters of the limit in all, so every shingle above the
+    limit is found, and none with under a quarter of it.
+    """
+    total = docs.agg(F.count(F.lit(1)).alias("texts"),
+                     F.sum(F.octet_length("text")).alias("bytes")).first()
+    limit = max(min(block, total.texts / 50), 2 * (total.bytes or 0) / COUNTED, 16)
+    few = limit / 4 / max(total.texts, 1)
+
+    def recurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, "text", COUNTED):
             sets, _ = shingle_sets(batch.column("text"), width)
             values, counts = np.unique(sets, return_counts=True)
-            often = counts > 1  # what is frequent recurs within a batch of many texts
+            often = counts > max(1, few * batch.num_rows)
             yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)),
                                               pa.array(counts[often], pa.int64())],
                                              ["shingle", "texts"])
 
-    drawn = docs.sample(sample, seed=7) if sample < 1 else docs
-    drawn_rows = drawn.count()
-    limit = max(min(block * sample, drawn_rows / 50), 16)
-    counts = (drawn.select("text").mapInArrow(smallest, "shingle long, texts long")
+    counts = (docs.select("text").mapInArrow(recurring, "shingle long, texts long")
               .groupBy("shingle").agg(F.sum("texts").alias("texts")))
-    rows = counts.where(F.col("texts") > limit).orderBy(F.desc("texts"), "shingle").limit(most)
+    rows = counts.where(F.col("texts") > limit / 4).orderBy(F.desc("texts"), "shingle").limit(most)
     return np.sort(np.array([r.shingle for r in rows.collect()], np.int64).view(np.uint64))
 
 
@@ -263,15 +270,12 @@ def _one_text_a_node(rows: DataFrame) -> DataFrame:
 
 
 def _link(rows: DataFrame, width: int = WIDTH, percent: int = PERCENT, cell: int = CELL,
-          block: int = BLOCK, sample_bytes: int = 32 << 20, most_frequent: int = 100_000
-          ) -> DataFrame:
+          block: int = BLOCK, most_frequent: int = 100_000) -> DataFrame:
     """(node, text_hash, n_shingles, component) for rows (node, text_hash, text)."""
     if percent < 80:
         raise ValueError("block keys and signatures are laid out for 80 percent or more")
     rows = rows.select("node", "text_hash", "text")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    frequent = frequent_shingles(rows, width, min(1.0, sample_bytes / max(size, 1)),
-                                 block, most_frequent)
+    frequent = frequent_shingles(rows, width, block, most_frequent)
     described = stored(rows.mapInArrow(describe(width, frequent), DESCRIBED), "described")
 
     kept = F.struct("node", "text_hash", *BITS, "keys")
@@ -310,7 +314,7 @@ def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options)
     """(doc_id, n_shingles, component_id), one row for each row of ``docs``.
 
     ``options`` are those of ``_link``: n-gram width, similarity in percent, and the
-    sizes of cells, blocks and the sample.
+    sizes of cells and blocks.
     """
     def real(node: str) -> F.Column:
         return F.when(F.col(node) < NO_ID, F.col(node))

@@ -170,6 +170,18 @@ def test_different_texts_under_one_id_are_kept(spark):
     assert sorted(r.text for r in kept.collect()) == sorted(texts)
 
 
+def test_frequent_shingles_are_counted_over_all_texts(spark):
+    # Made up: passages that 90, 30 and 3 of 600 texts hold, which lie far apart.
+    rows = [" ".join([f"own{k} text{k}"] + [f"{name}{i}" for name, every in
+                      (("often", 7), ("some", 20), ("rare", 200)) if k % every == 0
+                      for i in range(4)]) for k in range(600)]
+    docs = spark.createDataFrame([(t,) for t in rows], "text string").repartition(3)
+    found = ngram_join.frequent_shingles(docs, 4, 40, 1000)
+    held = {name: ngram_join.shingle_sets(pa.array([" ".join(f"{name}{i}" for i in range(4))]), 4)[0][0]
+            for name in ("often", "some", "rare")}
+    assert held["often"] in found and held["some"] in found and held["rare"] not in found
+
+
 def unigram_model(texts):
     """A made-up unigram model in which many splits of a word are equally good."""
     proto = sentencepiece_model_pb2.ModelProto()
