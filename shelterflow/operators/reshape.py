@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
+from shelterflow.session import stored
 
 
 def distinct_files(pages: DataFrame) -> DataFrame:
@@ -24,6 +25,25 @@ def distinct_files(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["file_name"])
 
 
+def without_copies(pages: DataFrame) -> DataFrame:
+    """Like :func:`distinct_files`, for pages read from Parquet, without shuffling them all.
+
+    Which rows are copies is found from the names alone and stored by file and row. While that
+    table is small, Spark brings it to the pages, which stay where they are read.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    listing = pages.select("file_name", place.alias("place"))
+    repeated = (listing.groupBy(F.col("file_name").alias("name"))
+                .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("files"))
+                .where("files > 1"))
+    copies = stored(listing.join(repeated, F.expr("file_name <=> name")).where("place != first")
+                    .select(F.col("place.file_path").alias("_file"),
+                            F.col("place.row_index").alias("_row")), "copies")
+    placed = pages.select("*", F.col("_metadata.file_path").alias("_file"),
+                          F.col("_metadata.row_index").alias("_row"))
+    return placed.join(copies, ["_file", "_row"], "left_anti").drop("_file", "_row")
+
+
 def record_pages(pages: DataFrame, records: str = "animals", dedupe: bool = True) -> DataFrame:
     """Files that can hold records (no error body, array present), copies dropped.
 

@@ -443,34 +443,33 @@ class WeeklyLoad:
     def stage_animals(self, pulls: list[dt.datetime]) -> None:
         """Stage each pull's dogs, tag vocabulary, dog-tag links, photos and cropped photos.
 
-        The batch's sightings are read once and cached; the five datasets are
-        written as concurrent jobs over that cache, every pull kept apart by
-        its own column.
+        The five datasets are written as concurrent jobs, every pull kept apart by its own
+        column. Each job reads only the record fields that it needs, so nothing of the batch
+        is held in memory or on disk between them.
         """
         begin = wall_clock()
-        pages = self._pages(self.landed.animal_pages(), pulls)
-        fields = schemas.ATTRIBUTE_FIELDS + ["tags", "photos", "primary_photo_cropped"]
-        sightings = reshape.explode_sightings(pages, "animals", fields).persist()
-        try:
-            outputs = {
-                "dogs": (collapse.stage_animals(
-                    reshape.flatten_animal_sightings(sightings, extras=False)),
-                         "min_processed_date", ["organization_id"]),
-                "reference_tags": (collapse.tag_vocabulary(
-                    reshape.explode_tags_from(sightings).withColumnRenamed(
-                        "processed_date", PULL_CARRIER), by=[PULL_CARRIER]), PULL_CARRIER, []),
-                "dog_tags": (collapse.dog_tag_links(sightings, per_pull=True)
-                             .withColumnRenamed("processed_date", PULL_CARRIER), PULL_CARRIER,
-                             []),
-                "dog_photos": (reshape.explode_photos_from(sightings), "processed_date", []),
-                "dog_cropped_photos": (reshape.primary_photo_from(sightings), "processed_date",
-                                       []),
-            }
-            run_concurrently([
-                lambda n=name, d=df, c=col, ps=parts: self._write_stage(pulls, n, d, c, ps)
-                for name, (df, col, parts) in outputs.items()])
-        finally:
-            sightings.unpersist()
+        landed = self._pages(self.landed.animal_pages(), pulls)
+        pages = reshape.without_copies(landed)
+
+        def sightings(*fields: str) -> DataFrame:
+            return reshape.explode_sightings(pages, "animals", list(fields), dedupe=False)
+
+        tags = sightings("tags").select(F.col("snapshot_at").alias(PULL_CARRIER),
+                                        F.explode("rec.tags").alias("tags"))
+        outputs = {
+            "dogs": (collapse.stage_animals(reshape.flatten_animals(landed, extras=False)),
+                     "min_processed_date", ["organization_id"]),
+            "reference_tags": (collapse.tag_vocabulary(tags, by=[PULL_CARRIER]), PULL_CARRIER, []),
+            "dog_tags": (collapse.dog_tag_links(sightings("id", "tags"), per_pull=True)
+                         .withColumnRenamed("processed_date", PULL_CARRIER), PULL_CARRIER, []),
+            "dog_photos": (reshape.explode_photos_from(
+                sightings(*schemas.PARENT_FIELDS, "photos")), "processed_date", []),
+            "dog_cropped_photos": (reshape.primary_photo_from(
+                sightings(*schemas.PARENT_FIELDS, "primary_photo_cropped")), "processed_date", []),
+        }
+        run_concurrently([
+            lambda n=name, d=df, c=col, ps=parts: self._write_stage(pulls, n, d, c, ps)
+            for name, (df, col, parts) in outputs.items()])
         self._log_step(pulls, STEP_DOGS, runlog.RAW_TO_STAGE_CATEGORY, begin, wall_clock())
         self._step_done("stage_animals", pulls[-1])
 

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
-from shelterflow.operators import runlog
+from shelterflow.operators import reshape, runlog
 from shelterflow.operators.ordering import global_position
 from shelterflow.operators.registry import empty_registry
 from shelterflow.plans.context import Listings
 from shelterflow.plans.weekly import STAGE_DATASETS, STAGE_FOLDERS, WeeklyLoad
+from shelterflow.sources.landed import Landed
+from tests import builders
 from tests.compare import rows_of_spark
 
 
@@ -139,3 +141,22 @@ def test_stage_folders_stay_few_however_many_organizations(spark, tmp_path):
     assert 1 < len(folders) <= STAGE_FOLDERS
     staged = job.read_stage(pull, "dogs").select("animals_id", "organization_id").collect()
     assert sorted(map(tuple, staged)) == [(i, f"0{i}") for i in range(300)]
+
+
+def test_dropping_copies_leaves_pages_where_they_are_read(spark, tmp_path):
+    photo = {size: f"https://photos.example/1/{size}.jpg" for size in
+             ("small", "medium", "large", "full")}
+    once = builders.page("a.json", builders.PULL_1, [builders.animal(1, photos=[photo, photo])])
+    twice = builders.page("b.json", builders.PULL_1, [builders.animal(2, photos=[photo])])
+    for part in ([once, twice], [twice, twice]):
+        builders.animal_pages(spark, part).write.mode("append").parquet(
+            f"{tmp_path}/animal_pages.parquet")
+    landed = Landed(spark, str(tmp_path))
+    pages = reshape.without_copies(landed.animal_pages())
+    assert sorted(r.file_name for r in pages.collect()) == ["a.json", "b.json"]
+    assert "hashpartitioning" not in pages._jdf.queryExecution().executedPlan().toString()
+
+    job = WeeklyLoad(spark, landed, f"{tmp_path}/job")
+    job.stage_animals([builders.PULL_1])
+    assert job.read_stage(builders.PULL_1, "dog_photos").count() == 3
+    assert [r.cnt for r in job.read_stage(builders.PULL_1, "dogs").collect()] == [1, 1]
