@@ -95,12 +95,17 @@ def explode_sightings(pages: DataFrame, records: str = "animals",
     re-delivered copies (for callers that only build distinct sets).
     """
     if fields is not None:
+        if not dedupe:
+            # Tested on one field: a test of the zipped array is one of every field, and with
+            # many fields above a join Spark's planner takes minutes over what follows from them.
+            pages = pages.where(F.size(f"{records}.{fields[0]}") > 0)
         narrow = pages.select("file_name", "snapshot_at", "pagination", "error",
                               project_records(records, fields).alias(records))
-        exploded = (record_pages(narrow, records, dedupe)
-                    .select("file_name", "snapshot_at",
-                            F.col("pagination.current_page").alias("current_page"),
-                            F.posexplode(records).alias("pos", "_flat")))
+        held = record_pages(narrow, records) if dedupe else narrow.where(F.col("error").isNull())
+        explode = F.posexplode if dedupe else F.posexplode_outer
+        exploded = held.select("file_name", "snapshot_at",
+                               F.col("pagination.current_page").alias("current_page"),
+                               explode(records).alias("pos", "_flat"))
         return (exploded.withColumn("rec", rebuild_record(F.col("_flat"), fields))
                 .withColumn("position", (F.col("pos") + 1).cast("int"))
                 .drop("pos", "_flat"))

@@ -243,7 +243,8 @@ class RegistryStore:
                                      & F.col("animals_id").isNotNull())
                        .select("animals_id", "row_created"))
             merged = upsert(active, source, now, archive)
-            returned = (source.select("animals_id").join(archive, "animals_id", "left_semi")
+            returned = (staged_dogs.select("animals_id").distinct()
+                        .join(archive, "animals_id", "left_semi")
                         .join(active.select("animals_id"), "animals_id", "left_anti"))
         else:
             merged = stamp_audit(source, now)
@@ -448,8 +449,7 @@ class WeeklyLoad:
         is held in memory or on disk between them.
         """
         begin = wall_clock()
-        landed = self._pages(self.landed.animal_pages(), pulls)
-        pages = reshape.without_copies(landed)
+        pages = reshape.without_copies(self._pages(self.landed.animal_pages(), pulls))
 
         def sightings(*fields: str) -> DataFrame:
             return reshape.explode_sightings(pages, "animals", list(fields), dedupe=False)
@@ -457,7 +457,8 @@ class WeeklyLoad:
         tags = sightings("tags").select(F.col("snapshot_at").alias(PULL_CARRIER),
                                         F.explode("rec.tags").alias("tags"))
         outputs = {
-            "dogs": (collapse.stage_animals(reshape.flatten_animals(landed, extras=False)),
+            "dogs": (collapse.stage_animals(reshape.flatten_animals(pages, extras=False,
+                                                                     dedupe=False)),
                      "min_processed_date", ["organization_id"]),
             "reference_tags": (collapse.tag_vocabulary(tags, by=[PULL_CARRIER]), PULL_CARRIER, []),
             "dog_tags": (collapse.dog_tag_links(sightings("id", "tags"), per_pull=True)

@@ -156,6 +156,12 @@ def test_dropping_copies_leaves_pages_where_they_are_read(spark, tmp_path):
     assert sorted(r.file_name for r in pages.collect()) == ["a.json", "b.json"]
     assert "hashpartitioning" not in pages._jdf.queryExecution().executedPlan().toString()
 
+    sightings = reshape.explode_sightings(pages, "animals", schemas.ATTRIBUTE_FIELDS[:8],
+                                          dedupe=False)
+    assert {r.rec.id for r in sightings.collect()} == {1, 2}
+    plan = sightings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("isnotnull(animals#") <= 1
+
     job = WeeklyLoad(spark, landed, f"{tmp_path}/job")
     job.stage_animals([builders.PULL_1])
     assert job.read_stage(builders.PULL_1, "dog_photos").count() == 3
