@@ -71,15 +71,17 @@ def _first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     columns: Sequence[str]) -> DataFrame:
     """Keep the row with the smallest ``order`` tuple per key, as an aggregate.
 
+    Ties break on the values of ``columns``, one after the other.
     ``min(struct(order..., columns...))`` is an aggregate with a partial step,
     so no window sort over a whole key group is needed and hot keys combine
     map-side. Struct ordering is field by field, NULL first, strings by code
-    point and false before true.
+    point and false before true. The keys are taken from the grouping itself, so a
+    join on them finds the rows where the aggregate left them.
     """
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in columns]).alias("_best")
+                      *[F.col(c) for c in columns if c not in keys]).alias("_best")
     return (df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-            .select(*[F.col(f"_best.{c}").alias(c) for c in columns]))
+            .select(*[F.col(c if c in keys else f"_best.{c}").alias(c) for c in columns]))
 
 
 def latest_per_key(stage: DataFrame) -> DataFrame:
@@ -89,7 +91,6 @@ def latest_per_key(stage: DataFrame) -> DataFrame:
     NULL animals_id are dropped here.
     """
     order = [F.col("max_current_page").isNull(), -F.col("max_current_page")]
-    order += [F.col(c) for c in schemas.ANIMAL_COLUMNS]
     return _first_by_order(stage.where(F.col("animals_id").isNotNull()),
                            ["animals_id", "min_processed_date"], order,
                            schemas.STAGE_ANIMAL_COLUMNS)
@@ -99,7 +100,6 @@ def latest_organizations(stage_orgs: DataFrame) -> DataFrame:
     """One organization row per (org_id, pull): highest max_current_page, then smallest name."""
     order = [F.col("max_current_page").isNull(), -F.col("max_current_page"),
              F.col("name").isNull(), F.col("name")]
-    order += [F.col(c) for c in schemas.ORGANIZATION_COLUMNS]
     return _first_by_order(stage_orgs.where(F.col("org_id").isNotNull()),
                            ["org_id", "min_processed_date"], order,
                            schemas.STAGE_ORGANIZATION_COLUMNS)

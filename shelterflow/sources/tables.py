@@ -4,6 +4,9 @@ Tables are Parquet folders under a run root, so they live on whatever shared
 storage the cluster uses. Writes that may be repeated after a failure replace
 exactly one pull's partition (dynamic partition overwrite), so rerunning a
 step never duplicates rows.
+
+Tables are compressed with zstd: most of their bytes are descriptions and photo
+addresses, which take far less room that way than with Spark's default.
 """
 
 from __future__ import annotations
@@ -11,12 +14,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def _writer(df: DataFrame, mode: str) -> DataFrameWriter:
+    return df.write.mode(mode).option("compression", "zstd")
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table's rows and schema (static overwrite)."""
-    writer = df.write.mode("overwrite")
+    writer = _writer(df, "overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -24,12 +31,12 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows, creating the table on first use."""
-    df.write.mode("append").parquet(path)
+    _writer(df, "append").parquet(path)
 
 
 def create_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Create a table; fail if it already exists."""
-    writer = df.write.mode("errorifexists")
+    writer = _writer(df, "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -46,7 +53,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     """
     if rebalance:
         df = df.hint("rebalance", *partition_by)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_writer(df, "overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -13,6 +14,7 @@ from shelterflow.operators import registry as reg
 from shelterflow.plans import history, quality
 from shelterflow.plans.context import Listings
 from shelterflow.plans.weekly import PullRejected, StopRequested, WeeklyLoad
+from shelterflow.sources import tables
 from tests.compare import rows_of_spark
 
 NOW = dt.datetime(2024, 1, 14, 23, 0)
@@ -204,3 +206,20 @@ def test_writing_again_adds_no_rows(spark, sf_small, write):
     table = run_root()
     first = rows_of_spark(write(spark, sf_small, table))
     assert first and rows_of_spark(write(spark, sf_small, table)) == first
+
+
+def test_a_merge_moves_each_side_once(spark):
+    staged = spark.createDataFrame([_stage_row(1, "a"), _stage_row(1, "b"), _stage_row(2, "c")],
+                                   reg.empty_registry(spark).select(*schemas.STAGE_ANIMAL_COLUMNS)
+                                   .schema)
+    path = run_root() + "/table"
+    tables.create_table(staged, path)
+    assert all(".zstd." in f for f in os.listdir(path) if f.endswith(".parquet"))
+    staged = spark.read.parquet(path)
+    target = reg.stamp_audit(staged.where("animals_id = 2"), OLD)
+    source = reg.publish_source(staged)
+    assert sorted((r.animals_id, r.animal_name, r.row_created)
+                  for r in reg.upsert(target, source, NOW).collect()) == [(1, "a", NOW), (2, "c", OLD)]
+    joined = source.where("animals_id IS NOT NULL").join(target.hint("merge"), "animals_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2, plan
