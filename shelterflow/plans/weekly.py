@@ -42,8 +42,8 @@ from pyspark.sql import functions as F
 
 from shelterflow import schemas
 from shelterflow.operators import collapse, quality, reshape, runlog
-from shelterflow.operators.registry import (expire, publish_source, qc_cohort_counts, registry_ddl,
-                                            stamp_audit, upsert)
+from shelterflow.operators.registry import (expire, merge_ids, publish_source, qc_cohort_counts,
+                                            registry_ddl, stamp_audit, upsert, upsert_stored)
 from shelterflow.session import use_utc
 from shelterflow.sources import tables
 from shelterflow.sources.landed import Landed
@@ -148,6 +148,11 @@ def run_key(pull: Column, pulls: list[dt.datetime]) -> Column:
     return F.create_map(*[v for p in pulls for v in (F.lit(p), F.lit(pull_key(p)))])[pull]
 
 
+def folder_of(column: str) -> Column:
+    """The stage folder of an organization or a city."""
+    return F.pmod(F.hash(column), F.lit(STAGE_FOLDERS))
+
+
 def wall_clock() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -233,7 +238,7 @@ class RegistryStore:
         if self.is_published(pull):
             raise PullRejected(f"{pull} is already published")
         now = F.lit(pull).cast("timestamp")
-        source, published = publish_source(staged_dogs), self.published()
+        published = self.published()
         if published:
             last = pull_key(published[-1])
             written = self.spark.read.schema(registry_ddl() + ", run STRING").parquet(
@@ -242,18 +247,18 @@ class RegistryStore:
             archive = (written.where((F.col("run") <= last) & (F.col("active_indicator") == 0)
                                      & F.col("animals_id").isNotNull())
                        .select("animals_id", "row_created"))
-            merged = upsert(active, source, now, archive)
-            returned = (staged_dogs.select("animals_id").distinct()
-                        .join(archive, "animals_id", "left_semi")
-                        .join(active.select("animals_id"), "animals_id", "left_anti"))
+            ids = merge_ids(active, staged_dogs, archive)
+            merged = upsert_stored(active, staged_dogs, now, ids)
+            returned = ids.where("versions > 0 AND was_active = 0 AND first_seen IS NOT NULL")
         else:
-            merged = stamp_audit(source, now)
-            returned = source.select("animals_id").limit(0)
+            merged = stamp_audit(publish_source(staged_dogs), now)
+            returned = staged_dogs.limit(0)
         run = f"run={pull_key(pull)}"
         rows = expire(merged, now, self.days).select(*schemas.REGISTRY_COLUMNS)
         run_concurrently([
             lambda: tables.replace_table(rows, self.path("registry", run), ["active_indicator"]),
-            lambda: tables.replace_table(returned, self.path("returned", run))])
+            lambda: tables.replace_table(returned.select("animals_id"),
+                                         self.path("returned", run))])
         self._written.append(run)
 
     def commit(self, pull: dt.datetime) -> None:
@@ -310,15 +315,20 @@ class WeeklyLoad:
         folder. Folders are laid out by run and by a hash of each partition
         column: the rows of one organization share a folder, and a pull has at most
         ``STAGE_FOLDERS`` of them, however many organizations it lists.
+
+        Datasets without partition columns get their audit columns here, so that publishing
+        needn't write them again.
         """
+        if not partition_by:
+            df = stamp_audit(df, F.col(pull_col))
         keyed = df.withColumns({
             "run": run_key(F.col(pull_col), pulls),
-            **{f"{c}_key": F.pmod(F.hash(c), F.lit(STAGE_FOLDERS)) for c in partition_by}})
+            **{f"{c}_key": folder_of(c) for c in partition_by}})
         if pull_col == PULL_CARRIER:
             keyed = keyed.drop(pull_col)
         tables.replace_partitions(keyed, self.stage_path(dataset),
                                   ["run", *[f"{c}_key" for c in partition_by]],
-                                  rebalance=bool(partition_by))
+                                  rebalance=dataset == "organizations")
         with self._log_lock:
             self.written_stage.extend((dataset, pull_key(p)) for p in pulls)
 
@@ -457,9 +467,9 @@ class WeeklyLoad:
         tags = sightings("tags").select(F.col("snapshot_at").alias(PULL_CARRIER),
                                         F.explode("rec.tags").alias("tags"))
         outputs = {
-            "dogs": (collapse.stage_animals(reshape.flatten_animals(pages, extras=False,
-                                                                     dedupe=False)),
-                     "min_processed_date", ["organization_id"]),
+            "dogs": (self._collapsed_by_folder(
+                reshape.flatten_animals(pages, extras=False, dedupe=False), len(pulls)),
+                "min_processed_date", ["organization_id"]),
             "reference_tags": (collapse.tag_vocabulary(tags, by=[PULL_CARRIER]), PULL_CARRIER, []),
             "dog_tags": (collapse.dog_tag_links(sightings("id", "tags"), per_pull=True)
                          .withColumnRenamed("processed_date", PULL_CARRIER), PULL_CARRIER, []),
@@ -474,6 +484,20 @@ class WeeklyLoad:
         self._log_step(pulls, STEP_DOGS, runlog.RAW_TO_STAGE_CATEGORY, begin, wall_clock())
         self._step_done("stage_animals", pulls[-1])
 
+    def _collapsed_by_folder(self, flat: DataFrame, pulls: int) -> DataFrame:
+        """:func:`collapse.stage_animals` with the dogs of one stage folder in one task.
+
+        Sightings are dealt out by folder before they are collapsed, so they move only once. With
+        few pulls a folder is cut into slices, so that no folder holds more than an eighth of
+        all dogs in one task, even if one organization lists them all.
+        """
+        slices = F.lit(-(-8 // pulls))
+        folder = {"_folder": folder_of("organization_id"),
+                  "_slice": F.pmod(F.hash("animals_id", "animal_name", "url"), slices)}
+        dealt = flat.withColumns(folder).repartition("processed_date", *folder)
+        return (collapse.collapse(dealt, schemas.ANIMAL_COLUMNS, by=["processed_date", *folder])
+                .select(*schemas.STAGE_ANIMAL_COLUMNS))
+
     def unstaged(self, pulls: list[dt.datetime]) -> list[dt.datetime]:
         """The pulls whose animals have not been staged."""
         return self._unfinished(pulls, "run_log", f"kind={STEP_DOGS}")
@@ -535,12 +559,27 @@ class WeeklyLoad:
         """Organization pages per pull that held an error body."""
         return self.spark.read.parquet(self.path("error_bodies")).drop("run")
 
+    def _refresh(self, pull: dt.datetime, table: str) -> None:
+        """Publish one reference table of a pull.
+
+        What this object staged and would drop after publishing is moved instead of copied. A
+        table without staged rows that is there already was moved before an earlier stop.
+        """
+        run = f"run={pull_key(pull)}"
+        staged, published = f"{self.stage_path(table)}/{run}", self.path("published_tables", table, run)
+        is_staged = tables.path_exists(self.spark, staged)
+        is_published = tables.path_exists(self.spark, published)
+        if is_published and not is_staged and tables.table_exists(self.spark, published):
+            return
+        own = self.drop_stage_after_publish and (table, pull_key(pull)) in self.written_stage
+        if own and is_staged and not is_published and table != "organizations":
+            tables.move_table(self.spark, staged, published)
+        else:
+            tables.replace_table(stamp_audit(self.read_stage(pull, table),
+                                             F.lit(pull).cast("timestamp")), published)
+
     def _refresh_actions(self, pull: dt.datetime) -> list[Callable[[], None]]:
-        ts = F.lit(pull).cast("timestamp")
-        return [lambda t=table: tables.replace_table(
-                    stamp_audit(self.read_stage(pull, t), ts),
-                    self.path("published_tables", t, f"run={pull_key(pull)}"))
-                for table in REFERENCE_TABLES]
+        return [lambda t=table: self._refresh(pull, t) for table in REFERENCE_TABLES]
 
     def refresh_reference_tables(self, pull: dt.datetime) -> None:
         """Write the pull's organization, photo, cropped-photo, tag and dog-tag tables."""

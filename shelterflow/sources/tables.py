@@ -81,6 +81,16 @@ def read_table(spark: SparkSession, path: str, ddl: str | None = None) -> DataFr
     return reader.parquet(path)
 
 
+def move_table(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a table's folder another path on the same storage; nothing may be there yet."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(new_path)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
 def remove_written_path(spark: SparkSession, path: str) -> None:
     """Delete a folder the calling job itself wrote earlier in the same run.
 

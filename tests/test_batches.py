@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
-from shelterflow.operators import reshape, runlog
+from shelterflow.operators import collapse, reshape, runlog
 from shelterflow.operators.ordering import global_position
 from shelterflow.operators.registry import empty_registry
 from shelterflow.plans.context import Listings
@@ -166,3 +166,14 @@ def test_dropping_copies_leaves_pages_where_they_are_read(spark, tmp_path):
     job.stage_animals([builders.PULL_1])
     assert job.read_stage(builders.PULL_1, "dog_photos").count() == 3
     assert [r.cnt for r in job.read_stage(builders.PULL_1, "dogs").collect()] == [1, 1]
+
+
+def test_sightings_are_shuffled_once_for_their_stage_folders(spark, three_pulls):
+    ctx, pulls = three_pulls
+    job = WeeklyLoad(spark, ctx.landed, tempfile.mkdtemp(prefix="folders-", dir="/tmp"))
+    flat = reshape.flatten_animals(reshape.without_copies(ctx.landed.animal_pages()), extras=False,
+                                   dedupe=False)
+    staged = job._collapsed_by_folder(flat, len(pulls))
+    assert rows_of_spark(staged) == rows_of_spark(collapse.stage_animals(flat))
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1, plan

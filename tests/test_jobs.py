@@ -223,3 +223,46 @@ def test_a_merge_moves_each_side_once(spark):
     joined = source.where("animals_id IS NOT NULL").join(target.hint("merge"), "animals_id")
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_a_merge_of_tables_shuffles_only_ids_and_dogs_with_several_versions(spark):
+    # Made up for the test: dogs 2 and 6 are known, 3 has gone, 4 returns, 5 and 6 have two versions.
+    schema = reg.empty_registry(spark).select(*schemas.STAGE_ANIMAL_COLUMNS).schema
+
+    def stored_rows(*rows):
+        path = run_root() + "/table"
+        tables.create_table(spark.createDataFrame([_stage_row(*r) for r in rows], schema), path)
+        return spark.read.parquet(path)
+
+    staged = stored_rows((1, "a"), (2, "b"), (4, "d"), (5, "x"), (5, "e"), (6, "y"), (6, "f"),
+                         (None, "n"), (None, "n"))
+    target = reg.stamp_audit(stored_rows((2, "old"), (3, "c"), (6, "old"), (None, "m")), OLD)
+    archive = spark.createDataFrame([(4, OLD), (7, OLD)], "animals_id BIGINT, row_created TIMESTAMP")
+    ids = reg.merge_ids(target, staged, archive)
+    assert {r.animals_id: (r.versions, r.was_active) for r in ids.collect()} == {
+        2: (1, 1), 3: (0, 1), 4: (1, 0), 5: (2, 0), 6: (2, 1)}
+    merged = reg.upsert_stored(target, staged, NOW, ids)
+    rows = [(r.animals_id or 0, r.animal_name, r.row_created, r.row_modified) for r in merged.collect()]
+    assert sorted(rows) == [
+        (0, "m", OLD, OLD), (0, "n", NOW, NOW), (0, "n", NOW, NOW), (1, "a", NOW, NOW),
+        (2, "b", OLD, NOW), (3, "c", OLD, OLD), (4, "d", OLD, NOW), (5, "e", NOW, NOW),
+        (6, "f", OLD, NOW)]
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_publishing_moves_what_the_job_staged(spark, first_pulls):
+    ctx, pulls = first_pulls
+    job = WeeklyLoad(spark, ctx.landed, run_root())
+    job.stage_organizations(pulls[:1])
+    job.stage_animals(pulls[:1])
+    staged = rows_of_spark(job.read_stage(pulls[0], "dog_photos"))
+    folder = os.path.join("dog_photos", f"run={pulls[0]:%Y%m%dT%H%M%S}")
+    files = {f for f in os.listdir(job.path("stage", folder)) if f.endswith(".parquet")}
+    for _ in range(2):  # The second time is a restart after a stop before the pull's marker.
+        job.refresh_reference_tables(pulls[0])
+        assert files and files <= set(os.listdir(job.path("published_tables", folder)))
+        photos = job.reference_table("dog_photos", pulls[0])
+        assert {tuple(r) for r in photos.select(*schemas.AUDIT_COLUMNS).distinct().collect()} == {
+            (pulls[0], pulls[0], 1)}
+        assert rows_of_spark(photos.drop(*schemas.AUDIT_COLUMNS)) == staged
