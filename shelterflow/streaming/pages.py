@@ -5,7 +5,7 @@ checkpoint records which files were read, so a restart never reads a file
 twice. A page file can still land twice (a re-delivery, or a copy inside one
 file), so every micro-batch goes through :class:`PageLedgerSink`:
 
-* copies within the batch are dropped by file_name,
+* copies within the batch are dropped by file_name, without shuffling pages,
 * files already in the ledger are dropped with an anti-join that reads only
   the ledger partitions of the pulls present in the batch, so the
   de-duplication state is bounded by pull,
@@ -29,11 +29,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterflow import schemas
+from shelterflow.session import stored
 from shelterflow.sources import tables
 
+# Where a row of the stream was read: its file and, in a Parquet file, its row.
+PLACE = "_place"
+
 Consumer = Callable[[DataFrame, "PageLedgerSink"], DataFrame]
 
 
+def with_place(pages: DataFrame) -> DataFrame:
+    return pages.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE))
+
+
 def page_stream(spark: SparkSession, folder: str, pattern: str = "animal_pages*.parquet",
                 files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """A streaming DataFrame of animal page rows landing in ``folder``.
@@ -51,14 +59,33 @@ def page_stream(spark: SparkSession, folder: str, pattern: str = "animal_pages*.
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fmt == "json":
-        return reader.json(folder).withColumn("file_name", F.col("_metadata.file_name"))
-    return reader.parquet(f"{folder}/{pattern}")
+        return reader.json(folder).select("*", F.col("_metadata.file_name").alias("file_name"),
+                                          F.struct("_metadata.file_path").alias(PLACE))
+    return with_place(reader.parquet(f"{folder}/{pattern}"))
 
 
 def run_key(pull: dt.datetime) -> str:
     return pull.strftime("%Y%m%dT%H%M%S")
 
 
+def without_known(files: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The rows of a batch without copies and without the files that ``seen`` names.
+
+    Which rows to drop is found from names alone and stored by place. While they are few, Spark
+    brings them to the pages, which are neither shuffled nor held in memory.
+    """
+    listing = files.select("file_name", PLACE)
+    repeated = (listing.groupBy(F.col("file_name").alias("name"))
+                .agg(F.min(PLACE).alias("first"), F.count(F.lit(1)).alias("files"))
+                .where("files > 1"))
+    dropped = (listing.join(repeated, F.expr("file_name <=> name")).where(f"{PLACE} != first")
+               .select(PLACE))
+    if seen is not None:
+        dropped = dropped.unionByName(
+            listing.join(seen.select("file_name"), "file_name", "left_semi").select(PLACE))
+    return files.join(stored(dropped, "known-pages"), PLACE, "left_anti").drop(PLACE)
+
+
 @dataclass
 class PageLedgerSink:
     """foreachBatch sink that hands each new page file to a set of consumers once."""
@@ -96,29 +123,25 @@ class PageLedgerSink:
         return df
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        files = batch.dropDuplicates(["file_name"]).withColumn(
-            "run", F.date_format("snapshot_at", "yyyyMMdd'T'HHmmss"))
+        if PLACE not in batch.columns:  # Not a batch of page_stream: its rows get a place here.
+            batch = with_place(stored(batch, "batch"))
+        files = batch.withColumn("run", F.date_format("snapshot_at", "yyyyMMdd'T'HHmmss"))
         runs = [r[0] for r in files.select("run").distinct().collect()]
         if not runs:
             return
-        seen = self.read("ledger", runs, epoch_id)
-        new = files if seen is None else files.join(seen.select("file_name"), "file_name",
-                                                    "left_anti")
-        new = new.persist()
-        try:
-            self._current_runs = runs
-            self._current_epoch = epoch_id
-            for name, consumer in self.consumers.items():
-                out = consumer(new, self).withColumns({"epoch": F.lit(epoch_id)})
-                if "run" not in out.columns:
-                    raise ValueError(f"consumer {name} must keep the run column")
-                tables.replace_partitions(out, self.path(name), ["run", "epoch"],
-                                          rebalance=True)
-            tables.replace_partitions(
-                new.select("file_name", "snapshot_at", "run").withColumn("epoch", F.lit(epoch_id)),
-                self.path("ledger"), ["run", "epoch"], rebalance=True)
-        finally:
-            new.unpersist()
+        new = without_known(files, self.read("ledger", runs, epoch_id))
+        self._current_runs = runs
+        self._current_epoch = epoch_id
+        for name, consumer in self.consumers.items():
+            out = consumer(new, self).withColumns({"epoch": F.lit(epoch_id)})
+            if "run" not in out.columns:
+                raise ValueError(f"consumer {name} must keep the run column")
+            # Whole pages are written by the tasks that read them.
+            tables.replace_partitions(out, self.path(name), ["run", "epoch"],
+                                      rebalance=consumer is not landed_pages)
+        tables.replace_partitions(
+            new.select("file_name", "snapshot_at", "run").withColumn("epoch", F.lit(epoch_id)),
+            self.path("ledger"), ["run", "epoch"], rebalance=True)
         self.batches.append(epoch_id)
         if self.after_batch is not None:
             self.after_batch(self, epoch_id)

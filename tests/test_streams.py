@@ -14,6 +14,7 @@ from shelterflow.plans.weekly import WeeklyLoad
 from shelterflow.sources.landed import read_animal_pages
 from shelterflow.streaming import pages as ps
 from shelterflow.streaming.registry import StreamRegistry
+from tests import builders
 from tests.compare import assert_same, duck, rows_of_spark
 
 
@@ -131,3 +132,14 @@ def test_stream_stages_each_complete_pull_once(spark, landing):
     for dataset in ("dogs", "dog_tags", "dog_photos", "reference_tags"):
         assert (rows_of_spark(streams.staging_job(sink).read_stage_all(dataset))
                 == rows_of_spark(job.read_stage_all(dataset))), dataset
+
+
+def test_new_pages_stay_where_they_are_read(spark, tmp_path):
+    """Copies in a batch and files of earlier batches are dropped without shuffling pages."""
+    pages = [builders.page(name, builders.PULL_1, [builders.animal(1)])
+             for name in ("a.json", "b.json", "b.json", "seen.json")]
+    builders.animal_pages(spark, pages).write.parquet(f"{tmp_path}/pages")
+    seen = spark.createDataFrame([("seen.json",)], "file_name STRING")
+    new = ps.without_known(ps.with_place(spark.read.parquet(f"{tmp_path}/pages")), seen)
+    assert sorted(r.file_name for r in new.collect()) == ["a.json", "b.json"]
+    assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
